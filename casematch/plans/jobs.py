@@ -45,13 +45,17 @@ def run_outcome_job(spark: SparkSession, folder: str, run_root: str,
                     as_of: datetime = DEFAULT_AS_OF, fresh: bool = False,
                     start: datetime = loads.DEFAULT_START, end: datetime = loads.DEFAULT_END,
                     agency: str = loads.DEFAULT_AGENCY,
-                    bucket_seconds: int = temporal.DEFAULT_BUCKET_SECONDS) -> dict[str, DataFrame]:
+                    bucket_seconds: int = temporal.DEFAULT_BUCKET_SECONDS,
+                    prior_cache: DataFrame | None = None,
+                    prior_counts: DataFrame | None = None) -> dict[str, DataFrame]:
     """Load, enrich, match, upsert, summarise and write the report.
 
-    ``folder`` holds the raw tables and the state of earlier runs
-    (``address_cache``, ``counts_snapshot``). With ``fresh`` that state is
-    taken as empty, which rebuilds every table from scratch. Returns the
-    written tables as DataFrames, with the summary under ``summary``.
+    ``folder`` holds the raw tables and, unless ``prior_cache`` and
+    ``prior_counts`` are given (for example the tables of an earlier run),
+    the state of earlier runs as ``address_cache`` and ``counts_snapshot``.
+    With ``fresh`` that state is taken as empty, which rebuilds every table
+    from scratch. Returns the written tables as DataFrames, with the summary
+    under ``summary``.
     """
     out = RunLayout(run_root)
     raw_req = read_table(spark, folder, "service_requests")
@@ -67,8 +71,10 @@ def run_outcome_job(spark: SparkSession, folder: str, run_root: str,
         prior_cache = spark.createDataFrame([], schemas.ADDRESS_CACHE)
         prior_counts = spark.createDataFrame([], schemas.VIOLATION_COUNTS)
     else:
-        prior_cache = read_table(spark, folder, "address_cache")
-        prior_counts = read_table(spark, folder, "counts_snapshot")
+        if prior_cache is None:
+            prior_cache = read_table(spark, folder, "address_cache")
+        if prior_counts is None:
+            prior_counts = read_table(spark, folder, "counts_snapshot")
 
     # Only addresses absent from the prior cache are resolved; the outcomes of
     # this pass are stored first, then appended to the cache as a new version.
