@@ -1,11 +1,17 @@
 """Physical plans: no pair explosion or Python in the core, pushdown at scans."""
 
+import contextlib
+import io
+
 from casematch.plans import queries
 from conftest import data_dir
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_match_plan_has_no_nested_loop_or_python(spark):
