@@ -24,14 +24,28 @@ first-in-first-out pairing reuse the same two-level idea.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 DEFAULT_BUCKET_SECONDS = 86400
 
 
-def _bucket(ts_col: str, bucket_seconds: int):
-    return F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(bucket_seconds)).cast("long")
+def epoch_seconds(df: DataFrame, col: str) -> Column:
+    """Seconds since the epoch for a TIMESTAMP or TIMESTAMP_NTZ column.
+
+    A TIMESTAMP_NTZ value is read as a UTC wall-clock time from its fields,
+    so the result never depends on the session time zone.
+    """
+    c = F.col(col)
+    if isinstance(df.schema[col].dataType, TimestampNTZType):
+        return (F.unix_date(F.to_date(c)).cast("long") * 86400 + F.hour(c) * 3600
+                + F.minute(c) * 60 + F.second(c)).cast("long")
+    return F.unix_seconds(c)
+
+
+def _with_bucket(df: DataFrame, ts_col: str, bucket_seconds: int) -> DataFrame:
+    return df.withColumn("b", F.floor(epoch_seconds(df, ts_col) / F.lit(bucket_seconds)).cast("long"))
 
 
 def later_event_stats(anchors: DataFrame, events: DataFrame, key: str = "opa_account_num",
@@ -45,14 +59,14 @@ def later_event_stats(anchors: DataFrame, events: DataFrame, key: str = "opa_acc
     """
     ev = (events.select(F.col(key).alias("k"), F.col(event_time).alias("t"), F.col(event_id).alias("id"))
           .where(F.col("k").isNotNull() & F.col("t").isNotNull())
-          .groupBy("k", "t").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("min_id"))
-          .withColumn("b", _bucket("t", bucket_seconds)))
+          .groupBy("k", "t").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("min_id")))
+    ev = _with_bucket(ev, "t", bucket_seconds)
     an = (anchors.select(F.col(key).alias("k"), F.col(anchor_time).alias("t"))
-          .where(F.col("k").isNotNull() & F.col("t").isNotNull()).distinct()
-          .withColumn("b", _bucket("t", bucket_seconds)))
+          .where(F.col("k").isNotNull() & F.col("t").isNotNull()).distinct())
+    an = _with_bucket(an, "t", bucket_seconds)
 
     first_t = F.struct(F.col("t").alias("ft"), F.col("min_id").alias("fid"))
-    no_first = F.lit(None).cast("struct<ft:timestamp,fid:bigint>")
+    no_first = F.lit(None).cast(ev.select(first_t.alias("f")).schema["f"].dataType)
 
     # Fine level: strictly later events within the same bucket.
     fine = (an.select("k", "b", "t", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("n"),
@@ -114,11 +128,11 @@ def first_violation_after(requests_with_parcel: DataFrame, violations: DataFrame
     req = _resolved_requests(requests_with_parcel).select(
         "service_request_id", "opa_account_num", F.col("requested_datetime").alias("t"))
     stats = later_event_stats(req, _violation_events(violations), bucket_seconds=bucket_seconds)
-    return (req.join(stats, ["opa_account_num", "t"], "left")
-            .select("service_request_id", "opa_account_num",
+    j = req.join(stats, ["opa_account_num", "t"], "left")
+    return j.select("service_request_id", "opa_account_num",
                     F.col("first_id").alias("first_cartodb_id"),
                     F.col("first_time").alias("first_violation_at"),
-                    (F.unix_seconds("first_time") - F.unix_seconds("t")).alias("lag_seconds")))
+                    (epoch_seconds(j, "first_time") - epoch_seconds(j, "t")).alias("lag_seconds"))
 
 
 def violations_within(requests_with_parcel: DataFrame, violations: DataFrame, days: int,
@@ -127,10 +141,9 @@ def violations_within(requests_with_parcel: DataFrame, violations: DataFrame, da
 
     Computed as later(t) - later(t + days): both are strictly-later counts.
     """
-    horizon = days * 86400
     req = _resolved_requests(requests_with_parcel).select(
         "service_request_id", "opa_account_num", F.col("requested_datetime").alias("t"),
-        F.timestamp_seconds(F.unix_seconds("requested_datetime") + F.lit(horizon)).alias("t_end"))
+        (F.col("requested_datetime") + F.make_dt_interval(days=F.lit(days))).alias("t_end"))
     anchors = req.select("opa_account_num", "t").unionByName(
         req.select("opa_account_num", F.col("t_end").alias("t")))
     stats = later_event_stats(anchors, _violation_events(violations), bucket_seconds=bucket_seconds)
@@ -187,7 +200,8 @@ def match_one_to_one(requests_with_parcel: DataFrame, violations: DataFrame,
                        "vid", F.lit(None).cast("string").alias("rid"))
             .unionByName(req.select("k", "t", F.lit(1).alias("kind"), F.col("rid").alias("ord_id"),
                                     F.lit(None).cast("long").alias("vid"), "rid"))
-            .withColumn("b", _bucket("t", bucket_seconds)))
+            )
+    rows = _with_bucket(rows, "t", bucket_seconds)
     w_run = (Window.partitionBy("k", "b")
              .orderBy("t", "kind", F.col("vid").asc_nulls_last(), F.col("ord_id"))
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
