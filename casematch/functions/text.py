@@ -32,3 +32,13 @@ def fold_address(c: Column | str) -> Column:
     c = F.replace(_col(c), F.lit("\u00a0"), F.lit(" "))
     c = F.regexp_replace(c, r"\s+", " ")
     return F.upper(F.trim(c))
+
+
+def strip_remark(c: Column | str) -> Column:
+    """Drop a remark appended to an address after ' - '."""
+    return F.regexp_replace(_col(c), r"(?s)\s+-\s.*$", "")
+
+
+def strip_unit(c: Column | str) -> Column:
+    """Drop a trailing unit suffix such as ' UNIT 12' (case-insensitive)."""
+    return F.regexp_replace(_col(c), r"(?i)\s+UNIT\s+\S+$", "")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casematch.functions.lookup import candidate_parcels, parsed_lookup
+from casematch.functions.text import fold_address, strip_remark, strip_unit
 from casematch.functions.urls import lookup_url
 from casematch.session import ts_lit
 
@@ -155,3 +156,47 @@ def ambiguous_lookups(lookups: DataFrame) -> DataFrame:
                             candidate_parcels("http_status", "body").alias("candidates"),
                             p["opa_account_num"].alias("chosen"))
     return with_c.where(F.size(F.array_distinct("candidates")) >= 2)
+
+
+# Fallback spellings tried, in order, for an address that does not resolve as typed.
+FALLBACK_RULES = ("folded", "no_unit")
+
+
+def known_answers(cache: DataFrame, lookups: DataFrame) -> DataFrame:
+    """address -> usable parcel from the cache, else from the latest ok call."""
+    p = F.col("opa_account_num")
+    cached = cache.where(p.isNotNull() & (p != "")).select("address", "opa_account_num", F.lit(0).alias("pref"))
+    latest = latest_calls(lookups)
+    q = parsed_lookup("http_status", "body")
+    called = (latest.select("address", q.alias("q")).where(F.col("q.lookup_status") == "ok")
+              .select("address", F.col("q.opa_account_num").alias("opa_account_num"), F.lit(1).alias("pref")))
+    return (cached.unionByName(called).groupBy("address")
+            .agg(F.min_by("opa_account_num", "pref").alias("opa_account_num")))
+
+
+def regeocode_with_fallbacks(requests: DataFrame, cache: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Addresses that resolve only through a cleaned spelling, with the parcel found.
+
+    An address that has no usable parcel as typed is cleaned: a trailing
+    remark is dropped and case, no-break spaces and white space are folded
+    ('folded'); if that spelling is unknown too, a trailing unit suffix is
+    dropped as well ('no_unit'). The first spelling that the cache or the
+    call log resolves wins. ``requests`` counts the loaded requests that the
+    repair adds to the resolved share.
+    """
+    answers = known_answers(cache, lookups)
+    per_address = (requests.where(F.col("address").isNotNull())
+                   .groupBy("address").agg(F.count(F.lit(1)).alias("requests")))
+    unresolved = per_address.join(answers.select("address"), "address", "left_anti")
+    folded = fold_address(strip_remark("address"))
+    spellings = F.array(F.struct(F.lit(1).alias("rank"), F.lit(FALLBACK_RULES[0]).alias("rule"),
+                                 folded.alias("cleaned_address")),
+                        F.struct(F.lit(2).alias("rank"), F.lit(FALLBACK_RULES[1]).alias("rule"),
+                                 strip_unit(folded).alias("cleaned_address")))
+    tries = unresolved.select("address", "requests", F.inline(spellings)).where(
+        F.col("cleaned_address") != F.col("address"))
+    hits = tries.join(answers.withColumnRenamed("address", "cleaned_address"), "cleaned_address")
+    best = hits.groupBy("address", "requests").agg(
+        F.min_by(F.struct("cleaned_address", "opa_account_num", "rule"), "rank").alias("h"))
+    return best.select("address", "h.cleaned_address", "h.opa_account_num", "h.rule",
+                       F.col("requests").cast("long"))

@@ -191,6 +191,12 @@ def retry_failed_lookups(spark: SparkSession, folder: str) -> DataFrame:
                     "retry_failed_lookups", schemas.ADDRESS_CACHE)
 
 
+def clean_and_regeocode(spark: SparkSession, folder: str) -> DataFrame:
+    """Unresolved request addresses repaired through cleaned spellings."""
+    x = _in(spark, folder)
+    return enrich.regeocode_with_fallbacks(x.requests, x.enriched_cache, x.lookups)
+
+
 def requests_with_parcel(spark: SparkSession, folder: str) -> DataFrame:
     return _in(spark, folder).with_parcel
 

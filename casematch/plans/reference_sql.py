@@ -452,17 +452,3 @@ CROSS JOIN LATERAL (SELECT CASE line_no
     WHEN 9 THEN 'Service Requests with Status ''Open'': ' || format('{:,}', o) || ' (' || printf('%.1f', po) || '%)'
     ELSE fixed END AS line) y"""
 
-# The streaming loads and counts end equal to their batch versions.
-STREAM_INGEST_REQUESTS_SQL = INGEST_REQUESTS_SQL
-STREAM_INGEST_VIOLATIONS_SQL = INGEST_VIOLATIONS_SQL
-STREAM_VIOLATION_COUNTS_SQL = MATCH_VIOLATIONS_SQL
-
-STREAM_CACHE_UPDATES_SQL = "WITH " + PARSED_LOOKUPS_CTE + """,
-latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY address ORDER BY fetched_at DESC, lookup_id DESC) AS rn
-    FROM parsed) WHERE rn = 1)
-SELECT address, opa_account_num, created_at, updated_at FROM address_cache
-WHERE address NOT IN (SELECT address FROM address_lookups)
-UNION ALL
-SELECT address, r[1], fetched_at, fetched_at FROM latest"""

@@ -90,3 +90,28 @@ def ts_lit(dt: datetime) -> Column:
     utc = to_utc(dt)
     micros = int((utc - datetime(1970, 1, 1, tzinfo=timezone.utc)).total_seconds() * 1_000_000)
     return F.timestamp_micros(F.lit(micros))
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable on the Python workers, once per session.
+
+    Jobs whose Python code runs inside tasks (HTTP fetches) import this
+    package there. Clusters that install it on every node need nothing; other
+    sessions get the package as a zip through ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    pkg = package_dir or os.path.dirname(os.path.abspath(__file__))
+    flag = f"casematch.shipped.{os.path.basename(pkg)}"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    out = os.path.join(tempfile.mkdtemp(prefix="casematch-pkg-"), os.path.basename(pkg) + ".zip")
+    with zipfile.ZipFile(out, "w") as zf:
+        for root, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(out)
+    spark.conf.set(flag, "true")
