@@ -19,7 +19,8 @@ sweeps instead:
 
 Both sweeps also carry the earliest later event (time, id), which gives the
 first violation after a request. Counts within a horizon, prior counts and
-first-in-first-out pairing reuse the same two-level idea.
+first-in-first-out pairing reuse the same two-level idea over per-second
+aggregates.
 """
 
 from __future__ import annotations
@@ -182,10 +183,18 @@ def match_one_to_one(requests_with_parcel: DataFrame, violations: DataFrame,
     Violations in (time, id) order each take the earliest unmatched request on
     the parcel that is strictly earlier. With R_i requests strictly before
     violation i, the matches after i violations are
-    m_i = i + min(0, min_{j<=i}(R_j - j)); violation i is matched when m_i
-    grows, and its partner is the request ranked m_i by (time, id). Global
-    ranks and the running minimum are assembled from per-bucket partials, so
-    no task holds more than one (parcel, bucket) of rows.
+    m_i = i + min(0, M_i) with M_i = min_{j<=i}(R_j - j); violation i is
+    matched when m_i grows, that is when R_i - i >= min(0, M_(i-1)), and its
+    partner is the request ranked m_i by (time, id).
+
+    Everything is assembled from per-second aggregates. For the j-th
+    violation (by id) of second s: R_i = R_<s (requests at earlier seconds),
+    i = V_<s + j, so R_i - i = c(s) - j with c(s) = R_<s - V_<s, and
+    M_i = min(P(s), c(s) - j) where P(s) is the minimum of R - V - nv over
+    earlier seconds with violations. Prefix sums and minima over seconds come
+    from a window over the parcel's buckets plus a window over the distinct
+    seconds of one bucket, so no window partition holds more than one row per
+    second of a bucket; single rows are only ranked within their second.
     """
     req = _resolved_requests(requests_with_parcel).select(
         F.col("opa_account_num").alias("k"), F.col("requested_datetime").alias("t"),
@@ -194,63 +203,51 @@ def match_one_to_one(requests_with_parcel: DataFrame, violations: DataFrame,
                             F.col("cartodb_id").alias("vid")).where(
         F.col("k").isNotNull() & (F.col("k") != "") & F.col("t").isNotNull())
 
-    # Rows of one (parcel, bucket): at equal time a violation sorts before the
-    # requests, so it sees only strictly earlier requests.
-    rows = (vio.select("k", "t", F.lit(0).alias("kind"), F.col("vid").cast("string").alias("ord_id"),
-                       "vid", F.lit(None).cast("string").alias("rid"))
-            .unionByName(req.select("k", "t", F.lit(1).alias("kind"), F.col("rid").alias("ord_id"),
-                                    F.lit(None).cast("long").alias("vid"), "rid"))
-            )
-    rows = _with_bucket(rows, "t", bucket_seconds)
-    w_run = (Window.partitionBy("k", "b")
-             .orderBy("t", "kind", F.col("vid").asc_nulls_last(), F.col("ord_id"))
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    w_prev = (Window.partitionBy("k", "b")
-              .orderBy("t", "kind", F.col("vid").asc_nulls_last(), F.col("ord_id"))
-              .rowsBetween(Window.unboundedPreceding, -1))
-    is_v = (F.col("kind") == 0)
-    local = rows.select(
-        "k", "b", "kind", "vid", "rid",
-        F.sum(is_v.cast("long")).over(w_run).alias("lv"),        # local violation rank
-        F.sum((~is_v).cast("long")).over(w_run).alias("lr"))     # local requests so far
-    local = local.withColumn("d", F.when(F.col("kind") == 0, F.col("lr") - F.col("lv")))
-    w_run2 = (Window.partitionBy("k", "b").orderBy("lv", "lr")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    w_prev2 = (Window.partitionBy("k", "b").orderBy("lv", "lr")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    vio_local = (local.where(F.col("kind") == 0)
-                 .select("k", "b", "vid", "lv", "lr", "d",
-                         F.min("d").over(w_run2).alias("pm_in"),
-                         F.min("d").over(w_prev2).alias("pm_ex")))
-    req_local = local.where(F.col("kind") == 1).select("k", "b", "rid", F.col("lr").alias("rank_local"))
-
-    # Bucket level: counts and the bucket's minimum of d, then prefix values.
-    per_bucket = (local.groupBy("k", "b")
-                  .agg(F.sum((F.col("kind") == 0).cast("long")).alias("nv"),
-                       F.sum((F.col("kind") == 1).cast("long")).alias("nr"),
-                       F.min("d").alias("dmin")))
+    zero = F.lit(0).cast("long")
+    per_sec = (vio.groupBy("k", "t").agg(F.count(F.lit(1)).alias("nv"), zero.alias("nr"))
+               .unionByName(req.groupBy("k", "t").agg(zero.alias("nv"), F.count(F.lit(1)).alias("nr")))
+               .groupBy("k", "t").agg(F.sum("nv").alias("nv"), F.sum("nr").alias("nr")))
+    per_sec = _with_bucket(per_sec, "t", bucket_seconds)
+
+    # Within a bucket: sums over strictly earlier seconds, and the local
+    # minimum of R - V - nv over earlier seconds with violations.
+    w_loc = (Window.partitionBy("k", "b").orderBy("t")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    sec = per_sec.select("k", "b", "t", "nv", "nr",
+                         F.coalesce(F.sum("nv").over(w_loc), zero).alias("v_loc"),
+                         F.coalesce(F.sum("nr").over(w_loc), zero).alias("r_loc"))
+    sec = sec.withColumn("dl", F.when(F.col("nv") > 0, F.col("r_loc") - F.col("v_loc") - F.col("nv")))
+    sec = sec.withColumn("pm_loc", F.min("dl").over(w_loc))
+
+    # Across buckets: totals and the minimum of R - V - nv before each bucket.
+    per_bucket = sec.groupBy("k", "b").agg(F.sum("nv").alias("nvb"), F.sum("nr").alias("nrb"),
+                                           F.min(F.col("dl")).alias("dmin"))
     w_before = Window.partitionBy("k").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    pb = per_bucket.select(
-        "k", "b", "dmin",
-        F.coalesce(F.sum("nv").over(w_before), F.lit(0)).alias("v_before"),
-        F.coalesce(F.sum("nr").over(w_before), F.lit(0)).alias("r_before"))
-    pb = pb.withColumn("off", F.col("r_before") - F.col("v_before"))
-    pb = pb.withColumn("bmin", F.col("off") + F.col("dmin"))
-    pb = pb.withColumn("pm_before", F.min("bmin").over(w_before))
-
-    v = vio_local.join(pb.select("k", "b", "v_before", "off", "pm_before"), ["k", "b"])
-    i = F.col("v_before") + F.col("lv")
-    d_i = F.col("off") + F.col("d")
-    incl = F.least(F.coalesce(F.col("pm_before"), F.col("off") + F.col("pm_in")),
-                   F.col("off") + F.col("pm_in"))
-    excl_local = F.col("off") + F.col("pm_ex")
-    excl = F.when(F.col("pm_before").isNull(), excl_local).when(
-        F.col("pm_ex").isNull(), F.col("pm_before")).otherwise(F.least(F.col("pm_before"), excl_local))
-    matched = d_i >= F.least(F.lit(0), F.coalesce(excl, F.lit(0)))
-    pairs_v = v.where(matched).select("k", "vid", (i + F.least(F.lit(0), incl)).alias("rank"))
-
-    r = (req_local.join(pb.select("k", "b", "r_before"), ["k", "b"])
-         .select("k", "rid", (F.col("r_before") + F.col("rank_local")).alias("rank")))
+    pb = per_bucket.select("k", "b", "dmin",
+                           F.coalesce(F.sum("nvb").over(w_before), zero).alias("vb"),
+                           F.coalesce(F.sum("nrb").over(w_before), zero).alias("rb"))
+    pb = pb.withColumn("off", F.col("rb") - F.col("vb"))
+    pb = pb.withColumn("pb", F.min(F.col("off") + F.col("dmin")).over(w_before))
+
+    seconds = (sec.join(pb.select("k", "b", "vb", "rb", "off", "pb"), ["k", "b"])
+               .select("k", "t",
+                       (F.col("vb") + F.col("v_loc")).alias("v_lt"),
+                       (F.col("rb") + F.col("r_loc")).alias("r_lt"),
+                       F.least(F.col("pb"), F.col("off") + F.col("pm_loc")).alias("p")))
+    seconds = seconds.withColumn("c", F.col("r_lt") - F.col("v_lt"))
+
+    j = F.row_number().over(Window.partitionBy("k", "t").orderBy("vid"))
+    v = vio.withColumn("j", j).join(seconds, ["k", "t"])
+    x = F.col("c") - F.col("j")
+    m_incl = F.least(F.col("p"), x)
+    m_prev = F.when(F.col("j") == 1, F.col("p")).otherwise(F.least(F.col("p"), F.col("c") - F.col("j") + 1))
+    matched = x >= F.least(F.lit(0), F.coalesce(m_prev, F.lit(0)))
+    pairs_v = v.where(matched).select("k", "vid", (F.col("v_lt") + F.col("j") + F.least(F.lit(0), m_incl))
+                                      .alias("rank"))
+
+    jr = F.row_number().over(Window.partitionBy("k", "t").orderBy("rid"))
+    r = (req.withColumn("jr", jr).join(seconds.select("k", "t", "r_lt"), ["k", "t"])
+         .select("k", "rid", (F.col("r_lt") + F.col("jr")).alias("rank")))
     return (pairs_v.join(r, ["k", "rank"])
             .select(F.col("rid").alias("service_request_id"), F.col("vid").alias("cartodb_id"),
                     F.col("k").alias("opa_account_num")))

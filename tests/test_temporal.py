@@ -138,3 +138,16 @@ def test_counts_do_not_depend_on_partitioning(spark):
     a = _counts(temporal.count_later_violations(wp.repartition(1), v.repartition(1)))
     b = _counts(temporal.count_later_violations(wp.repartition(7, "opa_account_num"), v.repartition(5)))
     assert a == b
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_one_to_one_with_dense_ties_equals_queue(spark, seed):
+    rnd = random.Random(seed)
+    base = dt.datetime(2025, 1, 1)
+    times = [base + dt.timedelta(seconds=s) for s in (0, 1, 2, 86399, 86400, 86401, 3 * 86400)]
+    reqs = [(f"r{i:03d}", rnd.choice(["P0", "P0", "P1"]), rnd.choice(times)) for i in range(150)]
+    vios = [(i, rnd.choice(["P0", "P0", "P1"]), rnd.choice(times)) for i in range(150)]
+    wp, v = _frames(spark, reqs, vios)
+    got = {(r.service_request_id, r.cartodb_id) for r in temporal.match_one_to_one(wp, v).collect()}
+    assert got == _brute_fifo(reqs, vios)
+    assert _counts(temporal.count_later_violations(wp, v)) == _brute_counts(reqs, vios)
