@@ -245,3 +245,12 @@ def address_variants(requests: DataFrame) -> DataFrame:
          .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("requests")))
     return g.where(F.col("spellings") >= 2).select(
         "folded_address", F.col("spellings").cast("long"), F.col("requests").cast("long"))
+
+
+def violations_preceded_by_request(earlier: DataFrame) -> DataFrame:
+    """Per UTC month of the violation: violations, those with an earlier request, share."""
+    g = earlier.groupBy(utc_month("casecreateddate").alias("violation_month")).agg(
+        F.count(F.lit(1)).alias("violations"),
+        F.count_if(F.col("earlier_requests") > 0).alias("preceded"))
+    return g.select("violation_month", F.col("violations").cast("long"), F.col("preceded").cast("long"),
+                    safe_percent("preceded", "violations").alias("pct_preceded"))

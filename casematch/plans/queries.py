@@ -261,6 +261,13 @@ def match_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
     return temporal.match_one_to_one(x.with_parcel, x.violations, x.bucket_seconds)
 
 
+def violations_preceded_by_request(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of loaded violations per month that some resolved request on the parcel preceded."""
+    x = _in(spark, folder)
+    earlier = temporal.earlier_request_counts(x.with_parcel, x.violations, x.bucket_seconds)
+    return summary.violations_preceded_by_request(earlier)
+
+
 def violations_for_parcels(spark: SparkSession, folder: str) -> DataFrame:
     x = _in(spark, folder)
     return temporal.violations_for_parcels(x.violations, x.with_parcel)

@@ -452,3 +452,17 @@ CROSS JOIN LATERAL (SELECT CASE line_no
     WHEN 9 THEN 'Service Requests with Status ''Open'': ' || format('{:,}', o) || ' (' || printf('%.1f', po) || '%)'
     ELSE fixed END AS line) y"""
 
+
+VIOLATIONS_PRECEDED_BY_REQUEST_SQL = "WITH " + COUNTS_CTE + """,
+resolved AS (
+  SELECT c.opa_account_num, r.requested_datetime FROM req r JOIN cache c ON r.address = c.address
+  WHERE c.opa_account_num IS NOT NULL AND c.opa_account_num <> ''),
+flags AS (
+  SELECT v.cartodb_id, v.casecreateddate,
+         EXISTS (SELECT 1 FROM resolved q WHERE q.opa_account_num = v.opa_account_num
+                 AND q.requested_datetime < v.casecreateddate) AS preceded
+  FROM vio v WHERE v.opa_account_num IS NOT NULL)
+SELECT CAST(date_trunc('month', casecreateddate) AS DATE) AS violation_month, COUNT(*) AS violations,
+       COUNT(*) FILTER (WHERE preceded) AS preceded,
+       COUNT(*) FILTER (WHERE preceded) / COUNT(*) * 100 AS pct_preceded
+FROM flags GROUP BY 1"""
