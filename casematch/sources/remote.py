@@ -193,6 +193,8 @@ def register(spark) -> None:
     """Register the data source and ship this package to the Python workers."""
     from casematch.session import ship_package
     ship_package(spark)
+    # Python data sources only receive filters when this is on.
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(SqlHttpDataSource)
 
 
