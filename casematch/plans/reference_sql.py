@@ -466,3 +466,101 @@ SELECT CAST(date_trunc('month', casecreateddate) AS DATE) AS violation_month, CO
        COUNT(*) FILTER (WHERE preceded) AS preceded,
        COUNT(*) FILTER (WHERE preceded) / COUNT(*) * 100 AS pct_preceded
 FROM flags GROUP BY 1"""
+
+
+def _page_rows_cte(source: str, p: str) -> str:
+    """Rows of the used pages of each fetch of ``source``; CTE names start with ``p``."""
+    return f"""
+{p}pg AS (
+  SELECT fetch_id, page_offset, arg_max(body, attempt) AS body, min(page_limit) AS page_limit
+  FROM feed_pages WHERE source = '{source}' AND http_status = 200 GROUP BY 1, 2),
+{p}parsed AS (
+  SELECT fetch_id, page_offset, page_limit,
+         CASE WHEN json_valid(body) THEN CAST(json_extract(body, '$.rows') AS JSON[]) END AS rws FROM {p}pg),
+{p}ends AS (SELECT fetch_id, min(page_offset) AS end_offset FROM {p}parsed WHERE len(rws) = 0 GROUP BY 1),
+{p}used AS (
+  SELECT x.* FROM {p}parsed x LEFT JOIN {p}ends e USING (fetch_id)
+  WHERE e.end_offset IS NULL OR x.page_offset < e.end_offset),
+{p}items AS (
+  SELECT fetch_id, page_offset, unnest(rws) AS r, generate_subscripts(rws, 1) AS pos FROM {p}used)"""
+
+
+_PAGE_REQUESTS = _page_rows_cte("public_cases_fc", "rp_") + f""",
+page_req AS (
+  SELECT json_extract_string(r, '$.service_request_id') AS service_request_id,
+         json_extract_string(r, '$.status') AS status,
+         json_extract_string(r, '$.address') AS address,
+         {_TIME.format(c="json_extract_string(r, '$.requested_datetime')")} AS requested_datetime,
+         fetch_id, page_offset, pos
+  FROM rp_items),
+new_req AS (
+  SELECT service_request_id, status, address, requested_datetime FROM (
+    SELECT *, row_number() OVER (PARTITION BY service_request_id ORDER BY fetch_id, page_offset, pos) AS rn3
+    FROM page_req WHERE service_request_id IS NOT NULL)
+  WHERE rn3 = 1 AND service_request_id NOT IN (SELECT service_request_id FROM req)),
+req_all AS (SELECT * FROM req UNION ALL SELECT * FROM new_req)"""
+
+LOAD_REQUEST_PAGES_SQL = "WITH " + LOADED_REQUESTS_CTE + "," + _PAGE_REQUESTS + "\nSELECT * FROM req_all"
+
+_PAGE_VIOLATIONS = _page_rows_cte("violations", "vp_") + f""",
+page_vio AS (
+  SELECT CAST(json_extract(r, '$.cartodb_id') AS BIGINT) AS cartodb_id,
+         json_extract_string(r, '$.opa_account_num') AS opa_account_num,
+         {_TIME.format(c="json_extract_string(r, '$.casecreateddate')")} AS casecreateddate,
+         fetch_id, page_offset, pos
+  FROM vp_items),
+new_vio AS (
+  SELECT cartodb_id, opa_account_num, casecreateddate FROM (
+    SELECT *, row_number() OVER (PARTITION BY cartodb_id ORDER BY fetch_id, page_offset, pos) AS rn3
+    FROM page_vio WHERE cartodb_id IS NOT NULL)
+  WHERE rn3 = 1 AND cartodb_id NOT IN (SELECT cartodb_id FROM vio)),
+vio_all AS (SELECT * FROM vio UNION ALL SELECT * FROM new_vio)"""
+
+LOAD_VIOLATION_PAGES_SQL = "WITH " + LOADED_VIOLATIONS_CTE + "," + _PAGE_VIOLATIONS + "\nSELECT * FROM vio_all"
+
+
+def _audit_one(source: str, key_expr: str) -> str:
+    return "(WITH " + _page_rows_cte(source, "") + f""",
+meta AS (
+  SELECT fetch_id, COUNT(DISTINCT page_offset) AS pages,
+         COUNT(*) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS failed_attempts,
+         min(page_limit) AS lim
+  FROM feed_pages WHERE source = '{source}' GROUP BY 1),
+rowsum AS (SELECT fetch_id, COUNT(*) AS row_total, COUNT(DISTINCT {key_expr}) AS distinct_keys FROM items GROUP BY 1),
+good AS (
+  SELECT p.fetch_id, COUNT(*) AS good_pages FROM parsed p JOIN ends e USING (fetch_id)
+  WHERE p.page_offset < e.end_offset GROUP BY 1)
+SELECT m.fetch_id, '{source}' AS source, m.pages, m.failed_attempts,
+       coalesce(r.row_total, 0) AS row_total, coalesce(r.distinct_keys, 0) AS distinct_keys,
+       e.end_offset IS NOT NULL AND coalesce(g.good_pages, 0) * m.lim = e.end_offset AS complete
+FROM meta m LEFT JOIN rowsum r USING (fetch_id) LEFT JOIN ends e USING (fetch_id) LEFT JOIN good g USING (fetch_id))"""
+
+
+FEED_PAGE_AUDIT_SQL = (_audit_one("public_cases_fc", "json_extract_string(r, '$.service_request_id')")
+                       + "\nUNION ALL\n"
+                       + _audit_one("violations", "CAST(json_extract(r, '$.cartodb_id') AS BIGINT)"))
+
+RECOUNT_AFTER_LOAD_SQL = ("WITH " + LOADED_REQUESTS_CTE + "," + _PAGE_REQUESTS + "," + LOADED_VIOLATIONS_CTE + ","
+                          + _PAGE_VIOLATIONS + "," + PARSED_LOOKUPS_CTE + """,
+pending AS (
+  SELECT DISTINCT address FROM req_all
+  WHERE address IS NOT NULL AND address NOT IN (SELECT address FROM address_cache)),
+latest AS (
+  SELECT address, r FROM (
+    SELECT *, row_number() OVER (PARTITION BY address ORDER BY fetched_at DESC, lookup_id DESC) AS rn
+    FROM parsed) WHERE rn = 1),
+cache AS (
+  SELECT address, opa_account_num FROM address_cache
+  UNION ALL
+  SELECT p.address, CASE WHEN l.r IS NULL THEN '' ELSE l.r[1] END FROM pending p LEFT JOIN latest l USING (address)),
+counts AS (
+  SELECT r.service_request_id, c.opa_account_num, COUNT(v.cartodb_id) AS violation_count
+  FROM req_all r JOIN cache c ON r.address = c.address
+  LEFT JOIN vio_all v ON v.opa_account_num = c.opa_account_num AND v.casecreateddate > r.requested_datetime
+  WHERE c.opa_account_num IS NOT NULL AND c.opa_account_num <> ''
+  GROUP BY r.service_request_id, c.opa_account_num)
+SELECT s.service_request_id, s.opa_account_num, s.violation_count, s.created_at, s.updated_at
+FROM counts_snapshot s WHERE s.service_request_id NOT IN (SELECT service_request_id FROM counts)
+UNION ALL
+SELECT service_request_id, opa_account_num, violation_count,
+       TIMESTAMPTZ '2026-01-14 01:56:07+00', TIMESTAMPTZ '2026-01-14 01:56:07+00' FROM counts""")
