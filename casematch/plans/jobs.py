@@ -1,9 +1,10 @@
 """The whole job, from raw records to the written report, as stages that
 each write one table and the next stage reads back.
 
-Every stage writes under a run folder. A stage whose output already holds a
-``_SUCCESS`` marker is skipped, so a stopped run resumes where it stopped and
-never repeats stored lookups. Reading each stage's output back from storage
+Every stage writes a fresh attempt folder under the run folder; a stage that
+already has a finished attempt (with Spark's ``_SUCCESS`` marker) is not run
+again, so a stopped run resumes where it stopped and never repeats stored
+lookups. Unfinished attempts are left alone, never deleted. Reading each stage's output back from storage
 also cuts the lineage between stages, so a lost executor recomputes at most
 one stage.
 """
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 from casematch import schemas
 from casematch.operators import enrich, loads, summary, temporal
 from casematch.plans.inputs import DEFAULT_AS_OF
-from casematch.sources.sinks import path_exists, write_text_lines
+import uuid
+
+from casematch.sources.sinks import finished_attempt
 from casematch.sources.tables import read_path, read_table
 
 
@@ -34,11 +37,22 @@ class RunLayout:
         return f"{self.root}/{name}"
 
 
-def _stage(spark: SparkSession, df_fn, path: str, schema=None) -> DataFrame:
-    """Write ``df_fn()`` to ``path`` unless a finished write is there; read it back."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        df_fn().write.mode("overwrite").parquet(path)
-    return read_path(spark, path, schema)
+def _stage(spark: SparkSession, df_fn, stage_dir: str, schema=None) -> DataFrame:
+    """The stage's finished output, writing a new attempt when there is none."""
+    done = finished_attempt(spark, stage_dir)
+    if done is None:
+        done = f"{stage_dir}/attempt-{uuid.uuid4().hex}"
+        df_fn().write.parquet(done)
+    return read_path(spark, done, schema)
+
+
+def _report_stage(spark: SparkSession, lines: DataFrame, stage_dir: str) -> str:
+    """Write the report text once per run; returns the folder holding it."""
+    done = finished_attempt(spark, stage_dir)
+    if done is None:
+        done = f"{stage_dir}/attempt-{uuid.uuid4().hex}"
+        lines.orderBy("line_no").select(F.col("line").alias("value")).coalesce(1).write.text(done)
+    return done
 
 
 def run_outcome_job(spark: SparkSession, folder: str, run_root: str,
@@ -95,8 +109,8 @@ def run_outcome_job(spark: SparkSession, folder: str, run_root: str,
                     out.counts, schemas.VIOLATION_COUNTS)
 
     result = summary.outcome_summary(requests, counts)
-    write_text_lines(spark, summary.report_lines(result, as_of), out.report)
-    return {"requests": requests, "violations": violations, "lookups": new_lookups,
+    report_dir = _report_stage(spark, summary.report_lines(result, as_of), out.report)
+    return {"report_dir": report_dir,"requests": requests, "violations": violations, "lookups": new_lookups,
             "cache": cache, "fresh_counts": fresh_counts, "counts": counts, "summary": result}
 
 

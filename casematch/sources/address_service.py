@@ -16,6 +16,7 @@ that no stored call or cache row holds yet.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from casematch import schemas
 from casematch.operators import enrich
 from casematch.sources.remote import load_fetcher
-from casematch.sources.sinks import path_exists
+from casematch.sources.sinks import move_into_place, path_exists
 from casematch.sources.tables import read_path
 
 CALLS = StructType([StructField("address", StringType(), True), StructField("fetched_at", TimestampType(), True),
@@ -78,7 +79,8 @@ def resolve_live(spark: SparkSession, requests: DataFrame, cache: DataFrame, pre
                  **call_options) -> DataFrame:
     """Look up every pending address in passes of ``batch_size``; return the new cache.
 
-    Pass i writes its calls to ``out_dir/calls/pass=i``. Addresses already in
+    Pass i writes its calls to a hidden attempt folder and moves it to
+    ``out_dir/calls/pass=i`` when finished. Addresses already in
     the cache or in a stored pass are not pending, so a restarted run goes on
     where it stopped. The result is the cache plus one row per called address
     (its latest call's parcel, '' on failure), stamped ``as_of``.
@@ -99,7 +101,9 @@ def resolve_live(spark: SparkSession, requests: DataFrame, cache: DataFrame, pre
         path = f"{calls_root}/pass={i:05d}"
         if path_exists(spark, f"{path}/_SUCCESS"):
             continue
-        call_service(pending, prefix, **call_options).write.mode("overwrite").parquet(path)
+        attempt = f"{calls_root}/_attempts/pass={i:05d}-{uuid.uuid4().hex}"
+        call_service(pending, prefix, **call_options).write.parquet(attempt)
+        move_into_place(spark, attempt, path)
         if read_path(spark, path, log_schema).limit(1).count() == 0 or not batch_size:
             break
     called = enrich.resolve_from_call_log(stored_calls().select("address").distinct(), stored_calls())

@@ -7,6 +7,8 @@ so keyed writes follow two rules:
   appends nothing twice because the anti join sees what was committed;
 * an upsert writes the merged table to a new path; the caller moves its
   pointer to that version and the old version is never overwritten in place.
+
+Nothing here deletes or overwrites a folder.
 """
 
 from __future__ import annotations
@@ -17,14 +19,41 @@ from pyspark.sql import functions as F
 from casematch.sources.tables import read_path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+    fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
+def finished_attempt(spark: SparkSession, stage_dir: str) -> str | None:
+    """The first sub-folder of ``stage_dir`` (by name) whose write finished (_SUCCESS)."""
+    fs, hpath = _fs(spark, stage_dir)
+    if not fs.exists(hpath):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+    for name in names:
+        if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{stage_dir}/{name}/_SUCCESS")):
+            return f"{stage_dir}/{name}"
+    return None
+
+
+def move_into_place(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a finished folder to its final name; the final name must be free."""
+    fs, hsrc = _fs(spark, src)
+    hdst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)
+    if fs.exists(hdst):
+        raise FileExistsError(f"{dst} exists without a finished write; inspect it before re-running")
+    fs.mkdirs(hdst.getParent())
+    if not fs.rename(hsrc, hdst):
+        raise OSError(f"could not move {src} to {dst}")
+
+
 def ensure_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Create an empty typed table at ``path`` unless one exists; return it."""
     if not path_exists(spark, path):
@@ -68,9 +97,10 @@ def upsert_to_new_version(spark: SparkSession, current: DataFrame | None, batch:
 
 def write_text_lines(spark: SparkSession, lines: DataFrame, path: str,
                      line_col: str = "line", order_col: str = "line_no") -> None:
-    """Write ordered text lines as one text file folder, replacing an old one.
+    """Write ordered text lines as one text file in a new folder.
 
     The lines form a small, fixed-size report, so they go to a single file.
+    A newer report goes to a newer folder; nothing is overwritten.
     """
     (lines.orderBy(order_col).select(F.col(line_col).alias("value"))
-     .coalesce(1).write.mode("overwrite").text(path))
+     .coalesce(1).write.mode("errorifexists").text(path))

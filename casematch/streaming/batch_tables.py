@@ -1,8 +1,10 @@
 """Tables written one micro-batch at a time.
 
 A table is a folder of ``batch=<id>`` sub-folders. Batch N reads only the
-batches before it (partition pruning on ``batch``) and overwrites its own
-sub-folder, so repeating a batch after a failure gives the same table.
+batches before it (partition pruning on ``batch``). It writes to a hidden
+attempt folder and renames that to ``batch=N`` once the write finished; a
+repeated batch whose folder is already in place writes nothing, since the
+same input offsets give the same rows. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -11,14 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from casematch.sources.sinks import path_exists
+import uuid
+
+from casematch.sources.sinks import move_into_place, path_exists
 
 BATCH_COL = "batch"
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write the rows of batch ``batch_id``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{table}/{BATCH_COL}={batch_id}")
+    """Write the rows of batch ``batch_id`` once."""
+    spark = df.sparkSession
+    final = f"{table}/{BATCH_COL}={batch_id}"
+    if path_exists(spark, f"{final}/_SUCCESS"):
+        return
+    attempt = f"{table}/_attempts/{BATCH_COL}={batch_id}-{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    move_into_place(spark, attempt, final)
 
 
 def read_batches(spark: SparkSession, table: str, schema: StructType,

@@ -32,7 +32,7 @@ def test_job_rerun_makes_no_new_lookups(spark, tmp_dir):
     folder = data_dir("sf0.001")
     first = jobs.run_outcome_job(spark, folder, f"{tmp_dir}/run1")
     assert first["lookups"].count() > 0
-    report = "".join(open(p).read() for p in sorted(glob.glob(f"{tmp_dir}/run1/report/part-*")))
+    report = "".join(open(p).read() for p in sorted(glob.glob(f"{first['report_dir']}/part-*")))
     assert report.count("\n") == 9 and report.endswith("\n")
     second = jobs.run_outcome_job(spark, folder, f"{tmp_dir}/run2",
                                   prior_cache=first["cache"], prior_counts=first["counts"])
