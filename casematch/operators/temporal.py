@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from casematch.session import shared_dir
+
 DEFAULT_BUCKET_SECONDS = 86400
 
 
@@ -69,22 +71,27 @@ def later_event_stats(anchors: DataFrame, events: DataFrame, key: str = "opa_acc
     first_t = F.struct(F.col("t").alias("ft"), F.col("min_id").alias("fid"))
     no_first = F.lit(None).cast(ev.select(first_t.alias("f")).schema["f"].dataType)
 
-    # Fine level: strictly later events within the same bucket.
+    # Fine level: strictly later events within the same bucket, plus the
+    # bucket's own totals from the same (parcel, bucket) partitioning.
     fine = (an.select("k", "b", "t", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("n"),
                       no_first.alias("f"))
             .unionByName(ev.select("k", "b", "t", F.lit(1).alias("kind"), "n", first_t.alias("f"))))
     w_fine = (Window.partitionBy("k", "b").orderBy(F.col("t").desc(), F.col("kind").asc())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = (fine.select("k", "b", "t", "kind",
-                          F.sum("n").over(w_fine).alias("in_n"),
-                          F.min("f").over(w_fine).alias("in_f"))
-              .where(F.col("kind") == 0).drop("kind"))
-
-    # Coarse level: events in strictly later buckets of the same key.
-    buckets = (ev.groupBy("k", "b").agg(F.sum("n").alias("bn"), F.min(first_t).alias("bf"))
-               .unionByName(an.select("k", "b").distinct()
-                            .select("k", "b", F.lit(0).cast("long").alias("bn"), no_first.alias("bf")))
-               .groupBy("k", "b").agg(F.sum("bn").alias("bn"), F.min("bf").alias("bf")))
+    w_all = (Window.partitionBy("k", "b").orderBy(F.col("t").desc(), F.col("kind").asc())
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    swept = fine.select("k", "b", "t", "kind",
+                        F.sum("n").over(w_fine).alias("in_n"), F.min("f").over(w_fine).alias("in_f"),
+                        F.sum("n").over(w_all).alias("bn"), F.min("f").over(w_all).alias("bf"))
+    # Both levels read the sweep; storing it once keeps Spark from running the
+    # aggregation and the window twice, and cuts the lineage there.
+    shared_dir(swept.sparkSession)
+    swept = swept.checkpoint(eager=True)
+    within = swept.where(F.col("kind") == 0).select("k", "b", "t", "in_n", "in_f")
+
+    # Coarse level: events in strictly later buckets of the same key. The
+    # group-by needs no shuffle: rows are already clustered by (k, b).
+    buckets = swept.groupBy("k", "b").agg(F.max("bn").alias("bn"), F.min("bf").alias("bf"))
     w_coarse = (Window.partitionBy("k").orderBy(F.col("b").desc())
                 .rowsBetween(Window.unboundedPreceding, -1))
     later_buckets = buckets.select("k", "b",
@@ -235,6 +242,9 @@ def match_one_to_one(requests_with_parcel: DataFrame, violations: DataFrame,
                        (F.col("rb") + F.col("r_loc")).alias("r_lt"),
                        F.least(F.col("pb"), F.col("off") + F.col("pm_loc")).alias("p")))
     seconds = seconds.withColumn("c", F.col("r_lt") - F.col("v_lt"))
+    # Violations and requests both join the per-second table; store it once.
+    shared_dir(seconds.sparkSession)
+    seconds = seconds.checkpoint(eager=True)
 
     j = F.row_number().over(Window.partitionBy("k", "t").orderBy("vid"))
     v = vio.withColumn("j", j).join(seconds, ["k", "t"])

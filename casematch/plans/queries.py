@@ -34,8 +34,10 @@ TOP_N = 20
 LOOKUP_URL_PREFIX = "https://address-service.example/search/"
 
 
-def _in(spark: SparkSession, folder: str) -> JobInputs:
-    return JobInputs(spark, folder)
+def _in(spark: SparkSession, folder: str, reuse: bool = True) -> JobInputs:
+    """Inputs of a query. ``reuse=False`` for queries that use each loaded
+    table once, where storing it first would only add a write."""
+    return JobInputs(spark, folder, materialize=reuse)
 
 
 def _written(spark: SparkSession, df: DataFrame, job: str, schema=None) -> DataFrame:
@@ -48,14 +50,14 @@ def _written(spark: SparkSession, df: DataFrame, job: str, schema=None) -> DataF
 
 def ingest_requests(spark: SparkSession, folder: str) -> DataFrame:
     """First-wins request table, appended to an (empty) request table."""
-    x = _in(spark, folder)
+    x = _in(spark, folder, reuse=False)
     target = f"{new_run_dir(spark, 'ingest_requests')}/requests"
     return insert_if_absent(spark, x.requests, target, "service_request_id", schemas.REQUESTS)
 
 
 def ingest_violations(spark: SparkSession, folder: str) -> DataFrame:
     """First-wins violation table, appended to an (empty) violation table."""
-    x = _in(spark, folder)
+    x = _in(spark, folder, reuse=False)
     target = f"{new_run_dir(spark, 'ingest_violations')}/violations"
     return insert_if_absent(spark, x.violations, target, "cartodb_id", schemas.VIOLATIONS)
 
@@ -86,23 +88,23 @@ def _page_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def get_requests_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded requests whose key the stored counts table names."""
-    x = _in(spark, folder)
+    x = _in(spark, folder, reuse=False)
     return loads.get_by_keys(x.requests, "service_request_id", _page_keys(spark, folder))
 
 
 def delete_requests_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The request table without the keys the stored counts table names."""
-    x = _in(spark, folder)
+    x = _in(spark, folder, reuse=False)
     kept = loads.delete_by_keys(x.requests, "service_request_id", _page_keys(spark, folder))
     return _written(spark, kept, "delete_requests_by_key", schemas.REQUESTS)
 
 
 def request_page(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.page_by_key(_in(spark, folder).requests, "service_request_id", PAGE_OFFSET, PAGE_LIMIT)
+    return loads.page_by_key(_in(spark, folder, reuse=False).requests, "service_request_id", PAGE_OFFSET, PAGE_LIMIT)
 
 
 def violation_page(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.page_by_key(_in(spark, folder).violations, "cartodb_id", PAGE_OFFSET, PAGE_LIMIT)
+    return loads.page_by_key(_in(spark, folder, reuse=False).violations, "cartodb_id", PAGE_OFFSET, PAGE_LIMIT)
 
 
 def quarantine_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +165,7 @@ def feed_page_audit(spark: SparkSession, folder: str) -> DataFrame:
 # Enrichment ------------------------------------------------------------------
 
 def pending_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    x = _in(spark, folder)
+    x = _in(spark, folder, reuse=False)
     return enrich.pending_addresses(x.requests, x.cache)
 
 
@@ -181,7 +183,7 @@ def parse_lookup_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """The address cache after one pass, written as a new version."""
-    x = _in(spark, folder)
+    x = _in(spark, folder, reuse=False)
     return _written(spark, x.enriched_cache, "enrich_addresses", schemas.ADDRESS_CACHE)
 
 
@@ -202,7 +204,7 @@ def requests_with_parcel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def addresses_to_retry(spark: SparkSession, folder: str) -> DataFrame:
-    x = _in(spark, folder)
+    x = _in(spark, folder, reuse=False)
     return enrich.addresses_to_retry(enrich.pending_addresses(x.requests, x.cache), x.lookups)
 
 
@@ -216,7 +218,7 @@ def ambiguous_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cache_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    x = _in(spark, folder)
+    x = _in(spark, folder, reuse=False)
     return summary.cache_coverage(spark, x.requests, x.cache)
 
 
@@ -343,12 +345,12 @@ def lag_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_backlog_age(spark: SparkSession, folder: str) -> DataFrame:
-    x = _in(spark, folder)
+    x = _in(spark, folder, reuse=False)
     return summary.open_backlog_age(spark, x.requests, DEFAULT_AS_OF)
 
 
 def parcel_hotspots(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.parcel_hotspots(_in(spark, folder).violations, TOP_N)
+    return summary.parcel_hotspots(_in(spark, folder, reuse=False).violations, TOP_N)
 
 
 def top_parcels_by_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,7 +358,7 @@ def top_parcels_by_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def address_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.address_profile(_in(spark, folder).requests, PROFILE_START, PROFILE_END_INCLUSIVE)
+    return summary.address_profile(_in(spark, folder, reuse=False).requests, PROFILE_START, PROFILE_END_INCLUSIVE)
 
 
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,7 +380,7 @@ def violation_code_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def address_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.address_variants(_in(spark, folder).requests)
+    return summary.address_variants(_in(spark, folder, reuse=False).requests)
 
 
 # Raw-feed audits -------------------------------------------------------------
@@ -407,7 +409,7 @@ def lookup_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
 # Sketches and graph ----------------------------------------------------------
 
 def approx_distinct_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_distinct_addresses(_in(spark, folder).requests)
+    return sketches.approx_distinct_addresses(_in(spark, folder, reuse=False).requests)
 
 
 def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,7 +417,7 @@ def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_hot_parcels(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_hot_parcels(_in(spark, folder).violations)
+    return sketches.approx_hot_parcels(_in(spark, folder, reuse=False).violations)
 
 
 def linked_parcel_groups(spark: SparkSession, folder: str) -> DataFrame:

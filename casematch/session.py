@@ -27,16 +27,38 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int) -> dict[str, str]:
+    """Sizing for a cluster with ``total_cores`` executor cores.
+
+    Start with about four shuffle partitions per core and let adaptive
+    execution coalesce them towards 256 MB each; split scans at 256 MB; treat
+    a partition five times the median (and over 512 MB) as skewed and split it.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(8, 4 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "casematch",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+                  extra: dict[str, str] | None = None,
+                  total_cores: int | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    ``total_cores`` applies ``cluster_conf`` sizing; ``extra`` wins over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
+    if total_cores:
+        conf.update(cluster_conf(total_cores))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
