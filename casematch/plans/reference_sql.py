@@ -564,3 +564,32 @@ FROM counts_snapshot s WHERE s.service_request_id NOT IN (SELECT service_request
 UNION ALL
 SELECT service_request_id, opa_account_num, violation_count,
        TIMESTAMPTZ '2026-01-14 01:56:07+00', TIMESTAMPTZ '2026-01-14 01:56:07+00' FROM counts""")
+
+PENDING_ADDRESS_BATCH_SQL = PENDING_ADDRESSES_SQL + "\nORDER BY address LIMIT 1000"
+
+LOOKUP_URLS_SQL = "WITH " + LOADED_REQUESTS_CTE + """,
+pending AS (
+  SELECT DISTINCT address FROM req
+  WHERE address IS NOT NULL AND address NOT IN (SELECT address FROM address_cache))
+SELECT address, 'https://address-service.example/search/' || replace(url_encode(address), '%2F', '/') AS url
+FROM pending"""
+
+LINKED_PARCEL_GROUPS_SQL = """
+WITH RECURSIVE cands AS (
+  SELECT list_distinct(list_filter(
+           [json_extract_string(x, '$.properties.opa_account_num') FOR x IN CAST(json_extract(body, '$.features') AS JSON[])],
+           lambda y: y IS NOT NULL)) AS c
+  FROM address_lookups
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+    AND json_type(json_extract(body, '$.features')) = 'ARRAY'),
+links AS (
+  SELECT DISTINCT a.p AS src, b.p AS dst
+  FROM (SELECT row_number() OVER () AS id, c FROM cands WHERE len(c) >= 2) g,
+       LATERAL (SELECT unnest(g.c) AS p) a, LATERAL (SELECT unnest(g.c) AS p) b
+  WHERE a.p <> b.p),
+reach(a, b) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.a, l.dst FROM reach r JOIN links l ON r.b = l.src)
+SELECT a AS opa_account_num, least(a, min(b)) AS group_id, COUNT(DISTINCT b) AS group_size
+FROM reach GROUP BY a"""
