@@ -40,9 +40,8 @@ def approx_lag_quantiles(first_after: DataFrame, accuracy: int = QUANTILE_ACCURA
 def approx_hot_parcels(violations: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Parcels holding at least ``min_share`` of all violation rows."""
     p = F.col("opa_account_num")
-    total = violations.agg(F.count(F.lit(1)).alias("total"))
+    total = violations.select(F.count(F.lit(1))).scalar()
     per = (violations.where(p.isNotNull() & (p != ""))
            .groupBy("opa_account_num").agg(F.count(F.lit(1)).alias("approx_count")))
-    return (per.crossJoin(total)
-            .where(F.col("approx_count") >= F.lit(min_share) * F.col("total"))
+    return (per.where(F.col("approx_count") >= F.lit(min_share) * total)
             .select("opa_account_num", F.col("approx_count").cast("long")))

@@ -23,12 +23,13 @@ def is_open(status_col: str = "status"):
 def outcome_summary(requests: DataFrame, counts: DataFrame) -> DataFrame:
     """One row: total, matched and open requests with both shares of the total.
 
-    Each input is scanned once by a global aggregate (partial sums per task).
+    Each input is scanned once by a global aggregate (partial sums per task);
+    the matched count enters as a scalar subquery.
     """
+    matched = counts.select(F.count_if(F.col("violation_count") > 0)).scalar()
     req = requests.agg(F.count(F.lit(1)).alias("total_requests"),
                        F.count_if(is_open()).alias("open_requests"))
-    matched = counts.agg(F.count_if(F.col("violation_count") > 0).alias("matched_requests"))
-    return (req.crossJoin(matched)
+    return (req.withColumn("matched_requests", matched)
             .select(F.col("total_requests").cast("long"), F.col("matched_requests").cast("long"),
                     F.col("open_requests").cast("long"),
                     safe_percent("matched_requests", "total_requests").alias("pct_matched"),

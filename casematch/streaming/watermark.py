@@ -40,10 +40,10 @@ def count_batch(spark: SparkSession, raw_batch: DataFrame, state: str, batch_id:
     """Apply one batch: drop late rows, count new keys, record the batch maximum."""
     rows = (raw_batch.select("service_request_id", parse_event_time("requested_datetime").alias("t"))
             .where(F.col("t").isNotNull()))
-    prior_max = read_batches(spark, f"{state}/max_event", MAX_EVENT, before=batch_id).agg(
-        F.max("max_event").alias("m"))
-    wm = F.timestamp_seconds(F.unix_seconds(F.col("m")) - F.lit(delay_seconds))
-    on_time = rows.crossJoin(prior_max).where(F.col("m").isNull() | (F.col("t") >= wm)).drop("m")
+    prior_max = read_batches(spark, f"{state}/max_event", MAX_EVENT, before=batch_id).select(
+        F.max("max_event")).scalar()
+    wm = F.timestamp_seconds(F.unix_seconds(prior_max) - F.lit(delay_seconds))
+    on_time = rows.where(prior_max.isNull() | (F.col("t") >= wm))
     first = on_time.groupBy("service_request_id").agg(F.min("t").alias("t"))
     seen = read_batches(spark, f"{state}/counted", COUNTED, before=batch_id).select("service_request_id")
     new = first.join(seen, "service_request_id", "left_anti").select(
