@@ -75,9 +75,12 @@ def start_counts(spark: SparkSession, requests_landing: str, violations_landing:
         fresh = temporal.count_later_violations(new_reqs, vios.drop("batch"), bucket_seconds)
         touched = old_reqs.join(new_vios.select("opa_account_num").distinct(), "opa_account_num", "left_semi")
         delta = temporal.count_later_violations(touched, new_vios, bucket_seconds)
-        current = latest_per_key(read_batches(s, cnt_table, schemas.MATCH_COUNTS, before=batch_id),
-                                 "service_request_id")
-        bumped = (delta.where(F.col("violation_count") > 0).alias("d")
+        raised = delta.where(F.col("violation_count") > 0)
+        # Only the raised requests' earlier rows are read back from the log.
+        earlier = read_batches(s, cnt_table, schemas.MATCH_COUNTS, before=batch_id).join(
+            raised.select("service_request_id"), "service_request_id", "left_semi")
+        current = latest_per_key(earlier, "service_request_id")
+        bumped = (raised
                   .join(current.select("service_request_id", F.col("violation_count").alias("old")),
                         "service_request_id", "left")
                   .select("service_request_id", "opa_account_num",
