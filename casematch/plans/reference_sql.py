@@ -85,19 +85,21 @@ SELECT DISTINCT address FROM req
 WHERE address IS NOT NULL AND address NOT IN (SELECT address FROM address_cache)"""
 
 ENRICH_ADDRESSES_SQL = "WITH " + ENRICHED_CACHE_CTE + """
-SELECT address, opa_account_num, created_at, updated_at FROM address_cache
+SELECT address, opa_account_num, timezone('UTC', created_at) AS created_at,
+       timezone('UTC', updated_at) AS updated_at FROM address_cache
 UNION ALL
-SELECT c.address, c.opa_account_num, TIMESTAMPTZ '2026-01-14 01:56:07+00', TIMESTAMPTZ '2026-01-14 01:56:07+00'
+SELECT c.address, c.opa_account_num, TIMESTAMP '2026-01-14 01:56:07', TIMESTAMP '2026-01-14 01:56:07'
 FROM cache c WHERE c.address NOT IN (SELECT address FROM address_cache)"""
 
 MATCH_VIOLATIONS_SQL = "WITH " + COUNTS_CTE + "\nSELECT * FROM counts"
 
 MATERIALIZE_COUNTS_SQL = "WITH " + COUNTS_CTE + """
-SELECT s.service_request_id, s.opa_account_num, s.violation_count, s.created_at, s.updated_at
+SELECT s.service_request_id, s.opa_account_num, s.violation_count,
+       timezone('UTC', s.created_at) AS created_at, timezone('UTC', s.updated_at) AS updated_at
 FROM counts_snapshot s WHERE s.service_request_id NOT IN (SELECT service_request_id FROM counts)
 UNION ALL
 SELECT service_request_id, opa_account_num, violation_count,
-       TIMESTAMPTZ '2026-01-14 01:56:07+00', TIMESTAMPTZ '2026-01-14 01:56:07+00' FROM counts"""
+       TIMESTAMP '2026-01-14 01:56:07', TIMESTAMP '2026-01-14 01:56:07' FROM counts"""
 
 OUTCOME_SUMMARY_SQL = "WITH " + COUNTS_CTE + """,
 stored AS (
@@ -234,7 +236,7 @@ seq AS (
 SELECT service_request_id,
        arg_min_null(status, fetched_at) AS first_status, arg_max_null(status, fetched_at) AS last_status,
        CAST(COUNT(*) FILTER (WHERE prev_t IS NOT NULL AND status IS DISTINCT FROM prev) AS INTEGER) AS changes,
-       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+       timezone('UTC', min(fetched_at)) AS first_fetched_at, timezone('UTC', max(fetched_at)) AS last_fetched_at
 FROM seq GROUP BY 1 HAVING changes > 0"""
 
 LATE_ARRIVALS_SQL = f"""
@@ -242,7 +244,7 @@ WITH firsts AS (
   SELECT service_request_id, arg_min_null(requested_datetime, fetched_at) AS txt, min(fetched_at) AS first_fetched_at
   FROM service_requests GROUP BY 1),
 p AS (SELECT *, {_TIME.format(c='txt')} AS ts FROM firsts)
-SELECT service_request_id, ts AS requested_datetime, first_fetched_at,
+SELECT service_request_id, ts AS requested_datetime, timezone('UTC', first_fetched_at) AS first_fetched_at,
        CAST(floor((epoch(first_fetched_at) - epoch(ts)) / 86400) AS BIGINT) AS delay_days
 FROM p WHERE ts IS NOT NULL AND epoch(first_fetched_at) - epoch(ts) > 30 * 86400"""
 
@@ -264,10 +266,13 @@ FROM code_violations GROUP BY 1
 HAVING COUNT(DISTINCT (opa_account_num, casecreateddate, violation_code)) > 1"""
 
 QUARANTINE_REQUESTS_SQL = f"""
-SELECT * FROM service_requests WHERE ({_TIME.format(c='requested_datetime')}) IS NULL"""
+SELECT service_request_id, status, address, requested_datetime, agency_responsible, service_name,
+       description, timezone('UTC', fetched_at) AS fetched_at
+FROM service_requests WHERE ({_TIME.format(c='requested_datetime')}) IS NULL"""
 
 QUARANTINE_VIOLATIONS_SQL = f"""
-SELECT *, CASE WHEN ({_TIME.format(c='casecreateddate')}) IS NULL THEN 'bad_time'
+SELECT cartodb_id, opa_account_num, casecreateddate, violation_code, timezone('UTC', fetched_at) AS fetched_at,
+       CASE WHEN ({_TIME.format(c='casecreateddate')}) IS NULL THEN 'bad_time'
                ELSE 'bad_parcel' END AS reason
 FROM code_violations
 WHERE ({_TIME.format(c='casecreateddate')}) IS NULL
@@ -329,8 +334,10 @@ latest AS (
     FROM newer) WHERE rn = 1 AND r[2] = 'ok')
 SELECT c.address,
        CASE WHEN l.address IS NULL THEN c.opa_account_num ELSE l.r[1] END AS opa_account_num,
-       CASE WHEN l.address IS NULL THEN c.created_at ELSE TIMESTAMPTZ '2026-01-14 01:56:07+00' END AS created_at,
-       CASE WHEN l.address IS NULL THEN c.updated_at ELSE TIMESTAMPTZ '2026-01-14 01:56:07+00' END AS updated_at
+       CASE WHEN l.address IS NULL THEN timezone('UTC', c.created_at) ELSE TIMESTAMP '2026-01-14 01:56:07' END
+         AS created_at,
+       CASE WHEN l.address IS NULL THEN timezone('UTC', c.updated_at) ELSE TIMESTAMP '2026-01-14 01:56:07' END
+         AS updated_at
 FROM address_cache c LEFT JOIN latest l USING (address)"""
 
 CACHE_STALENESS_SQL = "WITH " + PARSED_LOOKUPS_CTE + """,
@@ -339,7 +346,7 @@ latest AS (
     SELECT *, row_number() OVER (PARTITION BY address ORDER BY fetched_at DESC, lookup_id DESC) AS rn
     FROM parsed) WHERE rn = 1)
 SELECT c.address, c.opa_account_num AS cached_parcel, l.r[1] AS current_parcel,
-       c.updated_at AS cached_at, l.fetched_at AS checked_at
+       timezone('UTC', c.updated_at) AS cached_at, timezone('UTC', l.fetched_at) AS checked_at
 FROM address_cache c JOIN latest l USING (address)
 WHERE l.r[2] = 'ok' AND c.opa_account_num IS DISTINCT FROM l.r[1]"""
 
@@ -351,7 +358,7 @@ stats AS (
   SELECT address, COUNT(*) AS calls, max(fetched_at) AS last_called_at,
          arg_max_null(r[2], (fetched_at, lookup_id)) AS st FROM parsed GROUP BY 1)
 SELECT p.address, CASE WHEN s.address IS NULL THEN 'never_called' ELSE 'error' END AS reason,
-       coalesce(s.calls, 0) AS calls, s.last_called_at
+       coalesce(s.calls, 0) AS calls, timezone('UTC', s.last_called_at) AS last_called_at
 FROM pending p LEFT JOIN stats s USING (address)
 WHERE s.address IS NULL OR s.st = 'error'"""
 
@@ -559,11 +566,12 @@ counts AS (
   LEFT JOIN vio_all v ON v.opa_account_num = c.opa_account_num AND v.casecreateddate > r.requested_datetime
   WHERE c.opa_account_num IS NOT NULL AND c.opa_account_num <> ''
   GROUP BY r.service_request_id, c.opa_account_num)
-SELECT s.service_request_id, s.opa_account_num, s.violation_count, s.created_at, s.updated_at
+SELECT s.service_request_id, s.opa_account_num, s.violation_count,
+       timezone('UTC', s.created_at) AS created_at, timezone('UTC', s.updated_at) AS updated_at
 FROM counts_snapshot s WHERE s.service_request_id NOT IN (SELECT service_request_id FROM counts)
 UNION ALL
 SELECT service_request_id, opa_account_num, violation_count,
-       TIMESTAMPTZ '2026-01-14 01:56:07+00', TIMESTAMPTZ '2026-01-14 01:56:07+00' FROM counts""")
+       TIMESTAMP '2026-01-14 01:56:07', TIMESTAMP '2026-01-14 01:56:07' FROM counts""")
 
 PENDING_ADDRESS_BATCH_SQL = PENDING_ADDRESSES_SQL + "\nORDER BY address LIMIT 1000"
 
