@@ -11,6 +11,7 @@ one stage.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,8 +21,6 @@ from pyspark.sql import functions as F
 from casematch import schemas
 from casematch.operators import enrich, loads, summary, temporal
 from casematch.plans.inputs import DEFAULT_AS_OF
-import uuid
-
 from casematch.sources.sinks import finished_attempt
 from casematch.sources.tables import read_path, read_table
 

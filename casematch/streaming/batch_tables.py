@@ -9,12 +9,12 @@ same input offsets give the same rows. Nothing is ever deleted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-import uuid
-
 from casematch.sources.sinks import move_into_place, path_exists
 
 BATCH_COL = "batch"
