@@ -255,3 +255,12 @@ def violations_preceded_by_request(earlier: DataFrame) -> DataFrame:
         F.count_if(F.col("earlier_requests") > 0).alias("preceded"))
     return g.select("violation_month", F.col("violations").cast("long"), F.col("preceded").cast("long"),
                     safe_percent("preceded", "violations").alias("pct_preceded"))
+
+
+def repeat_requests(earlier: DataFrame) -> DataFrame:
+    """Per UTC month: resolved requests, those repeating an earlier one on the parcel, share."""
+    g = earlier.groupBy(utc_month("requested_datetime").alias("request_month")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("earlier_requests") > 0).alias("repeats"))
+    return g.select("request_month", F.col("requests").cast("long"), F.col("repeats").cast("long"),
+                    safe_percent("repeats", "requests").alias("pct_repeats"))

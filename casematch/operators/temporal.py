@@ -285,6 +285,36 @@ def earlier_request_counts(requests_with_parcel: DataFrame, violations: DataFram
                     F.coalesce("later_count", F.lit(0)).cast("long").alias("earlier_requests")))
 
 
+def earlier_requests_within(requests_with_parcel: DataFrame, days: int,
+                            bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per resolved request: other requests on its parcel in [t - days, t).
+
+    Strictly earlier requests at most ``days`` before, from the sweep on
+    mirrored time: earlier(t) - earlier(t - days), where earlier(x) counts
+    requests strictly before x. Requests at the same second do not count.
+    """
+    def mirrored(df: DataFrame, col: str) -> Column:
+        return F.timestamp_seconds(-epoch_seconds(df, col))
+
+    req = _resolved_requests(requests_with_parcel).where(F.col("requested_datetime").isNotNull())
+    req = req.select("service_request_id", "opa_account_num", "requested_datetime",
+                     mirrored(req, "requested_datetime").alias("t"))
+    req = req.withColumn("t_start", F.col("t") + F.make_dt_interval(days=F.lit(days)))
+    events = req.select("opa_account_num", "t", F.lit(0).cast("long").alias("id"))
+    anchors = req.select("opa_account_num", "t").unionByName(
+        req.select("opa_account_num", F.col("t_start").alias("t")))
+    stats = later_event_stats(anchors, events, bucket_seconds=bucket_seconds)
+    s0 = stats.select("opa_account_num", "t", F.col("later_count").alias("n0"))
+    s1 = stats.select("opa_account_num", F.col("t").alias("t_start"), F.col("later_count").alias("n1"))
+    # n0: requests before t; n1: requests before t - days. A request exactly
+    # ``days`` before is not before t - days, so it stays counted.
+    return (req.join(s0, ["opa_account_num", "t"], "left")
+            .join(s1, ["opa_account_num", "t_start"], "left")
+            .select("service_request_id", "opa_account_num", "requested_datetime",
+                    (F.coalesce("n0", F.lit(0)) - F.coalesce("n1", F.lit(0))).cast("long")
+                    .alias("earlier_requests")))
+
+
 def violations_for_parcels(violations: DataFrame, requests_with_parcel: DataFrame) -> DataFrame:
     """Violations whose parcel some resolved request points to (a semi join)."""
     parcels = _resolved_requests(requests_with_parcel).select("opa_account_num")

@@ -269,6 +269,17 @@ def violations_preceded_by_request(spark: SparkSession, folder: str) -> DataFram
     return summary.violations_preceded_by_request(earlier)
 
 
+REPEAT_WINDOW_DAYS = 30
+
+
+def repeat_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of resolved requests per month that follow another request on the
+    same parcel within the previous 30 days (likely repeat complaints)."""
+    x = _in(spark, folder)
+    earlier = temporal.earlier_requests_within(x.with_parcel, REPEAT_WINDOW_DAYS, x.bucket_seconds)
+    return summary.repeat_requests(earlier)
+
+
 def violations_for_parcels(spark: SparkSession, folder: str) -> DataFrame:
     x = _in(spark, folder)
     return temporal.violations_for_parcels(x.violations, x.with_parcel)

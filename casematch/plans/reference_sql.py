@@ -601,3 +601,18 @@ reach(a, b) AS (
   SELECT r.a, l.dst FROM reach r JOIN links l ON r.b = l.src)
 SELECT a AS opa_account_num, least(a, min(b)) AS group_id, COUNT(DISTINCT b) AS group_size
 FROM reach GROUP BY a"""
+
+REPEAT_REQUESTS_SQL = "WITH " + ENRICHED_CACHE_CTE + """,
+resolved AS (
+  SELECT r.service_request_id, c.opa_account_num, r.requested_datetime
+  FROM req r JOIN cache c ON r.address = c.address
+  WHERE c.opa_account_num IS NOT NULL AND c.opa_account_num <> ''),
+flags AS (
+  SELECT q.requested_datetime,
+         EXISTS (SELECT 1 FROM resolved o WHERE o.opa_account_num = q.opa_account_num
+                 AND o.requested_datetime < q.requested_datetime
+                 AND o.requested_datetime >= q.requested_datetime - INTERVAL 30 DAY) AS rep
+  FROM resolved q)
+SELECT CAST(date_trunc('month', requested_datetime) AS DATE) AS request_month, COUNT(*) AS requests,
+       COUNT(*) FILTER (WHERE rep) AS repeats, COUNT(*) FILTER (WHERE rep) / COUNT(*) * 100 AS pct_repeats
+FROM flags GROUP BY 1"""

@@ -151,3 +151,17 @@ def test_one_to_one_with_dense_ties_equals_queue(spark, seed):
     got = {(r.service_request_id, r.cartodb_id) for r in temporal.match_one_to_one(wp, v).collect()}
     assert got == _brute_fifo(reqs, vios)
     assert _counts(temporal.count_later_violations(wp, v)) == _brute_counts(reqs, vios)
+
+
+@pytest.mark.parametrize("seed,bucket", [(31, 86400), (32, 3600)])
+def test_earlier_requests_within_equals_brute_force(spark, seed, bucket):
+    reqs, _ = _random_case(seed)
+    wp, _ = _frames(spark, reqs, [])
+    got = {r.service_request_id: r.earlier_requests
+           for r in temporal.earlier_requests_within(wp, 2, bucket).collect()}
+    want = {}
+    for rid, p, t in reqs:
+        if p and t is not None:
+            want[rid] = sum(1 for _, q, u in reqs
+                            if q == p and u is not None and t - dt.timedelta(days=2) <= u < t)
+    assert got == want
