@@ -165,3 +165,20 @@ def test_earlier_requests_within_equals_brute_force(spark, seed, bucket):
             want[rid] = sum(1 for _, q, u in reqs
                             if q == p and u is not None and t - dt.timedelta(days=2) <= u < t)
     assert got == want
+
+
+def test_hot_parcel_with_a_third_of_all_rows(spark):
+    # One parcel holds a third of the violations and many requests, most of
+    # them inside one day, so buckets and seconds are heavily shared.
+    rnd = random.Random(41)
+    base = dt.datetime(2025, 3, 1)
+
+    def when(hot):
+        span = 3600 if hot else 86400 * 30
+        return base + dt.timedelta(seconds=rnd.randrange(0, span, 7))
+    vios = [(i, "HOT" if i % 3 == 0 else f"P{i % 40}", when(i % 3 == 0)) for i in range(1500)]
+    reqs = [(f"r{i:04d}", "HOT" if i % 2 == 0 else f"P{i % 40}", when(i % 2 == 0)) for i in range(400)]
+    wp, v = _frames(spark, reqs, vios)
+    assert _counts(temporal.count_later_violations(wp, v)) == _brute_counts(reqs, vios)
+    got = {(r.service_request_id, r.cartodb_id) for r in temporal.match_one_to_one(wp, v).collect()}
+    assert got == _brute_fifo(reqs, vios)
