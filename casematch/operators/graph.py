@@ -6,7 +6,7 @@ as linking every pair, with one edge per candidate instead of a quadratic
 number. Components come from min-label propagation with pointer jumping:
 every round a parcel takes the smallest label among its neighbours and its
 label's label. Rounds stop when no label changes; each round's label table
-is checkpointed to the shared folder, so lineage never grows across rounds.
+is stored in the shared folder, so lineage never grows across rounds.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casematch.functions.lookup import candidate_parcels
-from casematch.session import shared_dir
+from casematch.sources.sinks import store
 
 MAX_ROUNDS = 100
 
@@ -31,10 +31,9 @@ def candidate_edges(lookups: DataFrame) -> DataFrame:
 
 def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """node, label: the smallest node of each component, for every node in ``edges``."""
-    shared_dir(spark)  # checkpoints go to the shared folder
-    edges = edges.checkpoint()
-    labels = (edges.groupBy(F.col("src").alias("node"))
-              .agg(F.least(F.min("dst"), F.min("src")).alias("label"))).checkpoint()
+    edges = store(edges, "edges")
+    labels = store(edges.groupBy(F.col("src").alias("node"))
+                   .agg(F.least(F.min("dst"), F.min("src")).alias("label")), "labels")
     for _ in range(max_rounds):
         via_edges = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
                      .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("nl")))
@@ -43,7 +42,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
             F.col("b.label").alias("ll"))
         new = (jumped.join(via_edges, "node", "left")
                .select("node", F.least("label", "ll", "nl").alias("label"), F.col("label").alias("old")))
-        new = new.checkpoint()
+        new = store(new, "labels")
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("node", "label")
         if changed == 0:

@@ -123,7 +123,8 @@ def page_by_key(table: DataFrame, key: str, offset: int, limit: int,
     ``small_page``) this is a top-k: every partition sends at most that many
     rows to one merge task. Deeper pages are ranked without any single task
     seeing more than one range partition: the table is range-partitioned by
-    key and checkpointed (so ranges stay fixed), per-partition row counts (one
+    key and stored with each row's range number (so ranges stay fixed),
+per-partition row counts (one
     row per partition) give each range its starting position, and only the
     ranges overlapping the page are numbered.
     """
@@ -131,11 +132,10 @@ def page_by_key(table: DataFrame, key: str, offset: int, limit: int,
         return table.orderBy(F.col(key).asc()).offset(offset).limit(limit)
     from pyspark.sql import Window
 
-    from casematch.session import shared_dir
-    shared_dir(table.sparkSession)
+    from casematch.sources.sinks import store
     n = partitions or int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (table.repartitionByRange(n, F.col(key).asc()).sortWithinPartitions(key)
-              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    ranged = store(table.repartitionByRange(n, F.col(key).asc()).withColumn("_pid", F.spark_partition_id()),
+                   "ranged")
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range partition: a window over it is tiny by construction.
     starts = sizes.select("_pid", "_n", (F.coalesce(F.sum("_n").over(

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from casematch.session import shared_dir
+from casematch.sources.sinks import store
 
 DEFAULT_BUCKET_SECONDS = 86400
 
@@ -85,8 +85,7 @@ def later_event_stats(anchors: DataFrame, events: DataFrame, key: str = "opa_acc
                         F.sum("n").over(w_all).alias("bn"), F.min("f").over(w_all).alias("bf"))
     # Both levels read the sweep; storing it once keeps Spark from running the
     # aggregation and the window twice, and cuts the lineage there.
-    shared_dir(swept.sparkSession)
-    swept = swept.checkpoint(eager=True)
+    swept = store(swept, "sweep")
     within = swept.where(F.col("kind") == 0).select("k", "b", "t", "in_n", "in_f")
 
     # Coarse level: events in strictly later buckets of the same key. The
@@ -243,8 +242,7 @@ def match_one_to_one(requests_with_parcel: DataFrame, violations: DataFrame,
                        F.least(F.col("pb"), F.col("off") + F.col("pm_loc")).alias("p")))
     seconds = seconds.withColumn("c", F.col("r_lt") - F.col("v_lt"))
     # Violations and requests both join the per-second table; store it once.
-    shared_dir(seconds.sparkSession)
-    seconds = seconds.checkpoint(eager=True)
+    seconds = store(seconds, "seconds")
 
     j = F.row_number().over(Window.partitionBy("k", "t").orderBy("vid"))
     v = vio.withColumn("j", j).join(seconds, ["k", "t"])

@@ -2,8 +2,8 @@
 
 ``JobInputs`` reads each raw table with its declared schema and derives the
 loaded tables from them. The derived tables that several plans reuse (the
-loaded requests and violations and the enriched cache) are checkpointed to
-the shared folder the first time they are used, so each raw table is scanned
+loaded requests and violations and the enriched cache) are stored in the
+shared folder the first time they are used, so each raw table is scanned
 and deduplicated once per query, and the lineage of later steps starts at a
 stored table rather than at the raw feed.
 """
@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from casematch.operators import enrich, loads, temporal
-from casematch.session import shared_dir
+from casematch.sources.sinks import store
 from casematch.sources.tables import read_table
 
 # Default clock of the reference run: the moment the published report was made.
@@ -36,12 +36,11 @@ class JobInputs:
     materialize: bool = True
     _extra: dict = field(default_factory=dict)
 
-    def _stored(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` once to the shared checkpoint folder and read it from there."""
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once to the shared folder and read it from there."""
         if not self.materialize:
             return df
-        shared_dir(self.spark)
-        return df.checkpoint(eager=True)
+        return store(df, name)
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -73,17 +72,17 @@ class JobInputs:
     @cached_property
     def requests(self) -> DataFrame:
         """First-wins request table."""
-        return self._stored(loads.load_requests(self.raw_requests, self.start, self.end, self.agency))
+        return self._stored(loads.load_requests(self.raw_requests, self.start, self.end, self.agency), "requests")
 
     @cached_property
     def violations(self) -> DataFrame:
         """First-wins violation table."""
-        return self._stored(loads.load_violations(self.raw_violations, self.start, self.end))
+        return self._stored(loads.load_violations(self.raw_violations, self.start, self.end), "violations")
 
     @cached_property
     def enriched_cache(self) -> DataFrame:
         """The cache after resolving every pending address from the call log."""
-        return self._stored(enrich.enrich_cache(self.requests, self.cache, self.lookups, self.as_of))
+        return self._stored(enrich.enrich_cache(self.requests, self.cache, self.lookups, self.as_of), "cache")
 
     @cached_property
     def with_parcel(self) -> DataFrame:

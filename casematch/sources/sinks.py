@@ -104,3 +104,17 @@ def write_text_lines(spark: SparkSession, lines: DataFrame, path: str,
     """
     (lines.orderBy(order_col).select(F.col(line_col).alias("value"))
      .coalesce(1).write.mode("errorifexists").text(path))
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a new folder in the shared folder; read it back.
+
+    This cuts the lineage like a reliable checkpoint, but the plan runs only
+    once (an eager ``checkpoint()`` computes it twice unless cached) and the
+    stored table keeps column pruning and filter pushdown.
+    """
+    from casematch.session import new_run_dir
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, 'stored')}/{name}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
