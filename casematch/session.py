@@ -1,9 +1,10 @@
 """Session settings and the shared working folder.
 
 Jobs that write tables put them under the folder that the cluster names in
-``spark.checkpoint.dir``; the same folder holds streaming checkpoints and
-``DataFrame.checkpoint()`` data. A session without that setting gets a fresh
-folder of its own, which is only meant for single-machine runs such as tests.
+``spark.checkpoint.dir``; the same folder holds streaming checkpoints and the
+intermediate tables stored to cut lineage. A session without that setting
+gets a fresh folder of its own, which is only meant for single-machine runs
+such as tests.
 """
 
 from __future__ import annotations
