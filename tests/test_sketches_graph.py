@@ -105,3 +105,20 @@ def test_clean_and_regeocode_uses_fallback_spellings(spark):
     assert got == {"12 main st - tenant says no heat": ("12 MAIN ST", "000000012", "folded"),
                    "12 MAIN ST UNIT 4": ("12 MAIN ST", "000000012", "no_unit"),
                    "9 ELM  AVE ": ("9 ELM AVE", "000000009", "folded")}
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_clean_and_regeocode_only_repairs_unresolved_addresses(spark, sf):
+    from casematch.operators import enrich
+    from casematch.plans.inputs import JobInputs
+    x = JobInputs(spark, data_dir(sf))
+    out = queries.clean_and_regeocode(spark, data_dir(sf)).collect()
+    answers = {r.address: r.opa_account_num for r in enrich.known_answers(x.enriched_cache, x.lookups).collect()}
+    per_address = {r.address: r["count"] for r in x.requests.where(F.col("address").isNotNull())
+                   .groupBy("address").count().collect()}
+    assert out, "expected some repaired addresses"
+    for r in out:
+        assert r.address not in answers and r.address in per_address
+        assert answers[r.cleaned_address] == r.opa_account_num
+        assert r.requests == per_address[r.address]
+        assert r.rule in ("folded", "no_unit")
