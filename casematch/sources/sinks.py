@@ -74,7 +74,11 @@ def insert_if_absent(spark: SparkSession, batch: DataFrame, target_path: str,
     Stored rows never change.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    target = ensure_table(spark, target_path, schema)
+    if not path_exists(spark, target_path):
+        # A first load: every key is new, so the batch is the table.
+        batch.select(*schema.fieldNames()).write.mode("errorifexists").parquet(target_path)
+        return read_path(spark, target_path, schema)
+    target = read_path(spark, target_path, schema)
     new_rows = batch.join(target.select(*keys), keys, "left_anti")
     new_rows.select(*schema.fieldNames()).write.mode("append").parquet(target_path)
     return read_path(spark, target_path, schema)
