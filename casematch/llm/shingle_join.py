@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casematch.llm.text_arrays import BASE, mix, powers, small_batches, word_hashes
+from casematch.llm.text_arrays import BASE, mix, powers, small_batches, whole_groups, word_hashes
 from casematch.operators.graph import connected_components
 from casematch.session import ship_package
 from casematch.sources.sinks import store
@@ -128,29 +128,14 @@ def _tile_links(ids: np.ndarray, size: np.ndarray, group: np.ndarray, bitmaps: l
 
 
 def _propose(percent: int, tries: int):
-    """Proposed links of all tiles in a partition sorted by tile and id; a tile may span batches."""
-    def links(rows: pa.Table) -> pa.RecordBatch:
-        rows = rows.combine_chunks()
-        tile, ids, size, group = (rows.column(c).to_numpy() for c in ("tile", "id", "n", "grp"))
-        bitmaps, refuted = rows.column("bitmap").to_pylist(), rows.column("refuted").to_pylist()
-        edges = np.concatenate([[0], np.flatnonzero(np.diff(tile)) + 1, [len(tile)]])
-        found = {link for a, b in zip(edges[:-1], edges[1:]) if b - a > 1 for link in _tile_links(
-            ids[a:b], size[a:b], group[a:b], bitmaps[a:b], refuted[a:b], percent, tries)}
-        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
-
+    """Proposed links of all tiles in a partition sorted by tile and id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            last = batch.column("tile")[-1]
-            cut = int(np.searchsorted(batch.column("tile").to_numpy(), last.as_py()))
-            if cut or (held and held[-1].column("tile")[-1] != last):
-                yield links(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-                held = []
-            held.append(batch.slice(cut))
-        if held:
-            yield links(pa.Table.from_batches(held))
+        for rows, edges in whole_groups(batches, "tile"):
+            ids, size, group = (rows.column(c).to_numpy() for c in ("id", "n", "grp"))
+            bitmaps, refuted = rows.column("bitmap").to_pylist(), rows.column("refuted").to_pylist()
+            found = {link for a, b in zip(edges[:-1], edges[1:]) if b - a > 1 for link in _tile_links(
+                ids[a:b], size[a:b], group[a:b], bitmaps[a:b], refuted[a:b], percent, tries)}
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
     return run
 
 

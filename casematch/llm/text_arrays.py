@@ -31,6 +31,28 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2
             start = stop
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows that arrive with equal keys together, so that no key is parted, and where each key begins (and the end)."""
+    def table(parts: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        keys = rows.column(key).to_numpy()
+        return rows, np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        changes = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        cut = int(changes[-1]) if len(changes) else 0
+        if cut or (held and held[-1].column(key)[-1].as_py() != keys[0]):
+            yield table([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield table(held)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all rows end to end, and the offsets of the rows; null is an empty text."""
     column = pc.fill_null(column, "").cast(pa.large_string())
