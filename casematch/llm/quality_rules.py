@@ -89,12 +89,16 @@ def ngram_buckets(u: Column, buckets: int, n: tuple[int, ...]) -> Column:
 
 
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               buckets: int = BUCKETS, n: tuple[int, ...] = NGRAMS) -> list[float]:
+               buckets: int = BUCKETS, n: tuple[int, ...] = NGRAMS,
+               trusted_rows: int = 20_000) -> list[float]:
     """log(trusted count / count expected from the corpus) per bucket, from all documents.
 
     One is added to both counts, so a bucket with little evidence weighs little.
+    Corpus counts cover every document; the trusted ones are those with the
+    ``trusted_rows`` smallest hashed ids, few enough to send to all tasks.
     """
-    trusted = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("trusted_id")).distinct()
+    trusted = F.broadcast(trusted_ids.select(F.col(trusted_ids.columns[0]).alias("trusted_id")).distinct()
+                          .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(trusted_rows))
     counts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
               .join(trusted, F.col("id") == F.col("trusted_id"), "left")
               .select(F.col("trusted_id").isNotNull().cast("long").alias("t"),
