@@ -32,26 +32,37 @@ def _kind(v: Column) -> Column:
 def parsed_lookup(http_status: Column | str, body: Column | str) -> Column:
     """STRUCT<opa_account_num STRING, lookup_status STRING> for one call."""
     status = _col(http_status)
-    v = F.try_parse_json(_col(body))
-    feats = F.try_variant_get(v, "$.features", "variant")
-    first = F.try_variant_get(v, "$.features[0]", "variant")
-    props = F.try_variant_get(v, "$.features[0].properties", "variant")
-    parcel_v = F.try_variant_get(v, "$.features[0].properties.opa_account_num", "variant")
-    parcel_txt = F.try_variant_get(v, "$.features[0].properties.opa_account_num", "string")
-    n_feats = F.size(F.try_variant_get(v, "$.features", "array<variant>"))
-
-    def out(parcel: Column, outcome: str) -> Column:
-        return F.struct(parcel.cast("string").alias("opa_account_num"),
-                        F.lit(outcome).alias("lookup_status"))
-
-    empty = F.lit("")
+    # The parser ignores what follows a complete value, so the body stands in a list before a mark that must
+    # come second and last. The one-element array binds the parsed list, so each body is parsed once.
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(f',"{BODY_END}"]')))
+    return F.when(status == 200, F.transform(F.array(listed), _answer)[0]).otherwise(
+        _outcome(F.lit(""), F.when(status == 404, "not_found").otherwise("error")))
+
+
+BODY_END = "end of body"
+
+
+def _outcome(parcel: Column, outcome: Column | str) -> Column:
+    return F.struct(parcel.cast("string").alias("opa_account_num"),
+                    (F.lit(outcome) if isinstance(outcome, str) else outcome).alias("lookup_status"))
+
+
+def _answer(listed: Column) -> Column:
+    """Parcel and outcome of a 200 answer, from the parsed list of its body and the end mark."""
+    whole = F.coalesce((F.try_variant_get(listed, "$[1]", "string") == BODY_END)
+                       & (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 2), F.lit(False))
+    v = F.try_variant_get(listed, "$[0]", "variant")
+    feats = F.try_variant_get(listed, "$[0].features", "variant")
+    first = F.try_variant_get(listed, "$[0].features[0]", "variant")
+    props = F.try_variant_get(listed, "$[0].features[0].properties", "variant")
+    parcel_v = F.try_variant_get(listed, "$[0].features[0].properties.opa_account_num", "variant")
+    parcel_txt = F.try_variant_get(listed, "$[0].features[0].properties.opa_account_num", "string")
+    n_feats = F.size(F.try_variant_get(listed, "$[0].features", "array<variant>"))
+
+    out, empty = _outcome, F.lit("")
     null = F.lit(None).cast("string")
-    is_200 = status.isNotNull() & (status == 200)
     return (
-        F.when(status.isNull(), out(empty, "error"))
-        .when(status == 404, out(empty, "not_found"))
-        .when(~is_200, out(empty, "error"))
-        .when(v.isNull() | (_kind(v) != "OBJECT"), out(empty, "error"))
+        F.when(~whole | v.isNull() | (_kind(v) != "OBJECT"), out(empty, "error"))
         .when(feats.isNull(), out(empty, "not_found"))
         .when(_kind(feats) != "ARRAY", out(empty, "error"))
         .when(n_feats == 0, out(empty, "not_found"))

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from casematch.functions.lookup import candidate_parcels
 from casematch.sources.sinks import store
 
-MAX_ROUNDS = 100
-
 
 def candidate_edges(lookups: DataFrame) -> DataFrame:
     """Undirected edges (src, dst) between candidates offered together."""
@@ -29,12 +27,12 @@ def candidate_edges(lookups: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """node, label: the smallest node of each component, for every node in ``edges``."""
     edges = store(edges, "edges")
     labels = store(edges.groupBy(F.col("src").alias("node"))
                    .agg(F.least(F.min("dst"), F.min("src")).alias("label")), "labels")
-    for _ in range(max_rounds):
+    while True:
         via_edges = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
                      .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("nl")))
         jumped = labels.alias("a").join(labels.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
@@ -47,7 +45,6 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
         labels = new.select("node", "label")
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def linked_parcel_groups(spark: SparkSession, lookups: DataFrame) -> DataFrame:

@@ -263,7 +263,7 @@ def match_one_to_one(requests_with_parcel: DataFrame, violations: DataFrame,
 
 def earlier_request_counts(requests_with_parcel: DataFrame, violations: DataFrame,
                            bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Per violation with a parcel and time: resolved requests on its parcel strictly before it.
+    """Per violation with a time: resolved requests on its parcel strictly before it (none without a parcel).
 
     The same sweep as ``later_event_stats`` on mirrored time (t -> -t), where
     strictly earlier becomes strictly later.
@@ -274,10 +274,11 @@ def earlier_request_counts(requests_with_parcel: DataFrame, violations: DataFram
     req = _resolved_requests(requests_with_parcel)
     events = req.select("opa_account_num", mirrored(req, "requested_datetime").alias("t"),
                         F.lit(0).cast("long").alias("id"))
-    vio = violations.where(F.col("opa_account_num").isNotNull() & F.col("casecreateddate").isNotNull())
+    vio = violations.where(F.col("casecreateddate").isNotNull())
     anchors = vio.select("cartodb_id", "opa_account_num", "casecreateddate",
                          mirrored(vio, "casecreateddate").alias("t"))
-    stats = later_event_stats(anchors, events, bucket_seconds=bucket_seconds)
+    stats = later_event_stats(anchors.where(F.col("opa_account_num").isNotNull()), events,
+                              bucket_seconds=bucket_seconds)
     return (anchors.join(stats, ["opa_account_num", "t"], "left")
             .select("cartodb_id", "opa_account_num", "casecreateddate",
                     F.coalesce("later_count", F.lit(0)).cast("long").alias("earlier_requests")))
@@ -315,6 +316,6 @@ def earlier_requests_within(requests_with_parcel: DataFrame, days: int,
 
 def violations_for_parcels(violations: DataFrame, requests_with_parcel: DataFrame) -> DataFrame:
     """Violations whose parcel some resolved request points to (a semi join)."""
-    parcels = _resolved_requests(requests_with_parcel).select("opa_account_num")
+    parcels = _resolved_requests(requests_with_parcel).select("opa_account_num").distinct()
     return violations.join(parcels, "opa_account_num", "left_semi").select(
         "cartodb_id", "opa_account_num", "casecreateddate")

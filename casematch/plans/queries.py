@@ -133,6 +133,8 @@ def _load_pages(spark: SparkSession, folder: str, source: str, job: str) -> Data
     if broken:
         raise page_src.IncompleteFetch(f"fetch {broken[0]['fetch_id']} of {source} has a missing page")
     rows = page_src.used_rows(staged, bounds)
+    if not rows.where(F.col(key).isNull()).isEmpty():
+        raise page_src.IncompleteFetch(f"a row of {source} has no readable {key}")
     if source == "public_cases_fc":
         batch = rows.select("service_request_id", "status", "address",
                             parse_event_time("requested_datetime").alias("requested_datetime"),
@@ -143,7 +145,7 @@ def _load_pages(spark: SparkSession, folder: str, source: str, job: str) -> Data
                             parse_event_time("casecreateddate").alias("casecreateddate"),
                             F.struct("fetch_id", "page_offset", "pos").alias("_o"))
         stored, schema = x.violations, schemas.VIOLATIONS
-    first = loads.pick_per_key(batch.where(F.col(key).isNotNull()), key, "_o").drop("_o")
+    first = loads.pick_per_key(batch, key, "_o").drop("_o")
     table = f"{run}/table"
     stored.write.parquet(table)
     return insert_if_absent(spark, first, table, key, schema)

@@ -468,7 +468,7 @@ flags AS (
   SELECT v.cartodb_id, v.casecreateddate,
          EXISTS (SELECT 1 FROM resolved q WHERE q.opa_account_num = v.opa_account_num
                  AND q.requested_datetime < v.casecreateddate) AS preceded
-  FROM vio v WHERE v.opa_account_num IS NOT NULL)
+  FROM vio v)
 SELECT CAST(date_trunc('month', casecreateddate) AS DATE) AS violation_month, COUNT(*) AS violations,
        COUNT(*) FILTER (WHERE preceded) AS preceded,
        COUNT(*) FILTER (WHERE preceded) / COUNT(*) * 100 AS pct_preceded

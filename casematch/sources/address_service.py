@@ -16,6 +16,7 @@ that no stored call or cache row holds yet.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from datetime import datetime
 
@@ -75,7 +76,7 @@ def call_service(pending: DataFrame, prefix: str, tasks: int = 8, threads_per_ta
 
 
 def resolve_live(spark: SparkSession, requests: DataFrame, cache: DataFrame, prefix: str, out_dir: str,
-                 as_of: datetime, batch_size: int | None = None, max_passes: int = 1000,
+                 as_of: datetime, batch_size: int | None = None,
                  **call_options) -> DataFrame:
     """Look up every pending address in passes of ``batch_size``; return the new cache.
 
@@ -93,7 +94,7 @@ def resolve_live(spark: SparkSession, requests: DataFrame, cache: DataFrame, pre
             return spark.createDataFrame([], log_schema)
         return spark.read.schema(log_schema).option("basePath", calls_root).parquet(calls_root)
 
-    for i in range(max_passes):
+    for i in itertools.count():
         done = stored_calls().select("address")
         pending = enrich.pending_addresses(requests, cache).join(done, "address", "left_anti")
         if batch_size:

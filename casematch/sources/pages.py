@@ -57,8 +57,8 @@ def fetch_bounds(unpacked: DataFrame, pages: DataFrame, source: str) -> DataFram
 
     ``end_offset`` is null when no empty page exists; then every good page is
     used. ``complete``: an end page exists and every offset below it has a
-    200 attempt. ``loadable``: every offset below the end (or below the last
-    good page when there is no end) has a 200 attempt whose body parses.
+    200 attempt. ``loadable``: complete, and every one of those bodies parses;
+    a fetch cut short is not loadable.
     """
     per_page = unpacked.select("fetch_id", "page_offset", "n_rows").distinct()
     ends = (per_page.where(F.col("n_rows") == 0).groupBy("fetch_id")
@@ -76,7 +76,7 @@ def fetch_bounds(unpacked: DataFrame, pages: DataFrame, source: str) -> DataFram
     no_gap = F.coalesce(F.col("good_pages"), F.lit(0)) * F.col("limit") == span
     return b.select("fetch_id", "end_offset",
                     (no_gap & F.col("end_offset").isNotNull()).alias("complete"),
-                    (no_gap & (F.coalesce(F.col("bad_pages"), F.lit(0)) == 0)).alias("loadable"))
+                    (no_gap & F.col("end_offset").isNotNull() & (F.coalesce(F.col("bad_pages"), F.lit(0)) == 0)).alias("loadable"))
 
 
 def used_rows(unpacked: DataFrame, bounds: DataFrame) -> DataFrame:

@@ -74,6 +74,8 @@ def filter_to_sql(f, columns: set[str]) -> str | None:
     ops = {EqualTo: "=", GreaterThan: ">", GreaterThanOrEqual: ">=", LessThan: "<", LessThanOrEqual: "<="}
     for cls, op in ops.items():
         if isinstance(f, cls):
+            if getattr(f.value, "microsecond", 0):
+                return None   # the service compares whole seconds; Spark filters these rows itself
             return f"{_ident(col)} {op} {sql_value(f.value)}"
     if isinstance(f, In):
         return f"{_ident(col)} IN ({', '.join(sql_value(v) for v in f.value)})"
