@@ -22,7 +22,9 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     ratios = quality_rules.log_ratios(docs, queries.trusted_rows(spark, sf_dir))
-    return _without(docs, store(quality_rules.judge(docs, ratios).where("not kept").select("doc_id"), "rejected"))
+    # Stored before the filter: pushed below the verdict, it would compute each text's words again for every word.
+    verdicts = store(quality_rules.judge(docs, ratios).select("doc_id", "kept"), "verdicts")
+    return _without(docs, verdicts.where("not kept"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
