@@ -2,9 +2,8 @@
 
 The vocabulary is a file of byte strings with ranks. Its merges are recovered
 once on the driver, and the resulting ``tokenizers`` model travels to the tasks
-as a string of a few megabytes. Texts are cut before every single space, which
-is always a boundary of the split pattern, and each distinct cut piece is encoded
-once per worker. Byte-level models write every byte as one printable character;
+as a string of a few megabytes. Texts are cut at places that are always a boundary
+of the split pattern (see ``CUTS``), and a worker remembers the ids of the pieces. Byte-level models write every byte as one printable character;
 decoding reverses that table, so tokens that hold part of a character rejoin.
 """
 
@@ -23,7 +22,9 @@ from pyspark.sql import functions as F
 from casematch.llm.text_arrays import small_batches
 from casematch.session import ship_package
 
-MEMO_PIECES = 400_000   # pieces a worker remembers before it starts afresh
+MEMO_PIECES = 1_000_000   # pieces a worker remembers before it starts afresh, about 150 MB
+#: Before a space with a visible ASCII character behind it, and between a letter and a full stop, comma or line end.
+CUTS = re.compile(r"(?= [!-~])|(?<=[a-z])(?=[.,\n])")
 
 
 def byte_characters() -> list[str]:
@@ -78,16 +79,16 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
-        pieces = re.split(r"(?= [!-~])", text)   # a space before a visible ASCII character starts a new piece
+        pieces = CUTS.split(text)
         memo = self.memo
         new = [p for p in set(pieces) if p not in memo]
         if new:
             if len(memo) > MEMO_PIECES:
                 memo.clear()
                 new = list(set(pieces))
-            for p, e in zip(new, self.model.encode_batch(new, add_special_tokens=False)):
+            for p, e in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)):
                 memo[p] = np.array(e.ids, "<u4").tobytes()
-        return b"".join([memo[p] for p in pieces])
+        return b"".join(map(memo.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the tokens stand for."""
