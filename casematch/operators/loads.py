@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casematch.functions.times import parse_event_time
@@ -99,10 +99,21 @@ def requests_as_of_fetch(raw: DataFrame, cutoff: datetime, **kwargs) -> DataFram
     return load_requests(raw.where(F.col("fetched_at") <= ts_lit(cutoff)), **kwargs)
 
 
-def merge_absent_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Stored rows plus batch rows whose key is not stored (insert-if-absent)."""
-    cols = stored.columns
-    return stored.unionByName(batch.select(*cols).join(stored.select(key), key, "left_anti"))
+def request_history(raw: DataFrame, start: datetime = DEFAULT_START, end: datetime = DEFAULT_END,
+                    agency: str | None = DEFAULT_AGENCY) -> DataFrame:
+    """Every version of each request with the span of fetch times in which it held.
+
+    Fetches that show the same values in a row form one span; values that come
+    back later start a new one. ``valid_to`` is null while a version still
+    holds, so the spans open at a time T are the table as fetched up to T.
+    """
+    versions = (filter_requests(raw, start, end, agency).select(*REQUEST_COLUMNS, "fetched_at")
+                .dropDuplicates(["service_request_id", "fetched_at"]))
+    by_time = Window.partitionBy("service_request_id").orderBy("fetched_at")
+    values = F.struct(*[c for c in REQUEST_COLUMNS if c != "service_request_id"])
+    return (versions.withColumn("same", F.lag(values).over(by_time).eqNullSafe(values)).where(~F.col("same"))
+            .select(*REQUEST_COLUMNS, F.col("fetched_at").alias("valid_from"),
+                    F.lead("fetched_at").over(by_time).alias("valid_to")))
 
 
 def get_by_keys(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
@@ -130,7 +141,6 @@ per-partition row counts (one
     """
     if offset + limit <= small_page:
         return table.orderBy(F.col(key).asc()).offset(offset).limit(limit)
-    from pyspark.sql import Window
 
     from casematch.sources.sinks import store
     n = partitions or int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -25,10 +25,13 @@ aggregates.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from casematch.session import ts_lit
 from casematch.sources.sinks import store
 
 DEFAULT_BUCKET_SECONDS = 86400
@@ -129,17 +132,40 @@ def count_later_violations(requests_with_parcel: DataFrame, violations: DataFram
                     F.coalesce("later_count", F.lit(0)).cast("long").alias("violation_count")))
 
 
-def first_violation_after(requests_with_parcel: DataFrame, violations: DataFrame,
-                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """The first strictly later violation on the parcel of each resolved request."""
+def _with_first_after(requests_with_parcel: DataFrame, violations: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Resolved requests with their time t, first_id, first_time and lag_seconds (null without a later violation)."""
     req = _resolved_requests(requests_with_parcel).select(
         "service_request_id", "opa_account_num", F.col("requested_datetime").alias("t"))
     stats = later_event_stats(req, _violation_events(violations), bucket_seconds=bucket_seconds)
     j = req.join(stats, ["opa_account_num", "t"], "left")
-    return j.select("service_request_id", "opa_account_num",
-                    F.col("first_id").alias("first_cartodb_id"),
-                    F.col("first_time").alias("first_violation_at"),
-                    (epoch_seconds(j, "first_time") - epoch_seconds(j, "t")).alias("lag_seconds"))
+    return j.withColumn("lag_seconds", epoch_seconds(j, "first_time") - epoch_seconds(j, "t"))
+
+
+def first_violation_after(requests_with_parcel: DataFrame, violations: DataFrame,
+                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """The first strictly later violation on the parcel of each resolved request."""
+    return _with_first_after(requests_with_parcel, violations, bucket_seconds).select(
+        "service_request_id", "opa_account_num", F.col("first_id").alias("first_cartodb_id"),
+        F.col("first_time").alias("first_violation_at"), "lag_seconds")
+
+
+def followup_curve(requests_with_parcel: DataFrame, violations: DataFrame, end: datetime,
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Share of requests followed by a violation within each number of days (a Kaplan-Meier estimate).
+
+    A request without a later violation is watched until ``end``, so those filed
+    late count only for the days on which they could be seen. One row per day on
+    which a violation ended a watch; the windows run over one row per day.
+    """
+    first = _with_first_after(requests_with_parcel, violations, bucket_seconds)
+    watched = F.coalesce("lag_seconds", F.unix_timestamp(ts_lit(end)) - epoch_seconds(first, "t"))
+    days = first.groupBy(F.floor(watched / 86400).cast("int").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("lag_seconds").alias("followed"))
+    by_day = Window.partitionBy(F.lit(0)).orderBy("day")
+    days = days.withColumn("at_risk", F.sum("n").over(by_day.rowsBetween(0, Window.unboundedFollowing)))
+    unseen = F.collect_list(1 - F.col("followed") / F.col("at_risk")).over(by_day)
+    return days.where("followed > 0").select(
+        "day", "at_risk", "followed", (1 - F.aggregate(unseen, F.lit(1.0), lambda a, x: a * x)).alias("share_followed"))
 
 
 def violations_within(requests_with_parcel: DataFrame, violations: DataFrame, days: int,

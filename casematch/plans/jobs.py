@@ -4,13 +4,16 @@ each write one table and the next stage reads back.
 Every stage writes a fresh attempt folder under the run folder; a stage that
 already has a finished attempt (with Spark's ``_SUCCESS`` marker) is not run
 again, so a stopped run resumes where it stopped and never repeats stored
-lookups. Unfinished attempts are left alone, never deleted. Reading each stage's output back from storage
-also cuts the lineage between stages, so a lost executor recomputes at most
+lookups. The run folder also keeps the run's parameters, and a run is not
+resumed with others, since its stored tables would not fit them. Unfinished
+attempts are left alone, never deleted. Reading each stage's output back from
+storage also cuts the lineage between stages, so a lost executor recomputes at most
 one stage.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
@@ -45,6 +48,14 @@ def _stage(spark: SparkSession, df_fn, stage_dir: str, schema=None) -> DataFrame
     return read_path(spark, done, schema)
 
 
+def _keep_parameters(spark: SparkSession, stage_dir: str, **parameters) -> None:
+    """Store the run's parameters; raise ``ValueError`` when it was begun with others."""
+    own = json.dumps(parameters, default=str, sort_keys=True)
+    begun = _stage(spark, lambda: spark.createDataFrame([(own,)], "parameters string"), stage_dir).first()[0]
+    if begun != own:
+        raise ValueError(f"this run was begun with {begun}; it cannot go on with {own}")
+
+
 def _report_stage(spark: SparkSession, lines: DataFrame, stage_dir: str) -> str:
     """Write the report text once per run; returns the folder holding it."""
     done = finished_attempt(spark, stage_dir)
@@ -68,9 +79,11 @@ def run_outcome_job(spark: SparkSession, folder: str, run_root: str,
     the state of earlier runs as ``address_cache`` and ``counts_snapshot``.
     With ``fresh`` that state is taken as empty, which rebuilds every table
     from scratch. Returns the written tables as DataFrames, with the summary
-    under ``summary``.
+    under ``summary`` and the rows of every stage under ``row_counts``.
     """
     out = RunLayout(run_root)
+    _keep_parameters(spark, out.parameters, folder=folder, as_of=as_of, fresh=fresh, start=start, end=end,
+                     agency=agency, own_cache=prior_cache is not None, own_counts=prior_counts is not None)
     raw_req = read_table(spark, folder, "service_requests")
     raw_vio = read_table(spark, folder, "code_violations")
     lookups = read_table(spark, folder, "address_lookups")
@@ -90,15 +103,13 @@ def run_outcome_job(spark: SparkSession, folder: str, run_root: str,
             prior_counts = read_table(spark, folder, "counts_snapshot")
 
     # Only addresses absent from the prior cache are resolved; the outcomes of
-    # this pass are stored first, then appended to the cache as a new version.
+    # this pass are stored as a further part of the cache, whose stored rows are not written again.
     new_lookups = _stage(
         spark, lambda: enrich.stamp(enrich.resolve_from_call_log(
             enrich.pending_addresses(requests, prior_cache), lookups), as_of),
         out.lookups)
-    cache = _stage(
-        spark, lambda: prior_cache.select(*schemas.ADDRESS_CACHE.fieldNames()).unionByName(
-            new_lookups.select(*schemas.ADDRESS_CACHE.fieldNames())),
-        out.cache, schemas.ADDRESS_CACHE)
+    cache = prior_cache.select(*schemas.ADDRESS_CACHE.fieldNames()).unionByName(
+        new_lookups.select(*schemas.ADDRESS_CACHE.fieldNames()))
 
     fresh_counts = _stage(
         spark, lambda: temporal.count_later_violations(
@@ -109,8 +120,10 @@ def run_outcome_job(spark: SparkSession, folder: str, run_root: str,
 
     result = summary.outcome_summary(requests, counts)
     report_dir = _report_stage(spark, summary.report_lines(result, as_of), out.report)
-    return {"report_dir": report_dir,"requests": requests, "violations": violations, "lookups": new_lookups,
-            "cache": cache, "fresh_counts": fresh_counts, "counts": counts, "summary": result}
+    tables = {"requests": requests, "violations": violations, "lookups": new_lookups,
+              "cache": cache, "fresh_counts": fresh_counts, "counts": counts, "summary": result}
+    row_counts = _stage(spark, lambda: stage_row_counts(spark, folder, tables), out.row_counts)
+    return tables | {"row_counts": row_counts, "report_dir": report_dir}
 
 
 def upsert_counts(stored: DataFrame, fresh: DataFrame, as_of: datetime) -> DataFrame:

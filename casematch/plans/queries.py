@@ -83,20 +83,26 @@ def requests_as_of_fetch(spark: SparkSession, folder: str) -> DataFrame:
     return loads.requests_as_of_fetch(_in(spark, folder).raw_requests, AS_OF_FETCH_CUTOFF)
 
 
-def _page_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return _in(spark, folder).snapshot.select("service_request_id")
+def request_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each loaded request with the time span in which it held."""
+    return _written(spark, loads.request_history(_in(spark, folder).raw_requests), "request_history")
 
 
-def get_requests_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Loaded requests whose key the stored counts table names."""
+def _listed_keys(spark: SparkSession, folder: str) -> DataFrame:
+    keys = read_path(spark, f"{folder}/key_list.parquet", schemas.KEY_LIST)
+    return keys.where("service_request_id is not null").select("service_request_id").distinct()
+
+
+def get_requests_by_key(spark: SparkSession, folder: str, keys: DataFrame | None = None) -> DataFrame:
+    """Loaded requests whose key is in ``keys`` (one column), by default those of the table ``key_list``."""
     x = _in(spark, folder, reuse=False)
-    return loads.get_by_keys(x.requests, "service_request_id", _page_keys(spark, folder))
+    return loads.get_by_keys(x.requests, "service_request_id", keys or _listed_keys(spark, folder))
 
 
-def delete_requests_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The request table without the keys the stored counts table names."""
+def delete_requests_by_key(spark: SparkSession, folder: str, keys: DataFrame | None = None) -> DataFrame:
+    """The request table without the keys in ``keys``, by default those of the table ``key_list``."""
     x = _in(spark, folder, reuse=False)
-    kept = loads.delete_by_keys(x.requests, "service_request_id", _page_keys(spark, folder))
+    kept = loads.delete_by_keys(x.requests, "service_request_id", keys or _listed_keys(spark, folder))
     return _written(spark, kept, "delete_requests_by_key", schemas.REQUESTS)
 
 
@@ -249,6 +255,12 @@ def first_violation_after(spark: SparkSession, folder: str) -> DataFrame:
     return temporal.first_violation_after(x.with_parcel, x.violations, x.bucket_seconds)
 
 
+def followup_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of requests followed by a violation within each number of days."""
+    x = _in(spark, folder)
+    return temporal.followup_curve(x.with_parcel, x.violations, x.end, x.bucket_seconds)
+
+
 def followups_within_days(spark: SparkSession, folder: str) -> DataFrame:
     x = _in(spark, folder)
     return temporal.violations_within(x.with_parcel, x.violations, FOLLOWUP_DAYS, x.bucket_seconds)
@@ -317,8 +329,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    tables = jobs.run_outcome_job(spark, folder, new_run_dir(spark, "stage_row_counts"))
-    return jobs.stage_row_counts(spark, folder, tables)
+    return jobs.run_outcome_job(spark, folder, new_run_dir(spark, "stage_row_counts"))["row_counts"]
 
 
 def recount_after_load(spark: SparkSession, folder: str) -> DataFrame:

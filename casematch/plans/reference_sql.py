@@ -363,10 +363,12 @@ FROM pending p LEFT JOIN stats s USING (address)
 WHERE s.address IS NULL OR s.st = 'error'"""
 
 GET_REQUESTS_BY_KEY_SQL = "WITH " + LOADED_REQUESTS_CTE + """
-SELECT * FROM req WHERE service_request_id IN (SELECT service_request_id FROM counts_snapshot)"""
+SELECT * FROM req WHERE service_request_id IN (
+  SELECT service_request_id FROM key_list WHERE service_request_id IS NOT NULL)"""
 
 DELETE_REQUESTS_BY_KEY_SQL = "WITH " + LOADED_REQUESTS_CTE + """
-SELECT * FROM req WHERE service_request_id NOT IN (SELECT service_request_id FROM counts_snapshot)"""
+SELECT * FROM req WHERE service_request_id NOT IN (
+  SELECT service_request_id FROM key_list WHERE service_request_id IS NOT NULL)"""
 
 REQUEST_PAGE_SQL = "WITH " + LOADED_REQUESTS_CTE + """
 SELECT * FROM req ORDER BY service_request_id LIMIT 10000 OFFSET 10000"""

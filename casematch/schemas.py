@@ -10,6 +10,9 @@ def _s(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
+# Request keys that people asked to read or to remove.
+KEY_LIST = _s(("entry_id", LongType()), ("service_request_id", StringType()))
+
 # Raw records as the weekly fetch runs read them.
 RAW_REQUESTS = _s(("service_request_id", StringType()), ("status", StringType()),
                   ("address", StringType()), ("requested_datetime", StringType()),

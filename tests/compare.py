@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 INPUT_TABLES = ["service_requests", "code_violations", "address_lookups", "address_cache",
-                "counts_snapshot", "feed_pages", "orders", "lineitem", "customer"]
+                "counts_snapshot", "feed_pages", "key_list", "orders", "lineitem", "customer"]
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:

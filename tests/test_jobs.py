@@ -3,6 +3,8 @@
 import datetime as dt
 import glob
 
+import pytest
+
 from casematch import schemas
 from casematch.operators import summary
 from casematch.plans import jobs, queries
@@ -42,9 +44,23 @@ def test_job_rerun_makes_no_new_lookups(spark, tmp_dir):
     assert queries.outcome_summary(spark, folder).collect() == first["summary"].collect()
 
 
-def test_stopped_run_resumes_from_written_stages(spark, tmp_dir):
+def test_stopped_run_resumes_from_written_stages(spark, tmp_dir, monkeypatch):
     folder = data_dir("sf0.001")
     run = f"{tmp_dir}/run"
-    a = jobs.run_outcome_job(spark, folder, run)["summary"].collect()
-    b = jobs.run_outcome_job(spark, folder, run)["summary"].collect()
-    assert a == b
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:   # the job stops after it has stored the lookups
+        m.setattr(jobs.temporal, "count_later_violations", stop)
+        with pytest.raises(InterruptedError):
+            jobs.run_outcome_job(spark, folder, run)
+    with monkeypatch.context() as m:   # neither loads nor lookups are made again
+        m.setattr(jobs.loads, "load_requests", stop)
+        m.setattr(jobs.enrich, "resolve_from_call_log", stop)
+        tables = jobs.run_outcome_job(spark, folder, run)
+    assert tables["summary"].collect() == queries.outcome_summary(spark, folder).collect()
+    counts = {r.stage: r.row_count for r in tables["row_counts"].collect()}
+    assert len(counts) == 6 and counts["addresses_looked_up"] == tables["lookups"].count() > 0
+    with pytest.raises(ValueError, match="begun with"):
+        jobs.run_outcome_job(spark, folder, run, as_of=dt.datetime(2026, 2, 1))
