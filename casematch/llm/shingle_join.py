@@ -56,8 +56,8 @@ def shingle_sets(text: pa.Array, n: int) -> list[np.ndarray]:
 
 
 def parity_bitmap(hashes: np.ndarray) -> bytes:
-    """One bit per bucket, set when an odd number of hashes falls there; twice as many buckets as hashes at least."""
-    bits = max(64, 1 << int(2 * len(hashes) - 1).bit_length())
+    """One bit per bucket, set when an odd number of hashes falls there; four times as many buckets as hashes at least."""
+    bits = max(64, 1 << int(4 * len(hashes) - 1).bit_length())
     odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -101,8 +101,12 @@ def _tile_links(ids: np.ndarray, size: np.ndarray, group: np.ndarray, bitmaps: l
 
     At most ``tries`` links lead to a group, so their number follows the rows of the tile.
     """
-    width = min(map(len, bitmaps)) // 8
-    bits = np.stack([fold(np.frombuffer(x, np.uint64), width) for x in bitmaps])
+    width = np.array([len(x) // 8 for x in bitmaps])
+    folded = {}                           # by width: the bitmaps of all rows that have as many buckets or more
+    for w in np.unique(width):
+        folded[w] = np.zeros((len(bitmaps), w), np.uint64)
+        for i in np.flatnonzero(width >= w):
+            folded[w][i] = fold(np.frombuffer(bitmaps[i], np.uint64), w)
     group = np.unique(group, return_inverse=True)[1]
     rows_of = np.split(np.argsort(group, kind="stable"), np.cumsum(np.bincount(group))[:-1])
     room = np.full(len(rows_of), tries)   # links that may still be proposed to each group
@@ -112,10 +116,15 @@ def _tile_links(ids: np.ndarray, size: np.ndarray, group: np.ndarray, bitmaps: l
             continue
         room[seed] = 0
         queue = list(rows_of[seed])
-        while queue and room.any():
-            i = queue.pop()
-            rest = np.flatnonzero((room[group] > 0) & (group != group[i]))
-            differ = np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        for i in queue:                   # grows meanwhile
+            rest = np.flatnonzero((room[group] > 0) & (group != group[i]) & (100 * size >= percent * size[i])
+                                  & (percent * size <= 100 * size[i]))
+            if not len(rest):
+                continue
+            common, differ = np.minimum(width[rest], width[i]), np.zeros(len(rest), np.int64)
+            for w in {common.min(), common.max()}:   # sizes this close are at most two widths
+                at = common == w
+                differ[at] = np.bitwise_count(folded[w][rest[at]] ^ folded[w][i]).sum(axis=1, dtype=np.int64)
             total = size[rest] + size[i]
             most = np.minimum((total - differ) // 2, np.minimum(size[rest], size[i]))   # overlap at most
             for j in rest[100 * most >= percent * (total - most)]:
@@ -181,6 +190,8 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
     keys = store(hashes.where(F.col("nth") < KEYS).select("h", "id").join(able.select("id"), "id"), "keys")
     texts = store(source.join(able.select("id"), "id", "left_semi"), "texts")
 
+    # Only tiles cut into parts need the later pass over pairs of parts.
+    cut = not keys.groupBy("h").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > TILE_ROWS).isEmpty()
     groups, links, refuted, across = able.select("id", F.col("id").alias("grp")), None, None, False
     tries = 1
     while True:
@@ -198,7 +209,7 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
         proposed = store(tiles.repartition("tile").sortWithinPartitions("tile", "id")
                          .mapInArrow(_propose(percent, tries), "a long, b long").distinct(), "proposed")
         if proposed.isEmpty():
-            if across:
+            if across or not cut:
                 break
             across = True
             continue
@@ -209,6 +220,8 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
         both = checked.unionByName(checked.select(F.col("b").alias("a"), F.col("a").alias("b"), "linked"))
         wrong, right = both.where("not linked").select("a", "b"), both.where("linked").select("a", "b")
         refuted = wrong if refuted is None else refuted.unionByName(wrong)
+        if right.isEmpty():
+            continue
         links = right if links is None else links.unionByName(right)
         labels = connected_components(spark, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
         groups = store(able.select("id").join(labels.withColumnRenamed("node", "id"), "id", "left")
