@@ -181,13 +181,13 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
     own = full.select("id", "n", "sketch", "bitmap").join(reps.select(F.col("rep").alias("id")).distinct(), "id")
 
     # Keep representatives enough of whose sketch occurs elsewhere; others can have no link.
-    hashes = own.select("id", "n", F.posexplode("sketch").alias("nth", "h"))
+    hashes = own.select("id", F.posexplode("sketch").alias("nth", "h")).select("id", (F.col("nth") < KEYS).alias("key"), "h")
     shared = store(hashes.groupBy("h").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("h"), "shared")
     hashes = store(hashes.join(shared, "h"), "hashes")
     need = F.when(F.col("n") <= SKETCH, F.least(F.ceil(F.col("n") * percent / 100), F.lit(SHARED))).otherwise(SHARED)
-    able = hashes.groupBy("id", "n").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= need).select("id")
-    able = store(own.select("id", "n", "bitmap").join(able, "id"), "able")
-    keys = store(hashes.where(F.col("nth") < KEYS).select("h", "id").join(able.select("id"), "id"), "keys")
+    common = hashes.groupBy("id").agg(F.count(F.lit(1)).alias("c"))
+    able = store(own.select("id", "n", "bitmap").join(common, "id").where(F.col("c") >= need).drop("c"), "able")
+    keys = store(hashes.where("key").select("h", "id").join(able.select("id"), "id"), "keys")
     texts = store(source.join(able.select("id"), "id", "left_semi"), "texts")
 
     # Only tiles cut into parts need the later pass over pairs of parts.
