@@ -10,6 +10,10 @@
    stable pass over the merged symbols sorts all suffixes by one more byte, and
    never sorts a shard again. Borders between blocks of equal prefixes are carried
    along; blocks of two or more left after ``length`` passes are the repeats.
+
+A passage that very many texts share puts a segment of each under one key. Keys
+with more than ``KEY_BYTES`` are not merged in one task: the hashes of their
+windows are counted, which spreads them and finds the same repeats.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from casematch.sources.sinks import store
 
 SHARD = 1 << 15        # bytes of text in one transform
 MERGED = 1 << 17       # bytes of text merged at once; segments that can match are never parted
+KEY_BYTES = 1 << 20    # bytes of the segments of one key that a task merges at most
 
 
 def find_segments(data: np.ndarray, rows: np.ndarray, length: int) -> dict[str, np.ndarray]:
@@ -140,7 +145,10 @@ def repeated_starts(segments: list[bytes], length: int) -> tuple[np.ndarray, np.
 
 
 def _cut(length: int):
-    """Bytes of the wanted segments of each text, once per side on which a window can reach beyond the anchor."""
+    """Bytes of the wanted segments of each text, once per side on which a window can reach beyond the anchor.
+
+    Each side gets only the windows that hold its core.
+    """
     gram, half = length // 2, length // 4
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,9 +159,10 @@ def _cut(length: int):
                 for s in wanted:
                     a, z, at = s["start"], s["end"], s["at"]
                     if at - a >= half:
-                        out.append((0, data[at - half:at + gram], doc, a, data[a:z]))
+                        out.append((0, data[at - half:at + gram], doc, a, data[a:min(z, at - half + length)]))
                     if z - at >= gram + half:
-                        out.append((1, data[at:at + gram + half], doc, a, data[a:z]))
+                        first = max(a, at + gram + half - length)
+                        out.append((1, data[at:at + gram + half], doc, first, data[first:z]))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(
                 (pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.binary()))], ["side", "core", "id", "start", "bytes"])
     return run
@@ -189,6 +198,31 @@ def _repeats(length: int):
     return run
 
 
+def _windows(length: int):
+    """Hash and start of every window of the segments."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in small_batches(batches, "bytes", 1 << 18):
+            size = pc.binary_length(b.column("bytes")).to_numpy()
+            prefix = prefix_hash(np.frombuffer(b"".join(b.column("bytes").to_pylist()), np.uint8))
+            n = size - length + 1
+            row = np.repeat(np.arange(len(n)), n)
+            where = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            at = (np.cumsum(size) - size)[row] + where
+            yield pa.RecordBatch.from_pydict({
+                "side": b.column("side").take(pa.array(row)), "window": span_hash(prefix, at, at + length).view(np.int64),
+                "id": b.column("id").take(pa.array(row)), "a": b.column("start").to_numpy()[row] + where})
+    return run
+
+
+def split_keys(cuts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Segments whose key occurs again: those of keys that one task can merge, and those of larger keys."""
+    meeting = store(cuts.groupBy("side", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("bytes")).alias("size")).where("n > 1"), "meeting")
+    large = F.col("size") > KEY_BYTES
+    return (cuts.join(meeting.where(~large).select("side", "key"), ["side", "key"]),
+            cuts.join(F.broadcast(meeting.where(large).select("side", "key")), ["side", "key"]))
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in small_batches(batches, "text"):
         kept, removed, spans = [], [], []
@@ -238,11 +272,15 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     cuts = store(known.join(wanted, "id").mapInArrow(
         _cut(length), "side int, core binary, id long, start long, bytes binary")
         .select("side", F.xxhash64("side", "core").alias("key"), "id", "start", "bytes"), "cuts")
-    meeting = store(cuts.groupBy("side", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("side", "key"),
-                    "meeting")
-    partly = (cuts.join(meeting, ["side", "key"]).repartition("side", "key").sortWithinPartitions("side", "key")
+    merged, spread = split_keys(cuts)
+    partly = (merged.repartition("side", "key").sortWithinPartitions("side", "key")
               .select("side", "key", "id", "start", "bytes").mapInArrow(_repeats(length), "id long, a long, b long"))
-    ranges = copied.unionByName(partly).groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("ranges"))
+    windows = spread.select("side", "id", "start", "bytes").mapInArrow(
+        _windows(length), "side int, window long, id long, a long")
+    again = windows.groupBy("side", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("side", "window")
+    common = windows.join(again, ["side", "window"]).select("id", "a", (F.col("a") + length).alias("b"))
+    ranges = (copied.unionByName(partly).unionByName(common).groupBy("id")
+              .agg(F.collect_list(F.struct("a", "b")).alias("ranges")))
     return (rows.join(store(ranges, "ranges"), "id", "left")
             .mapInArrow(_remove, "id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
             .withColumnRenamed("id", id_col))

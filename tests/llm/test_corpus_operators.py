@@ -91,6 +91,31 @@ def test_repeated_strings_are_removed(docs, no_docs, length):
     assert suffix_merge.remove_repeats(no_docs, length).count() == 0
 
 
+def test_passage_shared_by_very_many_texts_is_not_merged_in_one_task(spark, monkeypatch):
+    rng = random.Random(7)
+    letters = lambda n: "".join(rng.choices("abcdefghij", k=n))
+    passage = letters(260)
+    texts = [letters(150) + passage + letters(150) for _ in range(300)]   # random letters made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    largest, split = [], suffix_merge.split_keys
+
+    def watched(cuts):
+        merged, spread = split(cuts)
+        sizes = merged.groupBy("side", "key").agg(F.sum(F.octet_length("bytes")).alias("n"))
+        largest.append((sizes.agg(F.max("n")).first()[0] or 0, spread.count()))
+        return merged, spread
+
+    monkeypatch.setattr(suffix_merge, "split_keys", watched)
+    monkeypatch.setattr(suffix_merge, "KEY_BYTES", 1 << 14)
+    count = collections.Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
+    for r in suffix_merge.remove_repeats(docs, 200).collect():
+        text = texts[r.doc_id]
+        gone = {j for i in range(len(text) - 199) if count[text[i:i + 200]] > 1 for j in range(i, i + 200)}
+        assert bytes(r.kept_bytes).decode() == "".join(c for j, c in enumerate(text) if j not in gone)
+        assert r.n_removed == len(gone) >= 260 and r.n_spans == 1
+    assert largest[0][0] <= 1 << 14 and largest[0][1] >= 300
+
+
 def test_page_text(spark):
     body = "<nav><a href=x>menu</a></nav><div class='ad'>buy now</div><article><h1>A &amp; b</h1><p>first  \n line<br>two" \
            "<p>second &eacute;</article><div class=comments>nice post</div><footer>end</footer>"
