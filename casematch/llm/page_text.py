@@ -3,8 +3,9 @@
 Pages of one host share a layout. Every page scores its containers by the text
 that is not links; votes for the containers' generalised paths (tags and
 classes without digits) are summed per host in Spark; then each page's text is
-taken from the containers on its host's winning path. A page without that path
-uses its own best one.
+taken from the containers on its host's winning path, or from the container
+around them that holds the rest of the article. A page without that path uses
+its own best one.
 """
 
 from __future__ import annotations
@@ -84,10 +85,41 @@ def best_path(scores: Counter) -> str:
     return max(scores, key=lambda p: (scores[p], len(p), p), default="")
 
 
+def whole_article(blocks: list[tuple[str, bool, str]], path: str) -> str:
+    """The container at or above ``path`` that holds the whole article.
+
+    That is the outermost article element. Without one, it is the highest
+    container below the body that has text of its own, or other parts with at
+    least a quarter of the text found so far.
+    """
+    parts = path.split("/")
+    for i, part in enumerate(parts):
+        if part.split(".")[0] == "article":
+            return "/".join(parts[:i + 1])
+    own: Counter = Counter()
+    for where, link, text in blocks:
+        own[where] += len(text.strip()) * (-1 if link else 1)
+
+    def under(top: str) -> int:
+        return sum(n for p, n in own.items() if p == top or p.startswith(top + "/"))
+
+    found, size = path, under(path)
+    for i in range(len(parts) - 1, 1, -1):
+        if parts[i - 1].split(".")[0] in ("html", "body"):
+            break
+        top = "/".join(parts[:i])
+        more = under(top) - size
+        if size > 0 and more > 0 and (own[top] > 0 or 4 * more >= size):
+            found, size = top, size + more
+    return found
+
+
 def main_text(source: str, path: str) -> str:
-    """Blocks under the containers on ``path``, white space reduced, joined by empty lines."""
+    """Blocks of the article around the containers on ``path``, white space reduced, joined by empty lines."""
+    pieces = list(page_blocks(source))
+    path = whole_article(pieces, path)
     blocks, open_block = [], []
-    for where, _, text in page_blocks(source):
+    for where, _, text in pieces:
         if text and (where == path or where.startswith(path + "/")):
             open_block.append(text)
         elif not text and open_block:

@@ -127,6 +127,15 @@ def test_page_text(spark):
                    5: "A & b\n\nfirst line two\n\nsecond é"}
 
 
+@pytest.mark.parametrize("tag", ["article", "div class=story"])
+def test_article_with_sections_is_whole(tag):
+    parts = ["Heading", "intro " * 50, "first " * 170, "second " * 150]
+    page = (f"<body><nav>menu</nav><div class=page><{tag}><h1>{parts[0]}</h1><p>{parts[1]}</p><section class=a><p>{parts[2]}</p>"
+            f"</section><section class=b><p>{parts[3]}</p></section></{tag.split()[0]}></div></body>")
+    path = page_text.best_path(page_text.container_scores(page))
+    assert page_text.main_text(page, path) == "\n\n".join(p.strip() for p in parts)
+
+
 def test_mix_reaches_targets_and_repeats(docs, no_docs):
     plan = source_mix.plan_mix(docs)
     rows = plan.collect()
