@@ -33,13 +33,44 @@ ASIDE = frozenset("nav header footer aside form button dialog noscript iframe me
 ASIDE_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notice|popup|modal|"
                         r"nav\w*|menu|breadcrumbs?|side-?bar|footer|header|comments?|replies|respond|related|share|"
                         r"social|newsletter|subscribe|login|search)(?:$|[\s_-])", re.I)
+LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_][\w-]+|[\w-]+[-_]open\b", re.I)   # say what a page has, not what a container is
+LEAD = re.compile(r"<(article|main)\b([^>]*)>", re.I)
 VOID = frozenset("br hr img input meta link area base col embed source track wbr".split())
 
 
+def container_names(attributes: str) -> str:
+    """Class, id and role of a tag."""
+    return " ".join(next(filter(None, x), "") for x in ATTRIBUTE.findall(attributes)) if attributes else ""
+
+
+def named_aside(names: str) -> bool:
+    return bool(ASIDE_NAME.search(names)) and bool(ASIDE_NAME.search(LAYOUT_NAME.sub("", names)))
+
+
+def lead_places(source: str) -> list[int]:
+    """Where the first main and the first article element start that are not comments or the like."""
+    first: dict[str, int] = {}
+    for m in LEAD.finditer(source):
+        if m[1].lower() not in first and not named_aside(container_names(m[2])):
+            first[m[1].lower()] = m.start()
+    return list(first.values())
+
+
+def still_open(source: str, tag: str, start: int, place: int) -> bool:
+    """Whether an element whose content begins at ``start`` holds ``place``."""
+    depth = 1
+    for m in re.compile(rf"<(/?){tag}\b", re.I).finditer(source, start, max(start, place)):
+        depth += -1 if m[1] else 1
+        if not depth:
+            return False
+    return place >= start
+
+
 def page_blocks(source: str) -> Iterator[tuple[str, bool, str]]:
     """(path of the container, whether inside a link, text) for the text pieces of a page; "" marks a block's end."""
     stack: list[tuple[str, str, bool]] = []   # tag, path up to it, whether it lies aside
     path, aside, links, at = "", False, 0, 0
+    leads = lead_places(source)
     for m in MARKUP.finditer(source):
         if m.start() > at and not aside:
             yield path, links > 0, source[at:m.start()]
@@ -57,8 +88,9 @@ def page_blocks(source: str) -> Iterator[tuple[str, bool, str]]:
                         del stack[i:]
                         break
             else:
-                names = " ".join(next(filter(None, x), "") for x in ATTRIBUTE.findall(m[4])) if m[4] else ""
-                apart = aside or tag in ASIDE or (tag not in ("html", "body") and bool(ASIDE_NAME.search(names)))
+                names = container_names(m[4])
+                apart = aside or ((tag in ASIDE or (tag not in ("html", "body") and named_aside(names)))
+                                  and not any(still_open(source, tag, at, x) for x in leads))
                 general = ".".join([tag, *sorted(set(re.sub(r"\d+", "", names).lower().split()))])
                 stack.append((tag, f"{path}/{general}", apart))
             path, aside = stack[-1][1:] if stack else ("", False)

@@ -136,6 +136,13 @@ def test_article_with_sections_is_whole(tag):
     assert page_text.main_text(page, path) == "\n\n".join(p.strip() for p in parts)
 
 
+@pytest.mark.parametrize("names", ["layout has-sidebar", "content no-sidebar", "post comments-open", "search"])
+def test_wrapper_named_after_its_layout_is_no_aside(names):
+    body = "<p>the story</p>" if names != "search" else "<article><p>the story</p></article>"
+    page = f"<body><div class='{names}'>{body}</div><div id=comments><article class=comment>nice post</article></div></body>"
+    assert [text for _, _, text in page_text.page_blocks(page) if text] == ["the story"]
+
+
 def test_mix_reaches_targets_and_repeats(docs, no_docs):
     plan = source_mix.plan_mix(docs)
     rows = plan.collect()
