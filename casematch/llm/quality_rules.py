@@ -5,21 +5,24 @@ documents and over the whole corpus give two multinomials; a document's score
 is the mean log ratio of its n-grams under the two, so length does not matter.
 A document is kept when it passes the base rules and its score is not below a
 fixed threshold. Everything is built from DataFrame functions; the only thing
-that comes to the driver is the table of bucket weights, whose size is the
-parameter ``buckets``.
+that comes to the driver is the table of bucket weights. Its size follows the
+number of distinct n-grams up to MOST_BUCKETS, so that good and bad words seldom
+share a bucket.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 14
+from casematch.sources.sinks import store
+
+MOST_BUCKETS = 1 << 20   # weights that the driver and every task can hold
 NGRAMS = (1,)
-THRESHOLD = -0.21
+THRESHOLD = -0.4
 PLACE = (1 << 26) - 1    # bits for a word's place in its text
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -80,17 +83,25 @@ def word_hashes(w: Column) -> Column:
     return F.transform(w, lambda x: F.xxhash64(x))
 
 
-def ngram_buckets(u: Column, buckets: int, n: tuple[int, ...]) -> Column:
-    """Hash buckets (a power of two) of the n-grams of each length in ``n``, given the hash of every word."""
+def ngram_hashes(u: Column, n: tuple[int, ...]) -> Column:
+    """Hashes of the n-grams of each length in ``n``, given the hash of every word."""
     def grams(size: int) -> Column:
-        return F.transform(u, lambda x, i: F.xxhash64(x, *[F.get(u, i + k) for k in range(1, size)])
-                           .bitwiseAND(buckets - 1).cast("int"))
+        return F.transform(u, lambda x, i: F.xxhash64(x, *[F.get(u, i + k) for k in range(1, size)]))
     return F.concat(*[grams(size) for size in n]) if len(n) > 1 else grams(n[0])
 
 
+def bucket_of(ngram: Column, buckets: int) -> Column:
+    """Bucket of an n-gram's hash; ``buckets`` is a power of two."""
+    return ngram.bitwiseAND(buckets - 1).cast("int")
+
+
+def bucket_count(distinct: int) -> int:
+    """The smallest power of two that gives a bucket two distinct n-grams at most on average, up to MOST_BUCKETS."""
+    return min(MOST_BUCKETS, 1 << max(0, (distinct - 1) // 2).bit_length())
+
+
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               buckets: int = BUCKETS, n: tuple[int, ...] = NGRAMS,
-               trusted_rows: int = 20_000) -> list[float]:
+               n: tuple[int, ...] = NGRAMS, trusted_rows: int = 20_000) -> list[float]:
     """log(trusted count / count expected from the corpus) per bucket, from all documents.
 
     One is added to both counts, so a bucket with little evidence weighs little.
@@ -99,17 +110,18 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     """
     trusted = F.broadcast(trusted_ids.select(F.col(trusted_ids.columns[0]).alias("trusted_id")).distinct()
                           .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(trusted_rows))
-    counts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-              .join(trusted, F.col("id") == F.col("trusted_id"), "left")
-              .select(F.col("trusted_id").isNotNull().cast("long").alias("t"),
-                      F.explode(let(word_hashes(words(F.col("text"))), lambda u: ngram_buckets(u, buckets, n))).alias("b"))
-              .groupBy("b").agg(F.count(F.lit(1)).alias("n"), F.sum("t").alias("t")))
-    found = counts.collect()
-    share = sum(x.t for x in found) / max(1, sum(x.n for x in found))
-    out = [0.0] * buckets
-    for x in found:
-        out[x.b] = math.log((x.t + 1) / (x.n * share + 1))
-    return out
+    counts = store(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                   .join(trusted, F.col("id") == F.col("trusted_id"), "left")
+                   .select(F.col("trusted_id").isNotNull().cast("long").alias("t"),
+                           F.explode(let(word_hashes(words(F.col("text"))), lambda u: ngram_hashes(u, n))).alias("ngram"))
+                   .groupBy("ngram").agg(F.count(F.lit(1)).alias("n"), F.sum("t").alias("t")), "ngram_counts")
+    buckets = bucket_count(counts.count())
+    found = (counts.groupBy(bucket_of(F.col("ngram"), buckets).alias("b"))
+             .agg(F.sum("n").alias("n"), F.sum("t").alias("t")).toArrow())
+    b, total, good = (found[c].to_numpy() for c in ("b", "n", "t"))
+    out = np.zeros(buckets)
+    out[b] = np.log((good + 1) / (total * (good.sum() / max(1, total.sum())) + 1))
+    return out.tolist()
 
 
 def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD, n: tuple[int, ...] = NGRAMS,
@@ -120,7 +132,8 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD, n:
     windows of three. A null or empty text has no words, llr 0 and fails.
     """
     table = F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<double>")
-    llr = let(ngram_buckets(F.col("u"), len(ratios), n), lambda g: F.aggregate(g, F.lit(0.0), lambda a, b: a + F.get(table, b)) /
+    llr = let(ngram_hashes(F.col("u"), n), lambda g: F.aggregate(
+        g, F.lit(0.0), lambda a, h: a + F.get(table, bucket_of(h, len(ratios)))) /
               F.greatest(F.size(g), F.lit(1)))
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text"), words(F.col(text_col)).alias("w"))
     rows = rows.withColumn("u", word_hashes(F.col("w")))

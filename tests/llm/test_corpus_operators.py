@@ -61,6 +61,15 @@ def test_quality_counts(docs, no_docs):
     assert quality_rules.judge(no_docs, quality_rules.log_ratios(no_docs, no_docs.select("doc_id"))).count() == 0
 
 
+def test_bad_words_keep_their_weight_in_a_large_vocabulary(spark):
+    good = [" ".join(f"w{i}x{k}" for k in range(1000)) for i in range(400)]   # words made up for the test
+    bad = [" ".join(f"bad{(k * step) % 101}" for k in range(101)) for step in range(1, 6)]
+    docs = spark.createDataFrame(list(enumerate(good + bad)), "doc_id long, text string").repartition(8)
+    ratios = quality_rules.log_ratios(docs, docs.where("doc_id < 400").select("doc_id"))
+    got = {r.doc_id: r.kept for r in quality_rules.judge(docs, ratios).select("doc_id", "kept").collect()}
+    assert got == {i: i < 400 for i in range(405)}
+
+
 def test_digest_index_keeps_largest_id_and_remembers(spark, docs, no_docs, tmp_dir):
     index = digest_index.DigestIndex(spark, tmp_dir, 4)
     groups = collections.defaultdict(list)
