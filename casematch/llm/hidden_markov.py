@@ -184,13 +184,13 @@ def score_texts(docs: DataFrame, states: int = 6, passes: int = 2, id_col: str =
         start = np.concatenate([[0], np.cumsum(np.diff(x["start"])[~x["held"]])])
         return expected_counts(model, *with_ends(symbols, start)) if len(start) > 1 else np.zeros(cells)
 
-    # Start from random leanings of the states, settled on one block; then every pass covers all training text.
+    # Start from random leanings of the states, settled on one block with training text; then every pass covers all training text.
     cells = states + states * states + len(unigram) * states
     rng = np.random.default_rng(0)
     model = improved(np.concatenate([np.ones(states), (np.eye(states) * 50 + 1).ravel(),
                                      (unigram[:, None] * 1e4 * rng.gamma(1.0, 1.0, (len(unigram), states))).ravel()]),
                      states, unigram)
-    for x in _rows(blocks.orderBy("block").limit(1).toArrow().to_batches()):
+    for x in _rows(blocks.where(F.exists("held", lambda h: ~h)).orderBy("block").limit(1).toArrow().to_batches()):
         for _ in range(12):
             model = improved(learn(x, model), states, unigram)
     for _ in range(passes):

@@ -210,6 +210,15 @@ def test_likelihood_sums_over_paths(docs):
         assert r.score < 0
 
 
+def test_states_are_told_apart_when_a_held_out_text_comes_first(spark):
+    rows = [(1, "one two " * 3000, False), (2, "two one one", True)]
+    scores = []
+    for order in (rows, rows[::-1]):   # each row is a block of its own
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(order, 2), "doc_id long, text string, held_out boolean")
+        scores.append({r.doc_id: r.score for r in hidden_markov.score_texts(docs).collect()})
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_linked_groups(docs, no_docs):
     sets = {}
     for i, t in TEXTS.items():
