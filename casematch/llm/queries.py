@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casematch.llm import (byte_bpe, cross_parse, digest_index, hidden_markov, page_text, quality_rules, shingle_join,
-                           source_mix, suffix_merge)
+                           source_divergence, source_mix, suffix_merge, toxic_lexicon, whitening)
 from casematch.session import new_run_dir
 
 
@@ -87,3 +87,32 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = remainder("doc_id", 3) == 1
     model = cross_parse.fit(docs.where(~held_out))
     return cross_parse.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the 32 strongest components of the whole table, scaled to unit variance.
+
+    deviation is a long; a table so large that it does not fit fails instead of wrapping around.
+    """
+    vectors = table(spark, folder, "embeddings")
+    model = whitening.fit(vectors)
+    rows = whitening.whiten(vectors, model)
+    error = whitening.identity_error(rows)
+    shares = F.array(*[F.lit(float(s)) for s in (model.explained[:32] if model else [])]).cast("array<double>")
+    return (rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+                    F.col("deviation").cast("long").alias("deviation"), "whitened",
+                    F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, learned from four fifths of the labels."""
+    docs, held_out = table(spark, folder, "documents"), remainder("doc_id", 5) == 0
+    lexicon = toxic_lexicon.fit(docs, table(spark, folder, "labels").where(~held_out))
+    return toxic_lexicon.score(docs, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each source apart."""
+    return source_divergence.audit(table(spark, folder, "documents"))
