@@ -43,7 +43,7 @@ def terms(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and texts per group and term; an empty term says that the group exists."""
-    for batch in small_batches(batches, "text", 16 << 20):
+    for batch in small_batches(batches, "text", 4 << 20):
         found, row = terms(batch.column("text"))
         groups = pa.table({"lang": batch.column("lang"), "source": batch.column("source")})
         per_text = (pa.table({"row": row, "term": found}).group_by(["row", "term"], use_threads=False)
@@ -135,7 +135,7 @@ def _cell(rows: pa.Table) -> pa.Table:
                      "value": pa.array([v for _, _, v in pairs], pa.int64())})
 
 
-def pair_divergences(shares: DataFrame, groups: DataFrame, group_block: int = 32, term_block: int = 1 << 16) -> DataFrame:
+def pair_divergences(shares: DataFrame, groups: DataFrame, group_block: int = 32, term_block: int = 1 << 13) -> DataFrame:
     """lang, source, item (another source of the language), value: the sum over all kept terms."""
     blocks = F.greatest(F.ceil(F.col("kept") / term_block), F.lit(1))
     by_name = Window.partitionBy("lang").orderBy("source")
@@ -168,7 +168,7 @@ def telling_terms(shares: DataFrame) -> DataFrame:
                                                   gap(F.col("p"), F.col("q")).alias("value"))
 
 
-def audit(docs: DataFrame, top_terms: int = 200, least_texts: int = 3, group_block: int = 32, term_block: int = 1 << 16,
+def audit(docs: DataFrame, top_terms: int = 200, least_texts: int = 3, group_block: int = 32, term_block: int = 1 << 13,
           **columns: str) -> DataFrame:
     """lang, source, part, item, value, rank.
 

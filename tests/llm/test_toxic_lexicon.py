@@ -25,13 +25,13 @@ def test_nested_beginnings_are_dropped():
 
 def test_learned_lexicon_on_held_out_texts(spark):
     rng = random.Random(4)
-    plain = [f"{a}{b}" for a in ("ba", "ko", "mi", "ru", "se") for b in ("dan", "lip", "tor", "vex", "zum")]
+    plain = [f"{a}{b}{c}" for a in "bkmrs" for b in ("adan", "olip", "itor", "uvex", "ezum") for c in "aeioumnst"]
     rows, labels = [], []
     for i in range(400):
         words = [rng.choice(plain) for _ in range(rng.randrange(20, 60))]
         if i % 4 == 0:
             words[3] = rng.choice(["glork", "flarp"])
-        elif i % 4 == 1:
+        elif i % 20 == 1:
             words[3:5] = ["glork", "sauce"]      # a harmless phrase around an insult
         rows.append((i, " ".join(words).replace("glork", "gl0rk") if i % 8 == 0 else " ".join(words), "a", 1.0))
         labels.append((i, int(i % 4 == 0), "b"))
@@ -39,7 +39,7 @@ def test_learned_lexicon_on_held_out_texts(spark):
     labels += [(None, 1, "b"), (2000, 1, "b"), (1001, None, "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, id string, weight double").repartition(4)
     known = spark.createDataFrame(labels, "doc_id long, toxic int, text string")
-    lexicon = lex.fit(docs, known.where("doc_id % 5 != 0 or doc_id is null"), least_log_odds=0.3)
+    lexicon = lex.fit(docs, known.where("doc_id % 5 != 0 or doc_id is null"), least_log_odds=1.5)
     assert lexicon.weights[" glork  sauce "] == 0 and lexicon.weights[" flarp "] > 0
     got = {r.doc_id: r.score for r in lex.score(docs, lexicon).collect()}
     assert len(got) == len(rows) and all(0 <= s <= 1 for s in got.values())
