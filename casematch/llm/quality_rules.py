@@ -4,29 +4,36 @@ Words and word pairs are hashed into buckets. Bucket frequencies over trusted
 documents and over the whole corpus give two multinomials; a document's score
 is the mean log ratio of its n-grams under the two, so length does not matter.
 A document is kept when it passes the base rules and its score is not below a
-fixed threshold. Everything is built from DataFrame functions; the only thing
-that comes to the driver is the table of bucket weights. Its size follows the
-number of distinct n-grams up to MOST_BUCKETS, so that good and bad words seldom
-share a bucket.
+fixed threshold. Everything is built from DataFrame functions. The bucket
+weights are a stored table that is broadcast to the tasks; its length follows
+the number of distinct n-grams up to MOST_BUCKETS, so that good and bad words
+seldom share a bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casematch.sources.sinks import store
 
-MOST_BUCKETS = 1 << 20   # weights that the driver and every task can hold
+MOST_BUCKETS = 1 << 20   # weights that every executor can hold
 NGRAMS = (1,)
 THRESHOLD = -0.4
 PLACE = (1 << 26) - 1    # bits for a word's place in its text
 SPACES = r"[\x20\x09-\x0D]+"
 
 
+@dataclass(frozen=True)
+class BucketRatios:
+    """``table`` has the columns b and ratio, one row for each of ``buckets`` buckets that some n-gram falls into."""
+    table: DataFrame
+    buckets: int
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row."""
     return F.transform(F.array(value), body)[0]
@@ -101,7 +108,7 @@ def bucket_count(distinct: int) -> int:
 
 
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               n: tuple[int, ...] = NGRAMS, trusted_rows: int = 20_000) -> list[float]:
+               n: tuple[int, ...] = NGRAMS, trusted_rows: int = 20_000) -> BucketRatios:
     """log(trusted count / count expected from the corpus) per bucket, from all documents.
 
     One is added to both counts, so a bucket with little evidence weighs little.
@@ -116,29 +123,30 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
                            F.explode(let(word_hashes(words(F.col("text"))), lambda u: ngram_hashes(u, n))).alias("ngram"))
                    .groupBy("ngram").agg(F.count(F.lit(1)).alias("n"), F.sum("t").alias("t")), "ngram_counts")
     buckets = bucket_count(counts.count())
-    found = (counts.groupBy(bucket_of(F.col("ngram"), buckets).alias("b"))
-             .agg(F.sum("n").alias("n"), F.sum("t").alias("t")).toArrow())
-    b, total, good = (found[c].to_numpy() for c in ("b", "n", "t"))
-    out = np.zeros(buckets)
-    out[b] = np.log((good + 1) / (total * (good.sum() / max(1, total.sum())) + 1))
-    return out.tolist()
+    found = counts.groupBy(bucket_of(F.col("ngram"), buckets).alias("b")).agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
+    share = counts.agg(F.sum("t").alias("t"), F.sum("n").alias("n")).select(F.try_divide("t", "n")).scalar()
+    ratio = F.log((F.col("t") + 1) / (F.col("n") * share + 1))
+    return BucketRatios(store(found.select("b", ratio.alias("ratio")), "bucket_ratios"), buckets)
 
 
-def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD, n: tuple[int, ...] = NGRAMS,
+def judge(docs: DataFrame, ratios: BucketRatios, threshold: float = THRESHOLD, n: tuple[int, ...] = NGRAMS,
           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its counts, base_failed, llr (mean log ratio) and kept.
 
     base_failed: fewer than 50 words, or more than half of them in repeated
     windows of three. A null or empty text has no words, llr 0 and fails.
     """
-    table = F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<double>")
-    llr = let(ngram_hashes(F.col("u"), n), lambda g: F.aggregate(
-        g, F.lit(0.0), lambda a, h: a + F.get(table, bucket_of(h, len(ratios)))) /
-              F.greatest(F.size(g), F.lit(1)))
-    rows = docs.select(F.col(id_col), F.col(text_col).alias("text"), words(F.col(text_col)).alias("w"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), words(F.col(text_col)).alias("w"),
+                       F.monotonically_increasing_id().alias("row"))
     rows = rows.withColumn("u", word_hashes(F.col("w")))
-    rows = rows.select(id_col, *[c.alias(k) for k, c in base_counts(*map(F.col, ("text", "w", "u"))).items()],
-                       llr.alias("llr"))
+    counts = base_counts(*map(F.col, ("text", "w", "u")))
+    # All n-grams of a text are in one task, which adds them up before anything is shuffled.
+    rows = (rows.select("row", "id", *[c.alias(k) for k, c in counts.items()],
+                        ngram_hashes(F.col("u"), n).alias("ngrams"))
+            .select("row", "id", *counts, F.explode_outer("ngrams").alias("ngram"))
+            .withColumn("b", bucket_of(F.col("ngram"), ratios.buckets)).join(F.broadcast(ratios.table), "b", "left")
+            .groupBy("row", "id").agg(*[F.first(k).alias(k) for k in counts], F.avg("ratio").alias("llr"))
+            .select(F.col("id").alias(id_col), *counts, F.coalesce("llr", F.lit(0.0)).alias("llr")))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (rows.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold)))
