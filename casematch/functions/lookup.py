@@ -32,16 +32,29 @@ def _kind(v: Column) -> Column:
 def parsed_lookup(http_status: Column | str, body: Column | str) -> Column:
     """STRUCT<opa_account_num STRING, lookup_status STRING> for one call."""
     status = _col(http_status)
-    # The parser ignores what follows a complete value, so the body stands in a list before a mark that must
-    # come second and last. The one-element array binds the parsed list, so each body is parsed once.
-    listed = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(f',"{BODY_END}"]')))
-    return F.when(status == 200, F.transform(F.array(listed), _answer)[0]).otherwise(
+    # The one-element array binds the parsed list, so each body is parsed once.
+    return F.when(status == 200, F.transform(F.array(_listed(body)), _answer)[0]).otherwise(
         _outcome(F.lit(""), F.when(status == 404, "not_found").otherwise("error")))
 
 
 BODY_END = "end of body"
 
 
+def _listed(body: Column | str) -> Column:
+    """The parsed list of a body and the end mark.
+
+    The parser ignores what follows a complete value; in this list the mark
+    must come second and last, which it only does after a body that ends where
+    its value does.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(f',"{BODY_END}"]')))
+
+
+def _is_whole(listed: Column) -> Column:
+    return F.coalesce((F.try_variant_get(listed, "$[1]", "string") == BODY_END)
+                      & (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 2), F.lit(False))
+
+
 def _outcome(parcel: Column, outcome: Column | str) -> Column:
     return F.struct(parcel.cast("string").alias("opa_account_num"),
                     (F.lit(outcome) if isinstance(outcome, str) else outcome).alias("lookup_status"))
@@ -49,8 +62,7 @@ def _outcome(parcel: Column, outcome: Column | str) -> Column:
 
 def _answer(listed: Column) -> Column:
     """Parcel and outcome of a 200 answer, from the parsed list of its body and the end mark."""
-    whole = F.coalesce((F.try_variant_get(listed, "$[1]", "string") == BODY_END)
-                       & (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 2), F.lit(False))
+    whole = _is_whole(listed)
     v = F.try_variant_get(listed, "$[0]", "variant")
     feats = F.try_variant_get(listed, "$[0].features", "variant")
     first = F.try_variant_get(listed, "$[0].features[0]", "variant")
@@ -92,9 +104,10 @@ def candidate_parcels(http_status: Column | str, body: Column | str) -> Column:
     Features without the key or with a JSON null parcel are skipped. Null when
     the call is not a 200 answer with a JSON object holding a features array.
     """
-    status = _col(http_status)
-    v = F.try_parse_json(_col(body))
-    feats = F.try_variant_get(v, "$.features", "array<variant>")
-    texts = F.transform(feats, lambda x: F.try_variant_get(x, "$.properties.opa_account_num", "string"))
-    usable = status.isNotNull() & (status == 200) & (_kind(v) == "OBJECT") & feats.isNotNull()
-    return F.when(usable, F.filter(texts, lambda t: t.isNotNull()))
+    def texts(listed: Column) -> Column:
+        features = F.try_variant_get(listed, "$[0].features", "array<variant>")
+        found = F.transform(features, lambda x: F.try_variant_get(x, "$.properties.opa_account_num", "string"))
+        is_object = _kind(F.try_variant_get(listed, "$[0]", "variant")) == "OBJECT"
+        return F.when(_is_whole(listed) & is_object, F.filter(found, lambda t: t.isNotNull()))
+
+    return F.when(_col(http_status) == 200, F.transform(F.array(_listed(body)), texts)[0])

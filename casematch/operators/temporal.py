@@ -54,31 +54,20 @@ def _with_bucket(df: DataFrame, ts_col: str, bucket_seconds: int) -> DataFrame:
     return df.withColumn("b", F.floor(epoch_seconds(df, ts_col) / F.lit(bucket_seconds)).cast("long"))
 
 
-def later_event_stats(anchors: DataFrame, events: DataFrame, key: str = "opa_account_num",
-                      anchor_time: str = "t", event_time: str = "t", event_id: str = "id",
-                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Per distinct (key, anchor time): events on the key strictly later.
+def _sweep_later(anchors: DataFrame, events: DataFrame, bucket_seconds: int) -> DataFrame:
+    """k, t, later_count, later_f for every anchor (k, t), one row each.
 
-    Returns ``key, t, later_count, first_time, first_id`` where ``first_*`` is
-    the later event with the smallest (time, id), null when there is none.
-    Anchors or events with a null key or time take no part.
+    ``events`` has one row per (k, t) with a count n and a value f; the events
+    of the key strictly later than the anchor give the sum of n and the smallest f.
     """
-    ev = (events.select(F.col(key).alias("k"), F.col(event_time).alias("t"), F.col(event_id).alias("id"))
-          .where(F.col("k").isNotNull() & F.col("t").isNotNull())
-          .groupBy("k", "t").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("min_id")))
-    ev = _with_bucket(ev, "t", bucket_seconds)
-    an = (anchors.select(F.col(key).alias("k"), F.col(anchor_time).alias("t"))
-          .where(F.col("k").isNotNull() & F.col("t").isNotNull()).distinct())
-    an = _with_bucket(an, "t", bucket_seconds)
-
-    first_t = F.struct(F.col("t").alias("ft"), F.col("min_id").alias("fid"))
-    no_first = F.lit(None).cast(ev.select(first_t.alias("f")).schema["f"].dataType)
+    ev = _with_bucket(events, "t", bucket_seconds)
+    an = _with_bucket(anchors, "t", bucket_seconds)
+    no_f = F.lit(None).cast(events.schema["f"].dataType)
 
     # Fine level: strictly later events within the same bucket, plus the
     # bucket's own totals from the same (parcel, bucket) partitioning.
-    fine = (an.select("k", "b", "t", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("n"),
-                      no_first.alias("f"))
-            .unionByName(ev.select("k", "b", "t", F.lit(1).alias("kind"), "n", first_t.alias("f"))))
+    fine = (an.select("k", "b", "t", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("n"), no_f.alias("f"))
+            .unionByName(ev.select("k", "b", "t", F.lit(1).alias("kind"), "n", "f")))
     w_fine = (Window.partitionBy("k", "b").orderBy(F.col("t").desc(), F.col("kind").asc())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     w_all = (Window.partitionBy("k", "b").orderBy(F.col("t").desc(), F.col("kind").asc())
@@ -99,12 +88,50 @@ def later_event_stats(anchors: DataFrame, events: DataFrame, key: str = "opa_acc
     later_buckets = buckets.select("k", "b",
                                    F.coalesce(F.sum("bn").over(w_coarse), F.lit(0)).alias("out_n"),
                                    F.min("bf").over(w_coarse).alias("out_f"))
+    return within.join(later_buckets, ["k", "b"]).select(
+        "k", "t", (F.col("in_n") + F.col("out_n")).cast("long").alias("later_count"),
+        F.least("in_f", "out_f").alias("later_f"))
 
-    first = F.coalesce("in_f", "out_f")
-    return (within.join(later_buckets, ["k", "b"])
-            .select(F.col("k").alias(key), "t",
-                    (F.col("in_n") + F.col("out_n")).cast("long").alias("later_count"),
-                    first["ft"].alias("first_time"), first["fid"].alias("first_id")))
+
+def _keyed_times(df: DataFrame, key: str, time: str, *more: Column) -> DataFrame:
+    """Columns k, t and ``more`` of the rows with a key and a time."""
+    return df.select(F.col(key).alias("k"), F.col(time).alias("t"), *more).where("k is not null and t is not null")
+
+
+def later_event_stats(anchors: DataFrame, events: DataFrame, key: str = "opa_account_num",
+                      anchor_time: str = "t", event_time: str = "t", event_id: str = "id",
+                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per distinct (key, anchor time): events on the key strictly later.
+
+    Returns ``key, t, later_count, first_time, first_id`` where ``first_*`` is
+    the later event with the smallest (time, id), null when there is none.
+    Anchors or events with a null key or time take no part.
+    """
+    ev = (_keyed_times(events, key, event_time, F.col(event_id).alias("id"))
+          .groupBy("k", "t").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
+          .select("k", "t", "n", F.struct("t", "id").alias("f")))
+    swept = _sweep_later(_keyed_times(anchors, key, anchor_time).distinct(), ev, bucket_seconds)
+    return swept.select(F.col("k").alias(key), "t", "later_count",
+                        F.col("later_f")["t"].alias("first_time"), F.col("later_f")["id"].alias("first_id"))
+
+
+def matched_since(requests_with_parcel: DataFrame, violations: DataFrame, seen_col: str,
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Resolved requests with ``matched_since``: the smallest ``seen_col`` from which a later violation is loaded.
+
+    Both tables carry ``seen_col``, for example the run that loaded the row. A
+    request counts as matched once it and some strictly later violation on its
+    parcel are there; null when no such violation exists. One sweep answers
+    this for every run at once.
+    """
+    req = _resolved_requests(requests_with_parcel)
+    ev = (_keyed_times(violations, "opa_account_num", "casecreateddate", F.col(seen_col).alias("f"))
+          .groupBy("k", "t").agg(F.count(F.lit(1)).alias("n"), F.min("f").alias("f")))
+    swept = _sweep_later(_keyed_times(req, "opa_account_num", "requested_datetime").distinct(), ev, bucket_seconds)
+    swept = swept.select(F.col("k").alias("opa_account_num"), F.col("t").alias("requested_datetime"), "later_f")
+    return (req.join(swept, ["opa_account_num", "requested_datetime"], "left")
+            .withColumn("matched_since", F.when(F.col("later_f").isNotNull(), F.greatest(seen_col, "later_f")))
+            .drop("later_f"))
 
 
 def _resolved_requests(requests_with_parcel: DataFrame) -> DataFrame:
@@ -189,6 +216,54 @@ def violations_within(requests_with_parcel: DataFrame, violations: DataFrame, da
                     .alias("followups")))
 
 
+def later_violations(requests_with_parcel: DataFrame, violations: DataFrame,
+                     block_rows: int = 10_000) -> DataFrame:
+    """Every resolved request with each strictly later violation on its parcel.
+
+    A request without one has a single row with null violation columns. A
+    parcel with more than ``block_rows`` violations is dealt into blocks of
+    about that size; its requests meet each block in a task of its own, so the
+    pairs of a busy parcel never come from one task. Other parcels are one
+    block, and their requests are sent once.
+    """
+    req = _resolved_requests(requests_with_parcel).select("service_request_id", "opa_account_num", "requested_datetime")
+    vio = violations.where("opa_account_num is not null and casecreateddate is not null")
+    parcels = store(vio.groupBy("opa_account_num").agg(
+        F.max("casecreateddate").alias("last"), F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks")), "parcels")
+    req = req.join(parcels, "opa_account_num", "left")
+    followed = F.coalesce(F.col("last") > F.col("requested_datetime"), F.lit(False))
+    busy = parcels.where("blocks > 1").select("opa_account_num", "blocks")
+    vio = vio.join(busy, "opa_account_num", "left").withColumn(
+        "block", F.pmod(F.xxhash64("cartodb_id"), F.coalesce("blocks", F.lit(1)))).drop("blocks")
+    pairs = (req.where(followed).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .drop("last", "blocks").join(vio, ["opa_account_num", "block"])
+             .where(F.col("casecreateddate") > F.col("requested_datetime")).drop("block"))
+    alone = req.where(~followed).drop("last", "blocks")
+    return pairs.unionByName(alone, allowMissingColumns=True)
+
+
+def before_and_after(requests_with_parcel: DataFrame, violations: DataFrame, days: int, start: datetime, end: datetime,
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Resolved requests with the violations on their parcel in the ``days`` before and after them.
+
+    ``before`` counts [t - days, t), ``after`` (t, t + days]; only requests
+    whose two windows lie in [start, end) are returned. All four edges come from
+    one sweep: a count of times at or after an edge is one of times later than
+    the second before it.
+    """
+    span = F.make_dt_interval(days=F.lit(days))
+    second = F.make_dt_interval(secs=F.lit(1))
+    t = F.col("requested_datetime")
+    req = _resolved_requests(requests_with_parcel).where((t - span >= ts_lit(start)) & (t + span < ts_lit(end)))
+    edges = F.array(*[F.struct(edge.alias("t"), F.lit(before).alias("before"), F.lit(after).alias("after"))
+                      for edge, before, after in ((t - span - second, 1, 0), (t - second, -1, 0), (t, 0, 1), (t + span, 0, -1))])
+    asked = req.select("service_request_id", "opa_account_num", F.inline(edges))
+    later = later_event_stats(asked, _violation_events(violations), bucket_seconds=bucket_seconds)
+    count = F.coalesce("later_count", F.lit(0))
+    return (asked.join(later, ["opa_account_num", "t"], "left").groupBy("service_request_id")
+            .agg(F.sum(count * F.col("before")).alias("before"), F.sum(count * F.col("after")).alias("after")))
+
+
 def prior_violations(requests_with_parcel: DataFrame, violations: DataFrame,
                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Violations at or before each resolved request's time on its parcel.

@@ -127,34 +127,18 @@ def quarantine_violations(spark: SparkSession, folder: str) -> DataFrame:
 # Raw pages -------------------------------------------------------------------
 
 def _load_pages(spark: SparkSession, folder: str, source: str, job: str) -> DataFrame:
-    """Unpack the newest page fetch and insert absent keys into the loaded table."""
-    x = _in(spark, folder)
+    """The loaded table plus the keys it lacks from all page fetches, the earliest fetch first."""
+    x = _in(spark, folder, reuse=False)
     key = page_src.SOURCE_KEYS[source]
-    run = new_run_dir(spark, job)
-    staged_path = f"{run}/staged_pages"
-    page_src.unpack_pages(x.pages, source).write.parquet(staged_path)
-    staged = read_path(spark, staged_path)
-    bounds = page_src.fetch_bounds(staged, x.pages, source)
-    broken = bounds.where(~F.col("loadable")).select("fetch_id").limit(1).collect()
-    if broken:
-        raise page_src.IncompleteFetch(f"fetch {broken[0]['fetch_id']} of {source} has a missing page")
-    rows = page_src.used_rows(staged, bounds)
-    if not rows.where(F.col(key).isNull()).isEmpty():
-        raise page_src.IncompleteFetch(f"a row of {source} has no readable {key}")
-    if source == "public_cases_fc":
-        batch = rows.select("service_request_id", "status", "address",
-                            parse_event_time("requested_datetime").alias("requested_datetime"),
-                            F.struct("fetch_id", "page_offset", "pos").alias("_o"))
-        stored, schema = x.requests, schemas.REQUESTS
-    else:
-        batch = rows.select("cartodb_id", "opa_account_num",
-                            parse_event_time("casecreateddate").alias("casecreateddate"),
-                            F.struct("fetch_id", "page_offset", "pos").alias("_o"))
-        stored, schema = x.violations, schemas.VIOLATIONS
-    first = loads.pick_per_key(batch, key, "_o").drop("_o")
-    table = f"{run}/table"
+    fetches = page_src.checked_fetches(x.pages, source)
+    rows = page_src.used_rows(page_src.unpack_pages(x.pages, source), fetches)
+    stored, schema, time = ((x.requests, schemas.REQUESTS, "requested_datetime") if source == "public_cases_fc"
+                            else (x.violations, schemas.VIOLATIONS, "casecreateddate"))
+    batch = rows.withColumn(time, parse_event_time(time)).select(
+        *schema.fieldNames(), F.struct("first_read", "fetch_id", "page_offset", "pos").alias("_o"))
+    table = f"{new_run_dir(spark, job)}/table"
     stored.write.parquet(table)
-    return insert_if_absent(spark, first, table, key, schema)
+    return insert_if_absent(spark, loads.pick_per_key(batch, key, "_o").drop("_o"), table, key, schema)
 
 
 def load_request_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ SOURCE_KEYS = {"public_cases_fc": "service_request_id", "violations": "cartodb_i
 
 
 class IncompleteFetch(RuntimeError):
-    """A page before the end of a fetch has no successful attempt."""
+    """A page before the end of a fetch has no successful attempt, or one that cannot be read."""
 
 
 def _rows_schema(row_ddl: str) -> StructType:
@@ -39,17 +39,43 @@ def best_attempts(pages: DataFrame) -> DataFrame:
 def unpack_pages(pages: DataFrame, source: str) -> DataFrame:
     """Every row of every good page of ``source``, with page bookkeeping.
 
-    Columns: fetch_id, page_offset, page_limit, n_rows (-1 for a body that
-    does not parse), pos (null for an empty page) and the row fields.
+    Columns: fetch_id, page_offset, page_limit, n_rows, pos (null for an empty
+    page) and the row fields.
+    """
+    return parsed_pages(pages, source).select("fetch_id", "page_offset", "page_limit", "n_rows",
+                                              F.posexplode_outer("rows")).select(
+        "fetch_id", "page_offset", "page_limit", "n_rows", "pos", "col.*")
+
+
+def parsed_pages(pages: DataFrame, source: str) -> DataFrame:
+    """One row per good page of ``source`` with its array ``rows``.
+
+    n_rows is -1 for a page that cannot be loaded: its body does not parse, or
+    a row has no readable key.
     """
     schema = _rows_schema(SOURCE_ROWS[source])
     good = best_attempts(pages.where(F.col("source") == source))
     parsed = good.select("fetch_id", "page_offset", "page_limit",
                          F.from_json("body", schema, {"mode": "PERMISSIVE"})["rows"].alias("rows"))
-    parsed = parsed.withColumn("n_rows", F.when(F.col("rows").isNull(), F.lit(-1)).otherwise(F.size("rows")))
-    return parsed.select("fetch_id", "page_offset", "page_limit", "n_rows",
-                         F.posexplode_outer("rows")).select(
-        "fetch_id", "page_offset", "page_limit", "n_rows", "pos", "col.*")
+    readable = F.forall("rows", lambda r: r[SOURCE_KEYS[source]].isNotNull())
+    return parsed.withColumn("n_rows", F.when(readable, F.size("rows")).otherwise(F.lit(-1)))
+
+
+def checked_fetches(pages: DataFrame, source: str) -> DataFrame:
+    """fetch_id, end_offset and first_read (the time of its first page) of every fetch of ``source``.
+
+    Raises :class:`IncompleteFetch` when one of them cannot be loaded whole, so
+    that a caller which writes afterwards writes nothing of a broken feed. One
+    row per fetch run comes to the Spark driver, never page contents.
+    """
+    first_read = pages.where(F.col("source") == source).groupBy("fetch_id").agg(F.min("fetched_at").alias("first_read"))
+    fetches = fetch_bounds(parsed_pages(pages, source), pages, source).join(first_read, "fetch_id").select(
+        "fetch_id", "end_offset", "first_read", "loadable")
+    found = fetches.toArrow()
+    for fetch_id, loadable in zip(found.column("fetch_id").to_pylist(), found.column("loadable").to_pylist()):
+        if not loadable:
+            raise IncompleteFetch(f"fetch {fetch_id} of {source} has a missing or unreadable page")
+    return pages.sparkSession.createDataFrame(found, fetches.schema)
 
 
 def fetch_bounds(unpacked: DataFrame, pages: DataFrame, source: str) -> DataFrame:
@@ -81,7 +107,7 @@ def fetch_bounds(unpacked: DataFrame, pages: DataFrame, source: str) -> DataFram
 
 def used_rows(unpacked: DataFrame, bounds: DataFrame) -> DataFrame:
     """Rows of the pages before each fetch's first empty page."""
-    return (unpacked.join(bounds.select("fetch_id", "end_offset"), "fetch_id")
+    return (unpacked.join(bounds, "fetch_id")
             .where(F.col("pos").isNotNull()
                    & (F.col("end_offset").isNull() | (F.col("page_offset") < F.col("end_offset")))))
 

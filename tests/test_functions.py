@@ -70,6 +70,12 @@ def test_candidates_skip_missing_and_null(spark):
     assert got == [["A", "B"], None, None]
 
 
+def test_candidates_need_a_body_that_ends_with_its_object(spark):
+    body = '{"features":[{"properties":{"opa_account_num":"1"}},{"properties":{"opa_account_num":"2"}}]}'
+    df = spark.createDataFrame([(200, body), (200, body + " garbage"), (200, body + ",{}"), (404, body)], "s int, b string")
+    assert [r.c for r in df.select(candidate_parcels("s", "b").alias("c")).collect()] == [["1", "2"], None, None, None]
+
+
 def test_lookup_url_encoding(spark):
     cases = {
         "100 MAIN ST": "P/100%20MAIN%20ST",

@@ -54,3 +54,27 @@ def test_load_fails_on_missing_page(spark, tmp_dir):
     spark.createDataFrame([], schemas.RAW_REQUESTS).write.parquet(f"{folder}/service_requests.parquet")
     with pytest.raises(pages.IncompleteFetch):
         queries.load_request_pages(spark, folder)
+
+
+def _folder(spark, tmp_dir, page_rows):
+    folder = f"{tmp_dir}/in"
+    spark.createDataFrame(page_rows, schemas.FEED_PAGES).write.parquet(f"{folder}/feed_pages.parquet")
+    spark.createDataFrame([], schemas.RAW_REQUESTS).write.parquet(f"{folder}/service_requests.parquet")
+    return folder
+
+
+def test_the_earlier_fetch_wins_whatever_its_number(spark, tmp_dir):
+    from casematch.plans import queries
+    later = [_page(1, 1, 0, 1, 200, [_row("a") | {"status": "Closed"}, _row("b")]), _page(2, 1, 2, 1, 200, [])]
+    earlier = [(*p[:6], p[6] - dt.timedelta(days=7), *p[7:])
+               for p in (_page(3, 2, 0, 1, 200, [_row("a"), _row("c")]), _page(4, 2, 2, 1, 200, []))]
+    got = queries.load_request_pages(spark, _folder(spark, tmp_dir, later + earlier)).collect()
+    assert {r.service_request_id: r.status for r in got} == {"a": "Open", "b": "Open", "c": "Open"}
+
+
+def test_a_row_without_a_key_fails_before_anything_is_written(spark, tmp_dir, monkeypatch):
+    from casematch.plans import queries
+    folder = _folder(spark, tmp_dir, [_page(1, 1, 0, 1, 200, [_row("a"), _row(None)]), _page(2, 1, 2, 1, 200, [])])
+    monkeypatch.setattr(queries, "new_run_dir", lambda *a: pytest.fail("a folder was begun"))
+    with pytest.raises(pages.IncompleteFetch):
+        queries.load_request_pages(spark, folder)
