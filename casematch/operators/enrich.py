@@ -9,15 +9,19 @@ address, the call with the largest ``(fetched_at, lookup_id)`` is its answer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casematch import schemas
 from casematch.functions.lookup import candidate_parcels, parsed_lookup
 from casematch.functions.text import fold_address, strip_remark, strip_unit
 from casematch.functions.urls import lookup_url
 from casematch.session import ts_lit
+from casematch.sources.sinks import ensure_table, store
+from casematch.sources.tables import read_path
 
 
 def is_resolved(parcel_col: str = "opa_account_num"):
@@ -95,10 +99,32 @@ def enrich_cache(requests: DataFrame, cache: DataFrame, lookups: DataFrame,
     return append_outcomes(cache, resolve_from_call_log(pending, lookups), as_of)
 
 
-def attach_parcel(requests: DataFrame, cache: DataFrame) -> DataFrame:
-    """Requests joined to the cache on exact address text (null never joins)."""
+def look_up_pending(requests: DataFrame, cache: DataFrame, resolve: Callable[[DataFrame], DataFrame],
+                    outcomes_path: str, as_of: datetime, range_rows: int = 1_000_000) -> DataFrame:
+    """Resolve every pending address and append the outcomes to the table at ``outcomes_path``; return that table.
+
+    Pending addresses are those that neither ``cache`` nor the outcomes table
+    holds. They are dealt by hash into ranges of about ``range_rows`` addresses,
+    each one Spark job whose outcomes are stored when it ends. A pass that
+    stops is resumed by calling it again: stored ranges are no longer pending,
+    so only the others are looked up. ``resolve`` takes addresses and returns
+    address, opa_account_num for each.
+    """
+    spark = requests.sparkSession
+    stored = ensure_table(spark, outcomes_path, schemas.ADDRESS_CACHE)
+    pending = store(pending_addresses(requests, cache.select("address").unionByName(stored.select("address"))), "pending")
+    ranges = -(-pending.count() // range_rows)
+    for i in range(ranges):
+        part = pending.where(F.pmod(F.xxhash64("address"), F.lit(ranges)) == i)
+        outcomes = stamp(resolve(part).select("address", "opa_account_num"), as_of)
+        outcomes.write.mode("append").parquet(outcomes_path)
+    return read_path(spark, outcomes_path, schemas.ADDRESS_CACHE)
+
+
+def attach_parcel(requests: DataFrame, cache: DataFrame, *more: str) -> DataFrame:
+    """Requests joined to the cache on exact address text (null never joins), with the columns ``more``."""
     return (requests.join(cache.select("address", "opa_account_num"), "address", "inner")
-            .select("service_request_id", "address", "requested_datetime", "opa_account_num"))
+            .select("service_request_id", "address", "requested_datetime", "opa_account_num", *more))
 
 
 def retry_failed_lookups(cache: DataFrame, lookups: DataFrame, as_of: datetime) -> DataFrame:

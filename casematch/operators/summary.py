@@ -95,6 +95,15 @@ def outcome_by_service(requests_with_service: DataFrame, counts: DataFrame) -> D
                       with_open=False)
 
 
+def before_after_by_service(requests: DataFrame, around: DataFrame) -> DataFrame:
+    """Per service_name: requests with counts in ``around``, the sums before and after, and which side was larger."""
+    return (requests.select("service_request_id", "service_name").join(around, "service_request_id")
+            .groupBy("service_name").agg(
+                F.count(F.lit(1)).alias("requests"), F.sum("before").alias("violations_before"),
+                F.sum("after").alias("violations_after"), F.count_if(F.col("after") > F.col("before")).alias("more_after"),
+                F.count_if(F.col("before") > F.col("after")).alias("more_before")))
+
+
 def _fixed_buckets(spark: SparkSession, counted: DataFrame, labels: list[str], label_col: str,
                    value_col: str) -> DataFrame:
     """Left join of a fixed list of bucket labels to counts; missing ones get 0."""

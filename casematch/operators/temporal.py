@@ -159,6 +159,16 @@ def count_later_violations(requests_with_parcel: DataFrame, violations: DataFram
                     F.coalesce("later_count", F.lit(0)).cast("long").alias("violation_count")))
 
 
+def count_later_sums(resolved: DataFrame, sums: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """As :func:`count_later_violations`, from violations already summed per parcel and second (columns t and n)."""
+    req = resolved.select("service_request_id", F.col("opa_account_num").alias("k"), F.col("requested_datetime").alias("t"))
+    events = sums.select(F.col("opa_account_num").alias("k"), "t", "n", F.lit(0).alias("f"))
+    later = _sweep_later(req.select("k", "t").where("t is not null").distinct(), events, bucket_seconds)
+    return req.join(later, ["k", "t"], "left").select(
+        "service_request_id", F.col("k").alias("opa_account_num"),
+        F.coalesce("later_count", F.lit(0)).cast("long").alias("violation_count"))
+
+
 def _with_first_after(requests_with_parcel: DataFrame, violations: DataFrame, bucket_seconds: int) -> DataFrame:
     """Resolved requests with their time t, first_id, first_time and lag_seconds (null without a later violation)."""
     req = _resolved_requests(requests_with_parcel).select(

@@ -71,14 +71,16 @@ def run_outcome_job(spark: SparkSession, folder: str, run_root: str,
                     agency: str = loads.DEFAULT_AGENCY,
                     bucket_seconds: int = temporal.DEFAULT_BUCKET_SECONDS,
                     prior_cache: DataFrame | None = None,
-                    prior_counts: DataFrame | None = None) -> dict[str, DataFrame]:
+                    prior_counts: DataFrame | None = None,
+                    lookup_table: str | None = None) -> dict[str, DataFrame]:
     """Load, enrich, match, upsert, summarise and write the report.
 
     ``folder`` holds the raw tables and, unless ``prior_cache`` and
     ``prior_counts`` are given (for example the tables of an earlier run),
     the state of earlier runs as ``address_cache`` and ``counts_snapshot``.
     With ``fresh`` that state is taken as empty, which rebuilds every table
-    from scratch. Returns the written tables as DataFrames, with the summary
+    from scratch. Lookups go to ``lookup_table``, by default one of this run;
+    runs that share a table never repeat each other's lookups. Returns the written tables as DataFrames, with the summary
     under ``summary`` and the rows of every stage under ``row_counts``.
     """
     out = RunLayout(run_root)
@@ -102,12 +104,10 @@ def run_outcome_job(spark: SparkSession, folder: str, run_root: str,
         if prior_counts is None:
             prior_counts = read_table(spark, folder, "counts_snapshot")
 
-    # Only addresses absent from the prior cache are resolved; the outcomes of
-    # this pass are stored as a further part of the cache, whose stored rows are not written again.
-    new_lookups = _stage(
-        spark, lambda: enrich.stamp(enrich.resolve_from_call_log(
-            enrich.pending_addresses(requests, prior_cache), lookups), as_of),
-        out.lookups)
+    # Only addresses absent from the prior cache are resolved; their outcomes are
+    # a further part of the cache, whose stored rows are not written again.
+    new_lookups = enrich.look_up_pending(requests, prior_cache, lambda a: enrich.resolve_from_call_log(a, lookups),
+                                         lookup_table or out.lookups, as_of)
     cache = prior_cache.select(*schemas.ADDRESS_CACHE.fieldNames()).unionByName(
         new_lookups.select(*schemas.ADDRESS_CACHE.fieldNames()))
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from casematch import schemas
 from casematch.functions.times import parse_event_time
 from casematch.operators import audit, enrich, graph, loads, sketches, summary, temporal
-from casematch.plans import jobs
+from casematch.plans import history, jobs, running_counts
 from casematch.plans.inputs import DEFAULT_AS_OF, JobInputs
-from casematch.session import new_run_dir
+from casematch.session import inputs_state_dir, new_run_dir
 from casematch.sources import pages as page_src
-from casematch.sources.sinks import insert_if_absent, upsert_to_new_version, write_text_lines
+from casematch.sources.sinks import ensure_table, insert_if_absent, store, upsert_to_new_version, write_text_lines
 from casematch.sources.tables import read_path
 
 # Parameters of the named queries.
@@ -278,6 +278,22 @@ def repeat_requests(spark: SparkSession, folder: str) -> DataFrame:
     return summary.repeat_requests(earlier)
 
 
+def later_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """The violations behind every request's count, one row per pair."""
+    x = _in(spark, folder)
+    violations = loads.load_violations(x.raw_violations, extra_columns=["violation_code"])
+    return temporal.later_violations(x.with_parcel, violations).select(
+        "service_request_id", "opa_account_num", "requested_datetime", "cartodb_id", "casecreateddate", "violation_code")
+
+
+def violations_before_after(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations in the 30 days before and after requests, per request type."""
+    x = _in(spark, folder)
+    around = temporal.before_and_after(x.with_parcel, x.violations, FOLLOWUP_DAYS, x.start, x.end, x.bucket_seconds)
+    with_service = loads.load_requests(x.raw_requests, extra_columns=["service_name"])
+    return summary.before_after_by_service(with_service, around)
+
+
 def violations_for_parcels(spark: SparkSession, folder: str) -> DataFrame:
     x = _in(spark, folder)
     return temporal.violations_for_parcels(x.violations, x.with_parcel)
@@ -302,11 +318,32 @@ def render_report(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
+def _lookup_table(spark: SparkSession, folder: str) -> str:
+    """Where all jobs over the tables of a folder store lookups, so that none is made twice."""
+    return f"{inputs_state_dir(spark, folder, 'lookups')}/outcomes"
+
+
 def request_outcome_report(spark: SparkSession, folder: str) -> DataFrame:
-    tables = jobs.run_outcome_job(spark, folder, new_run_dir(spark, "request_outcome_report"))
+    """The whole job. Another call over the same tables finds all lookups stored and makes none."""
+    tables = jobs.run_outcome_job(spark, folder, new_run_dir(spark, "request_outcome_report"),
+                                  lookup_table=_lookup_table(spark, folder))
     return tables["summary"]
 
 
+def report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows loaded by each fetch run and the report figures after it, kept in a table that gains one row per run."""
+    x = _in(spark, folder, reuse=False)
+    requests = store(history.loaded_with_run(x.raw_requests, loads.load_requests), "requests")
+    violations = store(history.loaded_with_run(x.raw_violations, loads.load_violations), "violations")
+    found = enrich.look_up_pending(requests, x.cache, lambda a: enrich.resolve_from_call_log(a, x.lookups),
+                                   _lookup_table(spark, folder), x.as_of)
+    cache = x.cache.unionByName(found)
+    runs = history.run_history(x.raw_requests, x.raw_violations, requests, violations, x.cache, cache, x.bucket_seconds)
+    table = f"{inputs_state_dir(spark, folder, 'report_history')}/runs"
+    ensure_table(spark, table, schemas.RUN_HISTORY)
+    return insert_if_absent(spark, runs, table, "run_date", schemas.RUN_HISTORY)
+
+
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     tables = jobs.run_outcome_job(spark, folder, new_run_dir(spark, "full_refresh"), fresh=True)
     return tables["summary"]
@@ -317,17 +354,24 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recount_after_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts table after loading the newest pages, enriching and recounting."""
+    """The counts table after loading all page fetches on top of the raw feeds.
+
+    The pages' new requests and violations are added to running counts, so
+    only requests on the parcels that they touch are counted again.
+    """
     x = _in(spark, folder)
-    reqs = load_request_pages(spark, folder)
-    vios = load_violation_pages(spark, folder)
-    cache = enrich.enrich_cache(reqs, x.cache, x.lookups, x.as_of)
     run = new_run_dir(spark, "recount_after_load")
-    cache.write.parquet(f"{run}/cache")
-    cache = read_path(spark, f"{run}/cache", schemas.ADDRESS_CACHE)
-    fresh = temporal.count_later_violations(enrich.attach_parcel(reqs, cache), vios, x.bucket_seconds)
-    merged = jobs.upsert_counts(x.snapshot, fresh, x.as_of)
-    merged.write.parquet(f"{run}/counts")
+    counts = running_counts.RunningCounts(spark, f"{run}/state", bucket_seconds=x.bucket_seconds)
+    counts.add(x.with_parcel, x.violations, step=1)
+
+    new_requests = store(load_request_pages(spark, folder).join(
+        x.requests.select("service_request_id"), "service_request_id", "left_anti"), "new_requests")
+    new_violations = load_violation_pages(spark, folder).join(x.violations.select("cartodb_id"), "cartodb_id", "left_anti")
+    found = enrich.look_up_pending(new_requests, x.enriched_cache, lambda a: enrich.resolve_from_call_log(a, x.lookups),
+                                   f"{run}/lookups", x.as_of)
+    cache = x.enriched_cache.unionByName(found)
+    counts.add(enrich.attach_parcel(new_requests, cache), new_violations, step=2)
+    jobs.upsert_counts(x.snapshot, counts.counts.read(), x.as_of).write.parquet(f"{run}/counts")
     return read_path(spark, f"{run}/counts", schemas.VIOLATION_COUNTS)
 
 

@@ -618,3 +618,68 @@ flags AS (
 SELECT CAST(date_trunc('month', requested_datetime) AS DATE) AS request_month, COUNT(*) AS requests,
        COUNT(*) FILTER (WHERE rep) AS repeats, COUNT(*) FILTER (WHERE rep) / COUNT(*) * 100 AS pct_repeats
 FROM flags GROUP BY 1"""
+
+LATER_VIOLATIONS_SQL = "WITH " + COUNTS_CTE + """,
+codes AS (
+  SELECT cartodb_id, arg_min(coalesce(violation_code, chr(0)), fetched_at) AS code
+  FROM vio_kept WHERE ts >= TIMESTAMP '2025-01-01' AND ts < TIMESTAMP '2026-01-01' GROUP BY cartodb_id)
+SELECT r.service_request_id, c.opa_account_num, timezone('UTC', r.requested_datetime) AS requested_datetime, v.cartodb_id,
+       timezone('UTC', v.casecreateddate) AS casecreateddate, nullif(k.code, chr(0)) AS violation_code
+FROM req r JOIN cache c ON r.address = c.address
+LEFT JOIN vio v ON v.opa_account_num = c.opa_account_num AND v.casecreateddate > r.requested_datetime
+LEFT JOIN codes k ON k.cartodb_id = v.cartodb_id
+WHERE c.opa_account_num <> ''"""
+
+VIOLATIONS_BEFORE_AFTER_SQL = "WITH " + COUNTS_CTE + """,
+svc AS (
+  SELECT service_request_id, service_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY service_request_id ORDER BY fetched_at) AS nth
+    FROM req_kept WHERE agency_responsible = 'License & Inspections'
+      AND ts >= TIMESTAMP '2025-01-01' AND ts < TIMESTAMP '2026-01-01') WHERE nth = 1),
+around AS (
+  SELECT r.service_request_id,
+         COUNT(v.cartodb_id) FILTER (WHERE v.casecreateddate < r.requested_datetime) AS b,
+         COUNT(v.cartodb_id) FILTER (WHERE v.casecreateddate > r.requested_datetime) AS a
+  FROM req r JOIN cache c ON r.address = c.address
+  LEFT JOIN vio v ON v.opa_account_num = c.opa_account_num
+    AND v.casecreateddate BETWEEN r.requested_datetime - INTERVAL 30 DAY AND r.requested_datetime + INTERVAL 30 DAY
+  WHERE c.opa_account_num <> '' AND r.requested_datetime >= TIMESTAMP '2025-01-31'
+    AND r.requested_datetime < TIMESTAMP '2025-12-02'
+  GROUP BY r.service_request_id)
+SELECT service_name, COUNT(*) AS requests, SUM(b) AS violations_before, SUM(a) AS violations_after,
+       COUNT(*) FILTER (WHERE a > b) AS more_after, COUNT(*) FILTER (WHERE b > a) AS more_before
+FROM around JOIN svc USING (service_request_id) GROUP BY service_name"""
+
+REPORT_HISTORY_SQL = "WITH " + COUNTS_CTE + """,
+req_run AS (
+  SELECT r.*, k.run FROM req r JOIN (
+    SELECT service_request_id, min(epoch(fetched_at)::BIGINT // 86400) AS run FROM req_kept
+    WHERE agency_responsible = 'License & Inspections' AND ts >= TIMESTAMP '2025-01-01' AND ts < TIMESTAMP '2026-01-01'
+    GROUP BY 1) k USING (service_request_id)),
+vio_run AS (
+  SELECT v.*, k.run FROM vio v JOIN (
+    SELECT cartodb_id, min(epoch(fetched_at)::BIGINT // 86400) AS run FROM vio_kept
+    WHERE ts >= TIMESTAMP '2025-01-01' AND ts < TIMESTAMP '2026-01-01' GROUP BY 1) k USING (cartodb_id)),
+res AS (SELECT q.service_request_id, q.requested_datetime, q.run, c.opa_account_num
+        FROM req_run q JOIN cache c ON q.address = c.address WHERE c.opa_account_num <> ''),
+matches AS (SELECT res.service_request_id, min(greatest(res.run, v.run)) AS run
+            FROM res JOIN vio_run v ON v.opa_account_num = res.opa_account_num AND v.casecreateddate > res.requested_datetime
+            GROUP BY 1),
+read AS (SELECT 'r' AS feed, epoch(fetched_at)::BIGINT // 86400 AS run FROM service_requests
+         UNION ALL SELECT 'v', epoch(fetched_at)::BIGINT // 86400 FROM code_violations),
+first_asked AS (SELECT address, min(run) AS run FROM req_run WHERE address IN (SELECT address FROM pending) GROUP BY 1),
+runs AS (SELECT run, COUNT(*) FILTER (WHERE feed = 'r') AS requests_read,
+                COUNT(*) FILTER (WHERE feed = 'v') AS violations_read FROM read GROUP BY run),
+figures AS (
+  SELECT DATE '1970-01-01' + run::INTEGER AS run_date, requests_read, violations_read,
+    (SELECT COUNT(*) FROM req_run q WHERE q.run = runs.run) AS new_requests,
+    (SELECT COUNT(*) FROM vio_run v WHERE v.run = runs.run) AS new_violations,
+    (SELECT COUNT(*) FROM first_asked f WHERE f.run = runs.run) AS new_addresses,
+    (SELECT COUNT(*) FROM req_run q WHERE q.run <= runs.run) AS total_requests,
+    (SELECT COUNT(*) FROM res WHERE res.run <= runs.run) AS counts_written,
+    (SELECT COUNT(*) FROM matches m WHERE m.run <= runs.run) AS matched_requests,
+    (SELECT COUNT(*) FROM req_run q WHERE q.run <= runs.run AND q.status IN ('Open', 'open')) AS open_requests
+  FROM runs)
+SELECT *, CASE WHEN total_requests > 0 THEN matched_requests / total_requests * 100 ELSE 0.0 END AS pct_matched,
+       CASE WHEN total_requests > 0 THEN open_requests / total_requests * 100 ELSE 0.0 END AS pct_open
+FROM figures"""

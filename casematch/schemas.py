@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 
@@ -41,6 +41,9 @@ VIOLATION_COUNTS = _s(("service_request_id", StringType()), ("opa_account_num",
                       ("updated_at", TimestampType()))
 MATCH_COUNTS = _s(("service_request_id", StringType()), ("opa_account_num", StringType()),
                   ("violation_count", LongType()))
+RESOLVED_REQUESTS = _s(("service_request_id", StringType()), ("opa_account_num", StringType()),
+                       ("requested_datetime", TimestampType()))
+VIOLATION_SUMS = _s(("opa_account_num", StringType()), ("t", TimestampType()), ("n", LongType()))
 OUTCOME_SUMMARY = StructType([
     StructField("total_requests", LongType(), True),
     StructField("matched_requests", LongType(), True),
@@ -49,6 +52,13 @@ OUTCOME_SUMMARY = StructType([
     StructField("pct_open", DoubleType(), True),
 ])
 
+RUN_HISTORY = StructType(
+    [StructField("run_date", DateType(), True)]
+    + [StructField(n, LongType(), True) for n in (
+        "requests_read", "violations_read", "new_requests", "new_violations", "new_addresses",
+        "total_requests", "counts_written", "matched_requests", "open_requests")]
+    + [StructField("pct_matched", DoubleType(), True), StructField("pct_open", DoubleType(), True)])
+
 # Table name -> schema of the raw inputs a job folder holds.
 INPUT_SCHEMAS = {
     "service_requests": RAW_REQUESTS,

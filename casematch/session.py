@@ -9,6 +9,7 @@ such as tests.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -103,6 +104,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/casematch/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+def inputs_state_dir(spark: SparkSession, folder: str, job: str) -> str:
+    """The folder in which ``job`` keeps its state between runs over the tables in ``folder``.
+
+    It follows the names, sizes and times of the input files, so that tables
+    written anew under the same path begin with no state.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    files = sorted(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}" for f in found)
+    return f"{shared_dir(spark)}/casematch/state/{job}/{hashlib.sha256('|'.join(files).encode()).hexdigest()[:20]}"
+
+
 def to_utc(dt: datetime) -> datetime:
     """A timezone-aware UTC datetime; naive input is taken as UTC."""
     if dt.tzinfo is None:

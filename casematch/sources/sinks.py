@@ -31,6 +31,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none when there is no such folder."""
+    fs, hpath = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def finished_attempt(spark: SparkSession, stage_dir: str) -> str | None:
     """The first sub-folder of ``stage_dir`` (by name) whose write finished (_SUCCESS)."""
     fs, hpath = _fs(spark, stage_dir)

@@ -4,17 +4,12 @@ Both raw feeds arrive as one stream of tagged rows. Each micro-batch:
 
 1. loads its new request and violation keys first-wins (as the ingest
    streams do) into batch-partitioned tables;
-2. counts, for each new resolved request, every stored violation strictly
-   later on its parcel;
-3. for stored requests on the parcels of the new violations, adds the new
-   violations strictly later than them to their current count;
-4. appends the changed count rows; the counts table is the newest row per
-   request.
+2. adds those rows to the running counts, which read and count again only
+   the parcels that the batch touches.
 
 Violations are never changed after loading and the address cache is held
-fixed, so adding the new violations' contribution keeps every count exact,
-whatever the batch split, and a late request sees all violations stored
-before it.
+fixed, so every count stays exact whatever the batch split, and a late request
+sees all violations stored before it.
 """
 
 from __future__ import annotations
@@ -27,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casematch import schemas
 from casematch.operators import enrich, loads, temporal
-from casematch.streaming.batch_tables import latest_per_key, read_batches, write_batch
+from casematch.plans import running_counts
+from casematch.streaming.batch_tables import read_batches, write_batch
 from casematch.streaming.ingest import first_wins_batch, new_keys
 
 
@@ -54,7 +50,7 @@ def start_counts(spark: SparkSession, requests_landing: str, violations_landing:
                  max_files_per_trigger: int | None = None, request_glob: str | None = None,
                  violation_glob: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the counting stream; tables go under ``out_root``."""
-    req_table, vio_table, cnt_table = f"{out_root}/requests", f"{out_root}/violations", f"{out_root}/counts"
+    req_table, vio_table = f"{out_root}/requests", f"{out_root}/violations"
     cache = cache.select("address", "opa_account_num")
 
     def apply(batch_df: DataFrame, batch_id: int) -> None:
@@ -66,26 +62,12 @@ def start_counts(spark: SparkSession, requests_landing: str, violations_landing:
         write_batch(new_keys(s, "violations", first_wins_batch("violations", raw_vio, start, end, None),
                              vio_table, batch_id), vio_table, batch_id)
 
-        reqs = read_batches(s, req_table, schemas.REQUESTS, before=batch_id + 1)
-        vios = read_batches(s, vio_table, schemas.VIOLATIONS, before=batch_id + 1)
-        new_reqs = enrich.attach_parcel(reqs.where(F.col("batch") == batch_id).drop("batch"), cache)
-        new_vios = vios.where(F.col("batch") == batch_id).drop("batch")
-        old_reqs = enrich.attach_parcel(reqs.where(F.col("batch") < batch_id).drop("batch"), cache)
-
-        fresh = temporal.count_later_violations(new_reqs, vios.drop("batch"), bucket_seconds)
-        touched = old_reqs.join(new_vios.select("opa_account_num").distinct(), "opa_account_num", "left_semi")
-        delta = temporal.count_later_violations(touched, new_vios, bucket_seconds)
-        raised = delta.where(F.col("violation_count") > 0)
-        # Only the raised requests' earlier rows are read back from the log.
-        earlier = read_batches(s, cnt_table, schemas.MATCH_COUNTS, before=batch_id).join(
-            raised.select("service_request_id"), "service_request_id", "left_semi")
-        current = latest_per_key(earlier, "service_request_id")
-        bumped = (raised
-                  .join(current.select("service_request_id", F.col("violation_count").alias("old")),
-                        "service_request_id", "left")
-                  .select("service_request_id", "opa_account_num",
-                          (F.coalesce("old", F.lit(0)) + F.col("violation_count")).alias("violation_count")))
-        write_batch(fresh.unionByName(bumped), cnt_table, batch_id)
+        def new_rows(table: str, schema) -> DataFrame:
+            return read_batches(s, table, schema, before=batch_id + 1).where(F.col("batch") == batch_id).drop("batch")
+
+        running_counts.RunningCounts(s, f"{out_root}/state", bucket_seconds=bucket_seconds).add(
+            enrich.attach_parcel(new_rows(req_table, schemas.REQUESTS), cache),
+            new_rows(vio_table, schemas.VIOLATIONS), step=batch_id)
 
     w = (tagged_stream(spark, requests_landing, violations_landing, max_files_per_trigger,
                        request_glob, violation_glob)
@@ -95,7 +77,5 @@ def start_counts(spark: SparkSession, requests_landing: str, violations_landing:
 
 
 def current_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """The counts table: the newest row per request."""
-    return latest_per_key(read_batches(spark, f"{out_root}/counts", schemas.MATCH_COUNTS),
-                          "service_request_id").select("service_request_id", "opa_account_num",
-                                                       F.col("violation_count").cast("long"))
+    """The counts table: one row per resolved request."""
+    return running_counts.RunningCounts(spark, f"{out_root}/state").counts.read()
