@@ -134,9 +134,8 @@ def page_by_key(table: DataFrame, key: str, offset: int, limit: int,
     ``small_page``) this is a top-k: every partition sends at most that many
     rows to one merge task. Deeper pages are ranked without any single task
     seeing more than one range partition: the table is range-partitioned by
-    key and stored with each row's range number (so ranges stay fixed),
-per-partition row counts (one
-    row per partition) give each range its starting position, and only the
+    key and stored with each row's range number (so ranges stay fixed), row
+    counts (one row per range) give each range its starting position, and only the
     ranges overlapping the page are numbered.
     """
     if offset + limit <= small_page:

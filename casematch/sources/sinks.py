@@ -67,11 +67,6 @@ def ensure_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return read_path(spark, path, schema)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a table. The default refuses to replace an existing path."""
-    df.write.mode(mode).parquet(path)
-
-
 def insert_if_absent(spark: SparkSession, batch: DataFrame, target_path: str,
                      key: str | list[str], schema) -> DataFrame:
     """Append the rows of ``batch`` whose key the target lacks; return the target.
