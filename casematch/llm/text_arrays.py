@@ -14,6 +14,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+PART = 1 << 17         # bytes of text hashed at once
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -107,7 +108,17 @@ def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, A-Z lower-cased, and the number of the first word of each row (and the total)."""
+    """Hashes of all words, A-Z lower-cased, and the number of the first word of each row (and the total).
+
+    Words are hashed in parts of about PART bytes, so that the wide arrays behind the hashes stay small for any text.
+    """
     data, rows = text_bytes(column)
     starts, ends, first = find_words(data, rows)
-    return span_hash(prefix_hash(LOWER[data]), starts, ends), first
+    hashes, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        begin = starts[at]
+        stop = max(at + 1, int(np.searchsorted(ends, begin + PART, "right")))
+        prefix = prefix_hash(LOWER[data[begin:ends[stop - 1]]])
+        hashes[at:stop] = span_hash(prefix, starts[at:stop] - begin, ends[at:stop] - begin)
+        at = stop
+    return hashes, first
