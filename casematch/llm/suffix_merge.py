@@ -7,9 +7,10 @@
 2. *Transforms.* The other segments of shared anchors meet by anchor (with half
    of the rest of the window). In a task they form shards with a transform each.
 3. *Merge.* The shards' transforms are merged by refining their interleave: one
-   stable pass over the merged symbols sorts all suffixes by one more byte, and
+   stable pass over the merged symbols sorts the suffixes by one more byte, and
    never sorts a shard again. Borders between blocks of equal prefixes are carried
-   along; blocks of two or more left after ``length`` passes are the repeats.
+   along, and a block of one suffix is settled and left out of later passes. The
+   blocks left after ``length`` passes are the repeats.
 
 A passage that very many texts share puts a segment of each under one key. Keys
 with more than ``KEY_BYTES`` are not merged in one task: the hashes of their
@@ -30,8 +31,10 @@ from casematch.llm.text_arrays import mix, prefix_hash, small_batches, span_hash
 from casematch.session import ship_package
 from casematch.sources.sinks import store
 
+PIECE = 1 << 18        # bytes of text searched for segments at once
 SHARD = 1 << 15        # bytes of text in one transform
 MERGED = 1 << 17       # bytes of text merged at once; segments that can match are never parted
+PACKED = 7             # symbols of 9 bits that fit a signed 64-bit number
 KEY_BYTES = 1 << 20    # bytes of the segments of one key that a task merges at most
 
 
@@ -67,12 +70,19 @@ def find_segments(data: np.ndarray, rows: np.ndarray, length: int) -> dict[str,
 
 
 def _segments(length: int, full: bool):
+    """Segments of every text; a text longer than PIECE is read in pieces that share ``length`` - 1 bytes.
+
+    A border between pieces parts a segment, but every window still lies in exactly one segment.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in small_batches(batches, "text"):
-            s = find_segments(*text_bytes(b.column("text")), length)
-            row = s.pop("row")
-            yield pa.RecordBatch.from_pydict({"anchor": s["anchor"]} if not full else
-                                             {"id": b.column("id").take(pa.array(row)), **s})
+        for b in small_batches(batches, "text", PIECE):
+            data, rows = text_bytes(b.column("text"))
+            for a in range(0, len(data) if b.num_rows == 1 else 1, PIECE):
+                piece = data[a:a + PIECE + length - 1] if b.num_rows == 1 else data
+                s = find_segments(piece, np.minimum(rows, len(piece)), length)
+                row = s.pop("row")
+                yield pa.RecordBatch.from_pydict({"anchor": s["anchor"]} if not full else {
+                    "id": b.column("id").take(pa.array(row)), **s, **{c: s[c] + a for c in ("start", "end", "at")}})
     return run
 
 
@@ -83,39 +93,53 @@ def transform(texts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """
     n = len(texts)
     begins = np.concatenate([[0], ends[:-1]])
-    after = np.arange(1, n + 1)
-    after[ends - 1] = begins
+    after_one = np.arange(1, n + 1)
+    after_one[ends - 1] = begins
+    after = after_one
     before = np.arange(-1, n - 1)
     before[begins] = ends - 1
-    rank, size, longest = texts.astype(np.int64), 1, int((ends - begins).max())
-    while size < longest:                          # each pass doubles the length that ranks compare
-        pair = rank * (n + 257) + rank[after]
-        order = np.argsort(pair, kind="stable")
+    pair, size, longest = texts.astype(np.int64), 1, int((ends - begins).max())
+    for _ in range(PACKED - 1):                    # the first symbols of a rotation in one number
+        pair, size = (pair << 9) | texts[after], size + 1
+        after = after_one[after]
+    while True:                                    # each pass doubles the length that ranks compare
+        order = np.argsort(pair)
         rank = np.empty(n, np.int64)
         rank[order] = np.concatenate([[0], np.cumsum(np.diff(pair[order]) != 0)])
+        if size >= longest or rank[order[-1]] == n - 1:
+            break
+        pair = rank * n + rank[after]
         after, size = after[after], 2 * size
     order = np.argsort(rank, kind="stable")
     return order, texts[before[order]]
 
 
-def merge_transforms(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave of the shards' transforms sorted by ``depth`` symbols, and where blocks of equal prefixes begin."""
-    source = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(s) for s in shards])
-    source = source.astype(np.uint8) if len(shards) < 256 else source
+def merge_transforms(shards: list[np.ndarray], depth: int) -> np.ndarray:
+    """Suffixes of the shards whose first ``depth`` symbols begin another suffix too, in merged order.
+
+    A suffix is named by its place in the shards' orders, one shard after the other. A block of equal prefixes with one
+    suffix is settled: no longer prefix that ends in it can repeat, so later passes leave it out. So are prefixes that
+    run over the end of a text.
+    """
     symbols = np.concatenate(shards)
-    border = np.zeros(len(source), bool)
-    border[0] = True
-    merged = np.empty_like(symbols)
+    longer = np.empty(len(symbols), np.int32)      # the suffix that begins one symbol earlier
+    begin = 0
+    for shard in shards:
+        longer[begin + np.argsort(shard, kind="stable")] = np.arange(begin, begin + len(shard), dtype=np.int32)
+        begin += len(shard)
+    merged = np.arange(len(symbols), dtype=np.int32)
+    border = merged == 0
     for _ in range(depth):
-        merged[np.argsort(source, kind="stable")] = symbols   # each shard's symbols keep their order
-        order = np.argsort(merged, kind="stable")
+        symbol = symbols[merged]
+        order = np.argsort(symbol, kind="stable")[np.count_nonzero(symbol == 0):]
         block = np.cumsum(border, dtype=np.int32)[order]
-        symbol = merged[order]
+        symbol = symbol[order]
+        border = np.ones(len(order), bool)
         border[1:] = (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1])
-        source = source[order]
-        if border.all():
-            break
-    return source, border
+        open_ = ~border
+        open_[:-1] |= ~border[1:]
+        merged, border = longer[merged[order[open_]]], border[open_]
+    return merged
 
 
 def repeated_starts(segments: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,13 +159,8 @@ def repeated_starts(segments: list[bytes], length: int) -> tuple[np.ndarray, np.
         shards.append(bwt)
         owner.append(np.repeat(members, sizes[members] + 1)[order])
         offset.append((np.arange(len(text)) - np.repeat(ends - sizes[members] - 1, sizes[members] + 1))[order])
-    source, border = merge_transforms(shards, length)
-    place = np.argsort(source, kind="stable")      # merged places of the first shard's suffixes, then the second's
-    who, where = np.empty(len(source), np.int64), np.empty(len(source), np.int64)
-    who[place], where[place] = np.concatenate(owner), np.concatenate(offset)
-    twice = ~border | ~np.append(border[1:], True)
-    twice &= where + length <= sizes[who]
-    return who[twice], where[twice]
+    twice = merge_transforms(shards, length)
+    return np.concatenate(owner)[twice], np.concatenate(offset)[twice]
 
 
 def _cut(length: int):
