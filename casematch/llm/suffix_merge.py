@@ -7,7 +7,7 @@
 2. *Transforms.* The other segments of shared anchors meet by anchor (with half
    of the rest of the window). In a task they form shards with a transform each.
 3. *Merge.* The shards' transforms are merged by refining their interleave: one
-   stable pass over the merged symbols sorts the suffixes by one more byte, and
+   stable pass over the merged symbols sorts the suffixes by two more bytes, and
    never sorts a shard again. Borders between blocks of equal prefixes are carried
    along, and a block of one suffix is settled and left out of later passes. The
    blocks left after ``length`` passes are the repeats.
@@ -127,10 +127,12 @@ def merge_transforms(shards: list[np.ndarray], depth: int) -> np.ndarray:
     for shard in shards:
         longer[begin + np.argsort(shard, kind="stable")] = np.arange(begin, begin + len(shard), dtype=np.int32)
         begin += len(shard)
+    single = symbols.astype(np.uint16)
+    double = np.where((symbols > 0) & (symbols[longer] > 0), single[longer] << 8 | single, 0).astype(np.uint16)
     merged = np.arange(len(symbols), dtype=np.int32)
     border = merged == 0
-    for _ in range(depth):
-        symbol = symbols[merged]
+    for before, longer in [(double, longer[longer])] * (depth // 2) + [(single, longer)] * (depth % 2):
+        symbol = before[merged]
         order = np.argsort(symbol, kind="stable")[np.count_nonzero(symbol == 0):]
         block = np.cumsum(border, dtype=np.int32)[order]
         symbol = symbol[order]
