@@ -1,6 +1,6 @@
 """Quality rules: a few counts per text, then a hashed n-gram likelihood ratio.
 
-Words and word pairs are hashed into buckets. Bucket frequencies over trusted
+Words (n-grams of the lengths in NGRAMS) are hashed into buckets. Bucket frequencies over trusted
 documents and over the whole corpus give two multinomials; a document's score
 is the mean log ratio of its n-grams under the two, so length does not matter.
 A document is kept when it passes the base rules and its score is not below a
