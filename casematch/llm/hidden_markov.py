@@ -7,7 +7,9 @@ pass sums expected counts over all partitions. Scores are exact likelihoods of
 whole texts by the scaled forward recursion.
 
 Texts are first turned into blocks of word numbers, each with its own small
-vocabulary; later steps read those instead of the text.
+vocabulary; later steps read those instead of the text. Blocks never move
+between tasks: counts of frequent words are broadcast, and only the other words
+of a text are joined with the word counts.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from casematch.sources.sinks import store
 
 CLASSES = 1 << 13          # word classes; then come the symbols for unknown words and for the end of a text
 UNKNOWN, END = CLASSES, CLASSES + 1
-PIECE = 128                # tokens per training sequence
+PIECE = 128                # tokens that one training sequence counts
+CONTEXT = 16               # further tokens read on both sides of it, so that states settle before it and moves cross its ends
 BLOCK = "block long, id array<long>, held array<boolean>, start array<long>, words binary, tokens binary"
 
 
@@ -70,29 +73,37 @@ def _training_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pydict({"word": x["words"][count > 0].view(np.int64), "c": count[count > 0]})
 
 
-def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for x in _rows(batches):
-        n = len(x["words"])
-        yield pa.RecordBatch.from_pydict({"block": np.full(n, x["block"]), "nth": np.arange(n, dtype=np.int32),
-                                          "word": x["words"].view(np.int64)})
-
-
 def with_ends(symbols: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of all texts with END after each, and the new starts."""
     return np.insert(symbols, start[1:], END), start + np.arange(len(start))
 
 
+def training_pieces(start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First token read, number read, and the span counted (relative to the first) of every piece of the texts."""
+    n = np.diff(start)
+    per_text = -(-n // PIECE)
+    text = np.repeat(np.arange(len(n)), per_text)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+    own = start[text] + nth * PIECE
+    done = np.minimum(own + PIECE, start[text + 1])
+    first = np.maximum(own - CONTEXT, start[text])
+    return first, np.minimum(done + CONTEXT, start[text + 1]) - first, own - first, done - first
+
+
 def expected_counts(model: Model, symbols: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Forward-backward over pieces of the texts: expected first states, moves and emissions, end to end."""
+    """Forward-backward over pieces of the texts: expected first states, moves and emissions, end to end.
+
+    Every token and every move is counted once, in the piece that owns it. Only the first piece of a text counts a
+    first state; the others take theirs from the tokens before them.
+    """
     k = len(model.first)
-    pieces = np.concatenate([np.arange(a, b, PIECE) for a, b in zip(start[:-1], start[1:])] or [np.empty(0, int)])
-    sizes = np.diff(np.append(pieces, start[-1]))
+    pieces, sizes, begin, done = training_pieces(start)
     order = np.argsort(-sizes, kind="stable")
-    pieces, sizes = pieces[order], sizes[order]
+    pieces, sizes, begin, done = pieces[order], sizes[order], begin[order], done[order]
     out = [np.zeros(k), np.zeros((k, k)), np.zeros((len(model.emit), k))]
     move, emit = model.move.astype(np.float32), model.emit.astype(np.float32)
     for a in range(0, len(pieces), 2048):   # bounds the memory for the state probabilities
-        p, n = pieces[a:a + 2048], sizes[a:a + 2048]
+        p, n, own, stop = (x[a:a + 2048] for x in (pieces, sizes, begin, done))
         active = [int((n > t).sum()) for t in range(n[0])]
         seen = [emit[symbols[p[:m] + t]] for t, m in enumerate(active)]
         ahead, scale = [], []
@@ -105,13 +116,14 @@ def expected_counts(model: Model, symbols: np.ndarray, start: np.ndarray) -> np.
             m = active[t]
             if len(back) < m:   # pieces that end here
                 back = np.concatenate([back, np.ones((m - len(back), k), np.float32)])
-            here = ahead[t] * back
+            counted = ((own[:m] <= t) & (t < stop[:m])).astype(np.float32)[:, None]
+            here = ahead[t] * back * counted
             shown.append((symbols[p[:m] + t], here))
             if t == 0:
                 out[0] += here.sum(axis=0)
             else:
                 arriving = seen[t] * back / scale[t]
-                out[1] += model.move * (ahead[t - 1][:m].T @ arriving)
+                out[1] += model.move * (ahead[t - 1][:m].T @ (arriving * counted))
                 back = arriving @ move.T
         which, weight = (np.concatenate(x) for x in zip(*shown))
         for state in range(k):
@@ -148,15 +160,32 @@ def log_likelihoods(model: Model, symbols: np.ndarray, start: np.ndarray) -> np.
     return sums[start[1:]] - sums[start[:-1]]
 
 
+def some_texts(symbols: np.ndarray, start: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of the texts for which ``which`` is true, end to end, and their starts."""
+    n = np.diff(start)
+    return symbols[np.repeat(which, n)], np.concatenate([[0], np.cumsum(n[which])])
+
+
+def _sums(values: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[start])
+
+
+def _gains(model: Model, class_log: np.ndarray, symbols: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """What the order of the word classes adds to each text's score by word counts alone."""
+    return log_likelihoods(model, symbols, start) - _sums(class_log[symbols], start)
+
+
 def score_texts(docs: DataFrame, states: int = 6, passes: int = 2, id_col: str = "doc_id", text_col: str = "text",
-                held_col: str = "held_out") -> DataFrame:
+                held_col: str = "held_out", listed: int = 1 << 22) -> DataFrame:
     """Train on the rows where ``held_col`` is not true and score all rows.
 
     Returns ``id_col``, ``held_col``, n_tokens (words and one end), n_known
     (tokens seen in training), train_tokens, base_score (log10 probability by
     smoothed word counts) and score (by the model). A null or empty text is only
     an end. Words are compared with A-Z lower-cased. Without training rows both
-    models know no word.
+    models know no word. Words that make up at least one in ``listed`` training
+    tokens are broadcast with their counts, so there are at most ``listed`` of
+    them; the result does not depend on it.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -179,9 +208,8 @@ def score_texts(docs: DataFrame, states: int = 6, passes: int = 2, id_col: str =
     unigram = mass / mass.sum()
 
     def learn(x: dict, model: Model) -> np.ndarray:
-        keep = np.repeat(~x["held"], np.diff(x["start"]))
-        symbols = (x["words"] & np.uint64(CLASSES - 1)).astype(np.int64)[x["tokens"][keep]]
-        start = np.concatenate([[0], np.cumsum(np.diff(x["start"])[~x["held"]])])
+        tokens, start = some_texts(x["tokens"], x["start"], ~x["held"])
+        symbols = (x["words"] & np.uint64(CLASSES - 1)).astype(np.int64)[tokens]
         return expected_counts(model, *with_ends(symbols, start)) if len(start) > 1 else np.zeros(cells)
 
     # Start from random leanings of the states, settled on one block with training text; then every pass covers all training text.
@@ -209,27 +237,70 @@ def score_texts(docs: DataFrame, states: int = 6, passes: int = 2, id_col: str =
         sums[found["cell"].to_numpy()] = found["value"].to_numpy()
         model = improved(sums, states, unigram)
 
-    final = spark.sparkContext.broadcast((model, np.log10(np.maximum(mass, 0.5) / whole)))
+    frequent = counts.where(F.col("c") * listed >= int(total)).orderBy("word").toArrow()
+    final = spark.sparkContext.broadcast((model, np.log10(np.maximum(mass, 0.5) / whole),
+                                          np.append(frequent["word"].to_numpy(), np.iinfo(np.int64).max),
+                                          np.append(frequent["c"].to_numpy(), 0)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, class_log = final.value
+    def first_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, class_log, listed_words, listed_counts = final.value
         for x in _rows(batches):
-            count = np.zeros(len(x["words"]), np.int64)
-            if x["row"].column("nth")[0].as_py() is not None:
-                count[x["row"].column("nth")[0].values.to_numpy()] = x["row"].column("c")[0].values.to_numpy()
-            symbol = np.where(count > 0, (x["words"] & np.uint64(CLASSES - 1)).astype(np.int64), UNKNOWN)
-            word_log = np.log10((count + 0.5) / whole)
-            symbols, start = with_ends(symbol[x["tokens"]], x["start"])
-            base = np.insert(word_log[x["tokens"]], x["start"][1:], class_log[END])
-            known = np.insert(count[x["tokens"]] > 0, x["start"][1:], ends > 0)
-            sums = [np.diff(np.concatenate([[0], np.cumsum(v)])[start]) for v in (base, known, base - class_log[symbols])]
-            yield pa.RecordBatch.from_pydict({
-                "id": x["ids"], "held": x["held"], "n_tokens": np.diff(start), "n_known": sums[1].astype(np.int64),
-                "base_score": sums[0], "score": sums[2] + log_likelihoods(model, symbols, start)})
+            words, tokens, bounds = x["words"].view(np.int64), x["tokens"], x["start"]
+            at = np.searchsorted(listed_words, words)
+            count = np.where(listed_words[at] == words, listed_counts[at], 0)
+            symbols, start = with_ends((words & (CLASSES - 1))[tokens], bounds)
+            base = np.insert(np.where(count > 0, np.log10((count + 0.5) / whole), 0.0)[tokens], bounds[1:], class_log[END])
+            known = np.insert(count[tokens] > 0, bounds[1:], ends > 0)
+            rare = np.flatnonzero(count[tokens] == 0)
+            text = np.searchsorted(bounds, rare, "right") - 1
+            trained = np.bincount(tokens, np.repeat(~x["held"], np.diff(bounds)), len(words)) > 0
+            waits = np.bincount(text[~trained[tokens[rare]]], minlength=len(x["ids"])) > 0
+            gain = np.full(len(waits), np.nan)
+            gain[~waits] = _gains(model, class_log, *some_texts(symbols, start, ~waits))
+            part = np.searchsorted(text, np.arange(len(bounds)))
+
+            def waiting(values: np.ndarray, ends_at: np.ndarray) -> pa.Array:
+                return pa.array([values[a:b].tobytes() if w else None
+                                 for w, a, b in zip(waits, ends_at[:-1], ends_at[1:])], pa.binary())
 
-    seen = (blocks.mapInArrow(_vocabulary, "block long, nth int, word long").join(counts, "word")
-            .groupBy("block").agg(F.collect_list("nth").alias("nth"), F.collect_list("c").alias("c")))
-    scored = (blocks.join(seen, "block", "left")
-              .mapInArrow(score, "id long, held boolean, n_tokens long, n_known long, base_score double, score double"))
+            yield pa.RecordBatch.from_pydict({
+                "block": np.full(len(waits), x["block"]), "nth": np.arange(len(waits), dtype=np.int32), "id": x["ids"],
+                "held": x["held"], "n_tokens": np.diff(start), "n_known": _sums(known, start).astype(np.int64),
+                "base_score": _sums(base, start), "gain": pa.array(gain, mask=waits),
+                "rare": pa.ListArray.from_arrays(part.astype(np.int32), words[tokens[rare]]),
+                "places": waiting((rare - bounds[text]).astype(np.int32), part),
+                "symbols": waiting(symbols.astype(np.uint16), start)})
+
+    def last_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, class_log = final.value[:2]
+        for b in small_batches(batches, "symbols"):
+            gain = b.column("gain").to_numpy(zero_copy_only=False).copy()
+            waits = np.flatnonzero(np.isnan(gain))
+            texts = []
+            for i in waits.tolist():
+                symbols = np.frombuffer(b.column("symbols")[i].as_py(), np.uint16).astype(np.int64)
+                places = np.frombuffer(b.column("places")[i].as_py(), np.int32)
+                symbols[places[np.isin(b.column("rare")[i].values.to_numpy(), b.column("unknown")[i].values.to_numpy())]] = UNKNOWN
+                texts.append(symbols)
+            if texts:
+                gain[waits] = _gains(model, class_log, np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+            yield pa.RecordBatch.from_arrays(
+                [*(b.column(c) for c in ("id", "held", "n_tokens", "n_known", "base_score")),
+                 pa.array(b.column("base_score").to_numpy() + gain)],
+                names=["id", "held", "n_tokens", "n_known", "base_score", "score"])
+
+    # Counts of the words that are not broadcast come by a join; texts whose words may be unknown are scored after it.
+    result = "id long, held boolean, n_tokens long, n_known long, base_score double"
+    texts = store(blocks.mapInArrow(first_scores, f"block long, nth int, {result}, gain double, rare array<long>, "
+                                                  "places binary, symbols binary"), "first_scores")
+    share = F.log10((F.coalesce("c", F.lit(0)) + 0.5) / F.lit(float(whole)))
+    added = (texts.select("block", "nth", F.explode("rare").alias("word")).join(counts, "word", "left")
+             .groupBy("block", "nth").agg(F.sum(share).alias("more"), F.count("c").alias("more_known"),
+                                          F.collect_set(F.when(F.col("c").isNull(), F.col("word"))).alias("unknown")))
+    scored = (texts.withColumn("rare", F.when(F.col("gain").isNull(), F.col("rare"))).join(added, ["block", "nth"], "left")
+              .select("id", "held", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+                      (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
+                      "gain", "rare", "places", "symbols", "unknown")
+              .mapInArrow(last_scores, f"{result}, score double"))
     return scored.select(F.col("id").alias(id_col), F.col("held").alias(held_col), "n_tokens", "n_known",
                          F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")
