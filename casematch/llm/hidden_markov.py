@@ -6,10 +6,9 @@ counts cover the whole training text and stay a distributed table. Each training
 pass sums expected counts over all partitions. Scores are exact likelihoods of
 whole texts by the scaled forward recursion.
 
-Texts are first turned into blocks of word numbers, each with its own small
-vocabulary; later steps read those instead of the text. Blocks never move
-between tasks: counts of frequent words are broadcast, and only the other words
-of a text are joined with the word counts.
+Every pass reads the texts again and hashes their words, which costs less than
+storing and moving them in another form. Counts of frequent words are broadcast;
+only the other words of a text are joined with the word counts.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ CLASSES = 1 << 13          # word classes; then come the symbols for unknown wor
 UNKNOWN, END = CLASSES, CLASSES + 1
 PIECE = 128                # tokens that one training sequence counts
 CONTEXT = 16               # further tokens read on both sides of it, so that states settle before it and moves cross its ends
-BLOCK = "block long, id array<long>, held array<boolean>, start array<long>, words binary, tokens binary"
+SEED_TEXTS, SEED_LENGTH = 1000, 1 << 14    # most texts, and characters in each, that part the states before training
 
 
 class Model(NamedTuple):
@@ -41,36 +40,17 @@ class Model(NamedTuple):
     emit: np.ndarray
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
-    for b in small_batches(batches, "text", 4 << 20):
-        hashes, first = word_hashes(b.column("text"))
-        words, tokens = np.unique(hashes, return_inverse=True)
-        number += 1
-        yield pa.RecordBatch.from_pydict({
-            "block": pa.array([number]), "id": pa.array([b.column("id").to_pylist()], pa.list_(pa.int64())),
-            "held": pa.array([b.column("held").to_pylist()], pa.list_(pa.bool_())),
-            "start": pa.array([first], pa.list_(pa.int64())), "words": pa.array([words.tobytes()], pa.binary()),
-            "tokens": pa.array([tokens.astype(np.int32).tobytes()], pa.binary())})
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows in small batches, the hashes of all their words and the first word of each row (and the total)."""
+    for b in small_batches(batches, "text"):
+        hashes, start = word_hashes(b.column("text"))
+        yield b, hashes.view(np.int64), start
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Blocks one at a time, arrays as numpy."""
-    for b in batches:
-        for i in range(b.num_rows):
-            row = b.slice(i, 1)
-            get = lambda c: row.column(c)[0]
-            yield {"block": get("block").as_py(), "ids": get("id").values, "start": get("start").values.to_numpy(),
-                   "held": get("held").values.to_numpy(zero_copy_only=False).astype(bool), "row": row,
-                   "words": np.frombuffer(get("words").as_py(), np.uint64),
-                   "tokens": np.frombuffer(get("tokens").as_py(), np.int32)}
-
-
-def _training_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for x in _rows(batches):
-        weight = np.repeat(~x["held"], np.diff(x["start"]))
-        count = np.bincount(x["tokens"], weight, len(x["words"])).astype(np.int64)
-        yield pa.RecordBatch.from_pydict({"word": x["words"][count > 0].view(np.int64), "c": count[count > 0]})
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, hashes, _ in _hashed(batches):
+        words, count = np.unique(hashes, return_counts=True)
+        yield pa.RecordBatch.from_pydict({"word": words, "c": count})
 
 
 def with_ends(symbols: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,10 +171,10 @@ def score_texts(docs: DataFrame, states: int = 6, passes: int = 2, id_col: str =
     ship_package(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(F.col(held_col), F.lit(False)).alias("held"))
-    blocks = store(rows.mapInArrow(_blocks, BLOCK), "blocks")
-    counts = store(blocks.mapInArrow(_training_counts, "word long, c long").groupBy("word").agg(F.sum("c").alias("c")),
+    training = rows.where(~F.col("held")).select("id", "text")
+    counts = store(training.mapInArrow(_word_counts, "word long, c long").groupBy("word").agg(F.sum("c").alias("c")),
                    "word_counts")
-    ends = blocks.select(F.sum(F.size(F.filter("held", lambda h: ~h)))).first()[0] or 0
+    ends = training.count()
     per_class = np.zeros((2, CLASSES + 2))
     for r in (counts.groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("k"))
               .agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("v")).collect()):
@@ -207,33 +187,33 @@ def score_texts(docs: DataFrame, states: int = 6, passes: int = 2, id_col: str =
     whole = total + 0.5 * (distinct + 1)
     unigram = mass / mass.sum()
 
-    def learn(x: dict, model: Model) -> np.ndarray:
-        tokens, start = some_texts(x["tokens"], x["start"], ~x["held"])
-        symbols = (x["words"] & np.uint64(CLASSES - 1)).astype(np.int64)[tokens]
-        return expected_counts(model, *with_ends(symbols, start)) if len(start) > 1 else np.zeros(cells)
+    def learn(batches: Iterator[pa.RecordBatch], model: Model) -> np.ndarray:
+        sums = np.zeros(cells)
+        for _, hashes, start in _hashed(batches):
+            sums += expected_counts(model, *with_ends(hashes & (CLASSES - 1), start))
+        return sums
 
-    # Start from random leanings of the states, settled on one block with training text; then every pass covers all training text.
+    # Start from random leanings of the states, settled on a few texts; then every pass covers all training text.
     cells = states + states * states + len(unigram) * states
     rng = np.random.default_rng(0)
     model = improved(np.concatenate([np.ones(states), (np.eye(states) * 50 + 1).ravel(),
                                      (unigram[:, None] * 1e4 * rng.gamma(1.0, 1.0, (len(unigram), states))).ravel()]),
                      states, unigram)
-    for x in _rows(blocks.where(F.exists("held", lambda h: ~h)).orderBy("block").limit(1).toArrow().to_batches()):
-        for _ in range(12):
-            model = improved(learn(x, model), states, unigram)
+    few = (training.where(F.length("text") <= SEED_LENGTH).orderBy(F.xxhash64("id", "text"), "id").limit(SEED_TEXTS)
+           .toArrow())
+    for _ in range(12 if few.num_rows else 0):
+        model = improved(learn(few.to_batches(), model), states, unigram)
     for _ in range(passes):
         now = spark.sparkContext.broadcast(model)
 
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(cells)
-            for x in _rows(batches):
-                sums += learn(x, now.value)
+            sums = learn(batches, now.value)
             at = np.flatnonzero(sums)
             yield pa.RecordBatch.from_pydict({"cell": at, "value": sums[at]})
 
         sums = np.zeros(cells)
-        found = (blocks.select("block", "id", "held", "start", "words", "tokens")
-                 .mapInArrow(partial, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow())
+        found = (training.mapInArrow(partial, "cell long, value double").groupBy("cell")
+                 .agg(F.sum("value").alias("value")).toArrow())
         sums[found["cell"].to_numpy()] = found["value"].to_numpy()
         model = improved(sums, states, unigram)
 
@@ -244,8 +224,10 @@ def score_texts(docs: DataFrame, states: int = 6, passes: int = 2, id_col: str =
 
     def first_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, class_log, listed_words, listed_counts = final.value
-        for x in _rows(batches):
-            words, tokens, bounds = x["words"].view(np.int64), x["tokens"], x["start"]
+        done = TaskContext.get().partitionId() << 40
+        for b, hashes, bounds in _hashed(batches):
+            words, tokens = np.unique(hashes, return_inverse=True)
+            held = b.column("held").to_numpy(zero_copy_only=False).astype(bool)
             at = np.searchsorted(listed_words, words)
             count = np.where(listed_words[at] == words, listed_counts[at], 0)
             symbols, start = with_ends((words & (CLASSES - 1))[tokens], bounds)
@@ -253,23 +235,24 @@ def score_texts(docs: DataFrame, states: int = 6, passes: int = 2, id_col: str =
             known = np.insert(count[tokens] > 0, bounds[1:], ends > 0)
             rare = np.flatnonzero(count[tokens] == 0)
             text = np.searchsorted(bounds, rare, "right") - 1
-            trained = np.bincount(tokens, np.repeat(~x["held"], np.diff(bounds)), len(words)) > 0
-            waits = np.bincount(text[~trained[tokens[rare]]], minlength=len(x["ids"])) > 0
+            trained = np.bincount(tokens, np.repeat(~held, np.diff(bounds)), len(words)) > 0
+            waits = np.bincount(text[~trained[tokens[rare]]], minlength=b.num_rows) > 0
             gain = np.full(len(waits), np.nan)
             gain[~waits] = _gains(model, class_log, *some_texts(symbols, start, ~waits))
             part = np.searchsorted(text, np.arange(len(bounds)))
 
             def waiting(values: np.ndarray, ends_at: np.ndarray) -> pa.Array:
-                return pa.array([values[a:b].tobytes() if w else None
-                                 for w, a, b in zip(waits, ends_at[:-1], ends_at[1:])], pa.binary())
+                return pa.array([values[i:j].tobytes() if w else None
+                                 for w, i, j in zip(waits, ends_at[:-1], ends_at[1:])], pa.binary())
 
             yield pa.RecordBatch.from_pydict({
-                "block": np.full(len(waits), x["block"]), "nth": np.arange(len(waits), dtype=np.int32), "id": x["ids"],
-                "held": x["held"], "n_tokens": np.diff(start), "n_known": _sums(known, start).astype(np.int64),
-                "base_score": _sums(base, start), "gain": pa.array(gain, mask=waits),
+                "row": done + np.arange(b.num_rows), "id": b.column("id"), "held": b.column("held"),
+                "n_tokens": np.diff(start), "n_known": _sums(known, start).astype(np.int64), "base_score": _sums(base, start),
+                "gain": pa.array(gain, mask=waits),
                 "rare": pa.ListArray.from_arrays(part.astype(np.int32), words[tokens[rare]]),
                 "places": waiting((rare - bounds[text]).astype(np.int32), part),
                 "symbols": waiting(symbols.astype(np.uint16), start)})
+            done += b.num_rows
 
     def last_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, class_log = final.value[:2]
@@ -291,13 +274,13 @@ def score_texts(docs: DataFrame, states: int = 6, passes: int = 2, id_col: str =
 
     # Counts of the words that are not broadcast come by a join; texts whose words may be unknown are scored after it.
     result = "id long, held boolean, n_tokens long, n_known long, base_score double"
-    texts = store(blocks.mapInArrow(first_scores, f"block long, nth int, {result}, gain double, rare array<long>, "
-                                                  "places binary, symbols binary"), "first_scores")
+    texts = store(rows.mapInArrow(first_scores, f"row long, {result}, gain double, rare array<long>, "
+                                                "places binary, symbols binary"), "first_scores")
     share = F.log10((F.coalesce("c", F.lit(0)) + 0.5) / F.lit(float(whole)))
-    added = (texts.select("block", "nth", F.explode("rare").alias("word")).join(counts, "word", "left")
-             .groupBy("block", "nth").agg(F.sum(share).alias("more"), F.count("c").alias("more_known"),
-                                          F.collect_set(F.when(F.col("c").isNull(), F.col("word"))).alias("unknown")))
-    scored = (texts.withColumn("rare", F.when(F.col("gain").isNull(), F.col("rare"))).join(added, ["block", "nth"], "left")
+    added = (texts.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+             .groupBy("row").agg(F.sum(share).alias("more"), F.count("c").alias("more_known"),
+                                 F.collect_set(F.when(F.col("c").isNull(), F.col("word"))).alias("unknown")))
+    scored = (texts.withColumn("rare", F.when(F.col("gain").isNull(), F.col("rare"))).join(added, "row", "left")
               .select("id", "held", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
                       (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
                       "gain", "rare", "places", "symbols", "unknown")
