@@ -124,35 +124,3 @@ def get_by_keys(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
 def delete_by_keys(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """Rows whose key is not in ``keys``."""
     return table.join(keys.select(F.col(keys.columns[0]).alias(key)), key, "left_anti")
-
-
-def page_by_key(table: DataFrame, key: str, offset: int, limit: int,
-                small_page: int = 10_000, partitions: int | None = None) -> DataFrame:
-    """Rows ``offset+1 .. offset+limit`` in key order (text in code-point order).
-
-    Keys must be unique. For a page near the start (offset + limit up to
-    ``small_page``) this is a top-k: every partition sends at most that many
-    rows to one merge task. Deeper pages are ranked without any single task
-    seeing more than one range partition: the table is range-partitioned by
-    key and stored with each row's range number (so ranges stay fixed), row
-    counts (one row per range) give each range its starting position, and only the
-    ranges overlapping the page are numbered.
-    """
-    if offset + limit <= small_page:
-        return table.orderBy(F.col(key).asc()).offset(offset).limit(limit)
-
-    from casematch.sources.sinks import store
-    n = partitions or int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = store(table.repartitionByRange(n, F.col(key).asc()).withColumn("_pid", F.spark_partition_id()),
-                   "ranged")
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range partition: a window over it is tiny by construction.
-    starts = sizes.select("_pid", "_n", (F.coalesce(F.sum("_n").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_start"))
-    wanted = starts.where((F.col("_start") < offset + limit) & (F.col("_start") + F.col("_n") > offset))
-    idx = F.col("_start") + F.row_number().over(Window.partitionBy("_pid").orderBy(key))
-    cols = [c for c in table.columns]
-    return (ranged.join(F.broadcast(wanted.select("_pid", "_start")), "_pid")
-            .withColumn("_idx", idx)
-            .where((F.col("_idx") > offset) & (F.col("_idx") <= offset + limit))
-            .orderBy("_idx").select(*cols))

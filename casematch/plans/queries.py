@@ -19,6 +19,7 @@ from casematch.plans import history, jobs, running_counts
 from casematch.plans.inputs import DEFAULT_AS_OF, JobInputs
 from casematch.session import inputs_state_dir, new_run_dir
 from casematch.sources import pages as page_src
+from casematch.sources.paged_table import read_page, store_in_ranges
 from casematch.sources.sinks import ensure_table, insert_if_absent, store, upsert_to_new_version, write_text_lines
 from casematch.sources.tables import read_path
 
@@ -106,12 +107,19 @@ def delete_requests_by_key(spark: SparkSession, folder: str, keys: DataFrame | N
     return _written(spark, kept, "delete_requests_by_key", schemas.REQUESTS)
 
 
+def _page(spark: SparkSession, folder: str, name: str, schema, key: str) -> DataFrame:
+    """One page of a loaded table, which is stored in key order once for all pages."""
+    directory = store_in_ranges(spark, lambda: getattr(_in(spark, folder, reuse=False), name), key,
+                                inputs_state_dir(spark, folder, f"{name}_by_key"))
+    return read_page(directory, schema, key, PAGE_OFFSET, PAGE_LIMIT)
+
+
 def request_page(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.page_by_key(_in(spark, folder, reuse=False).requests, "service_request_id", PAGE_OFFSET, PAGE_LIMIT)
+    return _page(spark, folder, "requests", schemas.REQUESTS, "service_request_id")
 
 
 def violation_page(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.page_by_key(_in(spark, folder, reuse=False).violations, "cartodb_id", PAGE_OFFSET, PAGE_LIMIT)
+    return _page(spark, folder, "violations", schemas.VIOLATIONS, "cartodb_id")
 
 
 def quarantine_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,10 @@ The service answers ``GET <url>?q=<SQL>`` with ``{"rows": [...]}``. The
 reader asks once for the row count (unless ``total_rows`` is given), plans
 one partition per page of ``page_size`` rows in key order, and fetches the
 pages on the executors. Ordering by the key makes the pages disjoint and
-complete. Simple comparisons on the read columns are pushed into the remote
+complete. A short answer is followed up until its part is full or an answer is
+empty, and the last partition reads on to the end, so neither a service that
+answers with fewer rows than asked for nor rows added since the count are
+missed. Simple comparisons on the read columns are pushed into the remote
 WHERE clause; any other filter stays in Spark. A page that does not answer
 200 fails its task, so Spark's task retries re-fetch it.
 
@@ -121,10 +124,12 @@ def _convert(value, dtype):
 
 
 class PagePartition(InputPartition):
-    def __init__(self, offset: int, limit: int):
+    """Rows from ``offset`` up to ``end``, or all that follow when it is None."""
+
+    def __init__(self, offset: int, end: int | None):
         super().__init__(offset)
         self.offset = offset
-        self.limit = limit
+        self.end = end
 
 
 class SqlHttpReader(DataSourceReader):
@@ -168,15 +173,22 @@ class SqlHttpReader(DataSourceReader):
             rows = self._get(f"SELECT count(*) AS n FROM {self.table}{self._where()}")["rows"]
             total = rows[0]["n"] if rows else 0
         pages = max(1, math.ceil(int(total) / self.page_size))
-        return [PagePartition(i * self.page_size, self.page_size) for i in range(pages)]
+        starts = [i * self.page_size for i in range(pages)]
+        return [PagePartition(start, end) for start, end in zip(starts, [*starts[1:], None])]
 
     def read(self, partition: PagePartition):
-        rows = self._get(self.page_sql(partition.offset, partition.limit)).get("rows")
-        if rows is None:
-            raise RemoteError(f"page at offset {partition.offset} has no rows array")
         fields = self.schema.fields
-        for r in rows:
-            yield tuple(_convert(r.get(f.name), f.dataType) for f in fields)
+        at = partition.offset
+        while partition.end is None or at < partition.end:
+            limit = self.page_size if partition.end is None else partition.end - at
+            rows = self._get(self.page_sql(at, limit)).get("rows")
+            if rows is None:
+                raise RemoteError(f"page at offset {at} has no rows array")
+            if not rows:
+                return
+            for r in rows:
+                yield tuple(_convert(r.get(f.name), f.dataType) for f in fields)
+            at += len(rows)
 
 
 class SqlHttpDataSource(DataSource):

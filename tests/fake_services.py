@@ -20,11 +20,11 @@ def sql_service(url, timeout, options):
     """Answers count and LIMIT/OFFSET page queries over N_ROWS rows in key order."""
     sql = parse_qs(urlparse(url).query)["q"][0]
     if "count(*)" in sql:
-        return 200, json.dumps({"rows": [{"n": N_ROWS}]})
+        return 200, json.dumps({"rows": [{"n": int(options.get("counted", N_ROWS))}]})
     limit, offset = map(int, re.search(r"LIMIT (\d+) OFFSET (\d+)", sql).groups())
     if options.get("fail_offset") and int(options["fail_offset"]) == offset:
         return 503, "<html>busy</html>"
-    rows = sorted(_rows(), key=lambda r: r["cartodb_id"])[offset:offset + limit]
+    rows = sorted(_rows(), key=lambda r: r["cartodb_id"])[offset:offset + min(limit, int(options.get("most", limit)))]
     return 200, json.dumps({"rows": rows, "time": 0.01, "fields": {}, "total_rows": len(rows)})
 
 

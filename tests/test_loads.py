@@ -58,22 +58,10 @@ def test_upsert_replaces_whole_rows_in_a_new_version(spark, tmp_dir):
     assert sorted(map(tuple, out.collect())) == [("a", "1"), ("b", "9"), ("c", "3")]
 
 
-def test_keys_and_pages(spark):
+def test_keys(spark):
     table = spark.createDataFrame([(f"{i:03d}", "Open", "x", ts(1)) for i in range(25)], schemas.REQUESTS)
     keys = spark.createDataFrame([("003",), ("003",), ("999",)], "k string")
     assert [r.service_request_id for r in loads.get_by_keys(table, "service_request_id", keys).collect()] == ["003"]
     kept = loads.delete_by_keys(table, "service_request_id", keys)
     assert kept.count() == 24
     assert loads.delete_by_keys(kept, "service_request_id", keys).count() == 24
-    pages = [loads.page_by_key(table, "service_request_id", m, 10).collect() for m in (0, 10, 20, 30)]
-    ids = [r.service_request_id for p in pages for r in p]
-    assert ids == sorted(f"{i:03d}" for i in range(25)) and [len(p) for p in pages] == [10, 10, 5, 0]
-
-
-def test_deep_pages_equal_top_k_pages(spark):
-    table = spark.createDataFrame([(f"{i:05d}", "Open", "x", ts(1)) for i in range(0, 3000, 3)], schemas.REQUESTS)
-    for offset, limit in ((0, 250), (250, 250), (900, 250), (990, 100)):
-        deep = [r.service_request_id for r in loads.page_by_key(table, "service_request_id", offset, limit,
-                                                                 small_page=0, partitions=7).collect()]
-        small = [r.service_request_id for r in loads.page_by_key(table, "service_request_id", offset, limit).collect()]
-        assert deep == small and len(deep) == max(0, min(limit, 1000 - offset))

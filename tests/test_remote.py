@@ -29,6 +29,11 @@ def test_pages_equal_the_whole_table(spark, shipped, page_size):
     assert sorted(r.cartodb_id for r in rows) == list(range(1, 24))
 
 
+def test_rows_added_after_the_count_and_short_answers(spark, shipped):
+    for opts in ({"counted": 12}, {"counted": 0}, {"most": 2}, {"counted": 12, "most": 3}):
+        assert sorted(r.cartodb_id for r in _read(spark, page_size=5, **opts).collect()) == list(range(1, 24))
+
+
 def test_failed_page_fails_the_read(spark, shipped):
     with pytest.raises(Exception):
         _read(spark, page_size=5, fail_offset=10).collect()
