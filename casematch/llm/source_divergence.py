@@ -79,7 +79,7 @@ def group_terms(docs: DataFrame, least_texts: int = 3, lang_col: str = "lang", s
     keeps) and absent (the share of a term the group lacks).
     """
     ship_package(docs.sparkSession)
-    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     counts = store(docs.select(text(lang_col).alias("lang"), text(source_col).alias("source"), text(text_col).alias("text"))
                    .mapInArrow(_count_terms, "lang string, source string, term string, n long, texts long")
                    .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")), "term_counts")

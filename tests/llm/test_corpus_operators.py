@@ -20,7 +20,7 @@ def made_up_rows() -> list[tuple]:
     """Documents with nulls, copies, near copies, a shared passage, one long text and columns that could clash."""
     rng = random.Random(3)
     words = ["alpha", "Beta", "gamma", "delté", "eps", "zeta", "eta", "theta", "io", "kappa", "mu", "nu"]
-    text = lambda n: " ".join(rng.choice(words) + str(rng.randrange(40)) for _ in range(n))
+    text = lambda n: " ".join(rng.choice(words) + str(rng.randrange(40)) for _ in range(n))
     passage, long = text(60), text(3000)
     texts = [None, "", " \n\t ", "one two", "One TWO", "日本語 🙂", long, long + " more", passage + " x", "y " + passage]
     for _ in range(12):
@@ -102,7 +102,7 @@ def test_repeated_strings_are_removed(docs, no_docs, length):
 
 def test_passage_shared_by_very_many_texts_is_not_merged_in_one_task(spark, monkeypatch):
     rng = random.Random(7)
-    letters = lambda n: "".join(rng.choices("abcdefghij", k=n))
+    letters = lambda n: "".join(rng.choices("abcdefghij", k=n))
     passage = letters(260)
     texts = [letters(150) + passage + letters(150) for _ in range(300)]   # random letters made up for the test
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -183,9 +183,9 @@ def test_tokens_match_the_reference_library(docs):
 
 def test_fixity_audit_finds_damage(spark):
     rows = [(a, o * 700, bytes([a, o]) * 350) for a in range(4) for o in range(50)]
-    frame = lambda x: spark.createDataFrame(x, "archive long, offset long, content binary")
+    frame = lambda x: spark.createDataFrame(x, "archive long, offset long, content binary")
     other = [(a, o, c if (a, o) != (1, 7000) else c[:-1] + b"!") for a, o, c in rows if (a, o) != (2, 1400)] + [(3, 99999, None)]
-    tree = lambda x: fixity.hash_tree(frame(x), 2000, 4)
+    tree = lambda x: fixity.hash_tree(frame(x), 2000, 4)
     assert {tuple(r) for r in fixity.differing_records(tree(rows), tree(other), 2000, 4).collect()} == {
         (1, 7000, "changed"), (2, 1400, "missing"), (3, 99999, "extra")}
     assert fixity.differing_records(tree(rows), tree(rows), 2000, 4).count() == 0
@@ -195,7 +195,7 @@ def test_likelihood_sums_over_paths(docs):
     import itertools
     import numpy as np
     rng = np.random.default_rng(1)
-    norm = lambda x, axis: x / x.sum(axis=axis, keepdims=True)
+    norm = lambda x, axis: x / x.sum(axis=axis, keepdims=True)
     model = hidden_markov.Model(norm(rng.random(3), 0), norm(rng.random((3, 3)), 1), norm(rng.random((5, 3)), 0))
     symbols = np.array([0, 3, 4, 1, 2])
     brute = [sum(model.first[p[0]] * np.prod([model.move[a, b] for a, b in zip(p, p[1:])])

@@ -13,7 +13,7 @@ def test_folding_reads_disguised_letters():
 
 def test_longest_match_wins_and_exceptions_weigh_nothing():
     entries = lex.automaton({" glork ": 2.0, " fla": 1.0, " flarp": 3.0, " glork  sauce ": 0.0})
-    weight = lambda text: lex.text_weight(text, entries) * (len(lex.fold(text)) + 5) ** 0.5
+    weight = lambda text: lex.text_weight(text, entries) * (len(lex.fold(text)) + 5) ** 0.5
     assert [round(weight(t), 6) for t in ("glork glork", "flarps flat", "glork sauce glork", "glorks", "")] == [4, 4, 2, 0, 0]
     assert lex.text_weight("glork", lex.automaton({})) == 0 and lex.text_weight(None, entries) == 0
 
