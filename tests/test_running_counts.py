@@ -16,8 +16,8 @@ from fixtures import t
 
 def _rows(seed: int, n: int):
     rng = random.Random(seed)
-    time = lambda: t(1) + dt.timedelta(seconds=rng.randrange(40) * 20_000)
-    parcel = lambda: rng.choice(["hot", "hot", "hot", "a", "b", "c", "", None])
+    time = lambda: t(1) + dt.timedelta(seconds=rng.randrange(40) * 20_000)
+    parcel = lambda: rng.choice(["hot", "hot", "hot", "a", "b", "c", "", None])
     requests = [(f"r{i}", "x", rng.choice([time(), time(), None]), parcel()) for i in range(n)]
     return requests, [(i, parcel(), rng.choice([time(), time(), None])) for i in range(2 * n)]
 
@@ -31,7 +31,7 @@ def _as_tuples(df):
 
 def test_keyed_table_writes_only_the_parts_it_touches(spark, tmp_dir):
     table = KeyedTable(spark, tmp_dir, schemas.MATCH_COUNTS, ["service_request_id"], "service_request_id", parts=16)
-    rows = lambda ids, n: spark.createDataFrame([(f"k{i}", "p", n) for i in ids], schemas.MATCH_COUNTS)
+    rows = lambda ids, n: spark.createDataFrame([(f"k{i}", "p", n) for i in ids], schemas.MATCH_COUNTS)
     assert table.read().count() == 0
     table.upsert(rows(range(100), 1), 1)
     first = table.folders()
