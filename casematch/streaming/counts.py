@@ -4,8 +4,8 @@ Both raw feeds arrive as one stream of tagged rows. Each micro-batch:
 
 1. loads its new request and violation keys first-wins (as the ingest
    streams do) into batch-partitioned tables;
-2. adds those rows to the running counts, which read and count again only
-   the parcels that the batch touches.
+2. adds those rows to the running counts, where the new violations are added
+   to the counts of earlier requests on their parcels.
 
 Violations are never changed after loading and the address cache is held
 fixed, so every count stays exact whatever the batch split, and a late request
@@ -78,4 +78,4 @@ def start_counts(spark: SparkSession, requests_landing: str, violations_landing:
 
 def current_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """The counts table: one row per resolved request."""
-    return running_counts.RunningCounts(spark, f"{out_root}/state").counts.read()
+    return running_counts.RunningCounts(spark, f"{out_root}/state").read()

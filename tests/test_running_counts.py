@@ -1,6 +1,7 @@
 """Counts and tables that are updated load by load equal those made in one go."""
 
 import datetime as dt
+import pathlib
 import random
 
 import pytest
@@ -64,6 +65,24 @@ def test_a_load_counts_only_the_parcels_it_touches(spark, tmp_dir):
     assert [tuple(r) for r in changed.collect()] == [("rc", "c", 1)]
 
 
+def _stored_files(folder):
+    return {str(f): f.stat().st_mtime_ns for f in pathlib.Path(folder).rglob("*.parquet")}
+
+
+def test_a_load_writes_no_stored_violation_again(spark, tmp_dir):
+    requests = spark.createDataFrame([(f"r{i}", "x", t(1), "a") for i in range(3)], REQUESTS)
+    first = [(i, "a", t(2) + dt.timedelta(seconds=i)) for i in range(500)]
+    state = running_counts.RunningCounts(spark, tmp_dir, parts=1)
+    state.add(requests, spark.createDataFrame(first, schemas.VIOLATIONS), 0)
+    before = _stored_files(f"{tmp_dir}/violation_sums")
+    late = spark.createDataFrame([("late", "x", t(1), "a"), ("last", "x", t(9), "a")], REQUESTS)
+    state.add(late, spark.createDataFrame([(900, "a", t(3))], schemas.VIOLATIONS), 1)
+    written = [f for f in _stored_files(f"{tmp_dir}/violation_sums") if f not in before]
+    assert written and spark.read.parquet(*written).count() == 1
+    assert {r.service_request_id: r.violation_count for r in state.read().collect()} == {
+        "r0": 501, "r1": 501, "r2": 501, "late": 501, "last": 0}
+
+
 @pytest.mark.parametrize("block_rows", [7, 10_000])
 def test_later_violations_are_all_pairs(spark, block_rows):
     requests, violations = _rows(2, 60)
