@@ -134,9 +134,8 @@ def quarantine_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 # Raw pages -------------------------------------------------------------------
 
-def _load_pages(spark: SparkSession, folder: str, source: str, job: str) -> DataFrame:
-    """The loaded table plus the keys it lacks from all page fetches, the earliest fetch first."""
-    x = _in(spark, folder, reuse=False)
+def _load_pages(x: JobInputs, source: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """The loaded table plus the keys it lacks from all page fetches, the earliest fetch first; and the rows added."""
     key = page_src.SOURCE_KEYS[source]
     fetches = page_src.checked_fetches(x.pages, source)
     rows = page_src.used_rows(page_src.unpack_pages(x.pages, source), fetches)
@@ -144,17 +143,20 @@ def _load_pages(spark: SparkSession, folder: str, source: str, job: str) -> Data
                             else (x.violations, schemas.VIOLATIONS, "casecreateddate"))
     batch = rows.withColumn(time, parse_event_time(time)).select(
         *schema.fieldNames(), F.struct("first_read", "fetch_id", "page_offset", "pos").alias("_o"))
-    table = f"{new_run_dir(spark, job)}/table"
+    table = f"{new_run_dir(x.spark, job)}/table"
     stored.write.parquet(table)
-    return insert_if_absent(spark, loads.pick_per_key(batch, key, "_o").drop("_o"), table, key, schema)
+    added = store(loads.pick_per_key(batch, key, "_o").drop("_o").select(*schema.fieldNames())
+                  .join(read_path(x.spark, table, schema).select(key), key, "left_anti"), "added")
+    added.write.mode("append").parquet(table)
+    return read_path(x.spark, table, schema), added
 
 
 def load_request_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return _load_pages(spark, folder, "public_cases_fc", "load_request_pages")
+    return _load_pages(_in(spark, folder, reuse=False), "public_cases_fc", "load_request_pages")[0]
 
 
 def load_violation_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return _load_pages(spark, folder, "violations", "load_violation_pages")
+    return _load_pages(_in(spark, folder, reuse=False), "violations", "load_violation_pages")[0]
 
 
 def feed_page_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,14 +374,13 @@ def recount_after_load(spark: SparkSession, folder: str) -> DataFrame:
     counts = running_counts.RunningCounts(spark, f"{run}/state", bucket_seconds=x.bucket_seconds)
     counts.add(x.with_parcel, x.violations, step=1)
 
-    new_requests = store(load_request_pages(spark, folder).join(
-        x.requests.select("service_request_id"), "service_request_id", "left_anti"), "new_requests")
-    new_violations = load_violation_pages(spark, folder).join(x.violations.select("cartodb_id"), "cartodb_id", "left_anti")
+    _, new_requests = _load_pages(x, "public_cases_fc", "load_request_pages")
+    _, new_violations = _load_pages(x, "violations", "load_violation_pages")
     found = enrich.look_up_pending(new_requests, x.enriched_cache, lambda a: enrich.resolve_from_call_log(a, x.lookups),
                                    f"{run}/lookups", x.as_of)
     cache = x.enriched_cache.unionByName(found)
     counts.add(enrich.attach_parcel(new_requests, cache), new_violations, step=2)
-    jobs.upsert_counts(x.snapshot, counts.counts.read(), x.as_of).write.parquet(f"{run}/counts")
+    jobs.upsert_counts(x.snapshot, counts.read(), x.as_of).write.parquet(f"{run}/counts")
     return read_path(spark, f"{run}/counts", schemas.VIOLATION_COUNTS)
 
 

@@ -136,3 +136,12 @@ def test_second_calls_make_no_lookups_and_add_no_run(spark, monkeypatch):
     first = queries.request_outcome_report(spark, folder).collect(), queries.report_history(spark, folder).count()
     monkeypatch.setattr(enrich, "resolve_from_call_log", lambda *a: pytest.fail("an address was looked up again"))
     assert (queries.request_outcome_report(spark, folder).collect(), queries.report_history(spark, folder).count()) == first
+
+
+def test_a_recount_loads_each_raw_feed_once(spark, monkeypatch):
+    loaded = []
+    for name in ("load_requests", "load_violations"):
+        load = getattr(loads, name)
+        monkeypatch.setattr(loads, name, lambda *a, _name=name, _load=load, **k: loaded.append(_name) or _load(*a, **k))
+    assert queries.recount_after_load(spark, data_dir("sf0.001")).count() > 0
+    assert sorted(loaded) == ["load_requests", "load_violations"]
