@@ -26,6 +26,7 @@ from casematch.session import ship_package
 from casematch.sources.sinks import store
 
 UNIT = 1_000_000_000
+PIECE = 8 << 20                  # bytes of text whose terms are counted at once
 INSIDE = np.ones(256, bool)      # bytes of terms: A-Z, a-z and those of all non-ASCII characters
 INSIDE[:128] = [chr(c).isalpha() for c in range(128)]
 
@@ -41,23 +42,33 @@ def terms(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return found, np.repeat(np.arange(len(rows) - 1), np.diff(first))
 
 
+def _codes(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """A number for each distinct value of a column, and the values."""
+    encoded = column.dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and texts per group and term; an empty term says that the group exists."""
-    for batch in small_batches(batches, "text", 4 << 20):
+    for batch in small_batches(batches, "text", PIECE):
         found, row = terms(batch.column("text"))
-        groups = pa.table({"lang": batch.column("lang"), "source": batch.column("source")})
-        per_text = (pa.table({"row": row, "term": found}).group_by(["row", "term"], use_threads=False)
-                    .aggregate([([], "count_all")]))
-        per_text = groups.take(per_text.column("row")).append_column("term", per_text.column("term")).append_column(
-            "n", per_text.column("count_all"))
-        counted = per_text.group_by(["lang", "source", "term"], use_threads=False).aggregate(
-            [("n", "sum"), ([], "count_all")]).select(["lang", "source", "term", "n_sum", "count_all"])
-        seen = groups.group_by(["lang", "source"], use_threads=False).aggregate([])
-        none = pa.array(np.zeros(len(seen), np.int64))
-        for table in (counted, seen.append_column("term", pa.array([""] * len(seen), pa.large_string()))
-                      .append_column("n", none).append_column("texts", none)):
-            table = table.rename_columns(["lang", "source", "term", "n", "texts"])
-            yield from table.set_column(2, "term", table.column("term").cast(pa.string())).combine_chunks().to_batches()
+        term, words = _codes(found)
+        (lang, langs), (source, sources) = _codes(batch.column("lang")), _codes(batch.column("source"))
+        groups, group = np.unique(lang * len(sources) + source, return_inverse=True)
+        # Sorted numbers of group, term and text: a run of equal ones is a term's occurrences in one text.
+        keys = (group[row] * len(words) + term) * batch.num_rows + row
+        del found, row, term
+        keys.sort()
+        runs = np.flatnonzero(np.diff(keys, prepend=-1))
+        cells = keys[runs] // batch.num_rows
+        first = np.flatnonzero(np.diff(cells, prepend=-1))
+        of_group, of_term = np.divmod(cells[first], max(1, len(words)))
+        name, none = groups[np.concatenate([of_group, np.arange(len(groups))])], np.zeros(len(groups), np.int64)
+        yield from pa.table({
+            "lang": langs.take(pa.array(name // len(sources))), "source": sources.take(pa.array(name % len(sources))),
+            "term": pa.concat_arrays([words.cast(pa.string()).take(pa.array(of_term)), pa.array([""] * len(groups))]),
+            "n": np.concatenate([np.diff(runs[first], append=len(keys)), none]),
+            "texts": np.concatenate([np.diff(first, append=len(cells)), none])}).to_batches(1 << 16)
 
 
 def billionths(count: Column, total: Column, kept: Column) -> Column:

@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from casematch.llm import source_divergence
@@ -60,3 +61,11 @@ def test_no_documents_and_no_kept_terms(spark):
     docs = spark.createDataFrame([(1, None, None, None), (2, "one", None, "s")], "doc_id long, text string, lang string, source string")
     assert {tuple(r) for r in source_divergence.audit(docs).collect()} == {
         ("", "", "pair", "s", 0, 1), ("", "s", "pair", "", 0, 1)}
+
+
+def test_texts_of_several_megabytes_are_counted_together():
+    text = pa.array(["One two " * 250_000] * 3 + [None, "two"])
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 5, "source": list("aaaab"), "text": text})
+    rows = [tuple(r.values()) for b in source_divergence._count_terms([batch]) for r in b.to_pylist()]
+    assert sorted(rows) == [("en", "a", "", 0, 0), ("en", "a", "one", 750_000, 3), ("en", "a", "two", 750_000, 3),
+                            ("en", "b", "", 0, 0), ("en", "b", "two", 1, 1)]
