@@ -139,23 +139,26 @@ def _fill_last(rows: DataFrame, last: DataFrame) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat: int = 3, levels: int = 5,
-             seed: int = 7, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+             seed: int = 7, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+             carry: bool = False) -> DataFrame:
     """How often, and to which of 2**levels output shards, the mix takes each document.
 
     Returns one row per input row: ``id_col``, size (words), source_size,
     target (words the mix wants of the source), shards (array, one entry per
     copy taken), taken (words). A null source is a source of its own; a source
     without words has target 0 and is not taken. Rows that share an id are
-    taken together. An empty table gives no rows.
+    taken together. An empty table gives no rows. With ``carry`` the plan also
+    holds each document itself, as the struct ``mix_doc``, for :func:`mix`.
     """
-    rows = store(docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"),
-                             word_count(F.col(text_col)).alias("size")), "sizes")
+    columns = [F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"),
+               word_count(F.col(text_col)).alias("size")]
+    rows = store(docs.select(*columns), "sizes")
     goals = source_targets(rows, weights, max_repeat)
     passes = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
     goals = store(goals.withColumn("blocks", F.ceil(F.col("n_rows") / BLOCK_ROWS)).withColumn("passes", passes)
                   .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")), "targets")
 
-    def with_goals(more: DataFrame) -> DataFrame:
+    def with_goals(more: DataFrame, rows: DataFrame = rows) -> DataFrame:
         more = more.withColumnRenamed("source", "goal_source")
         return (rows.join(more, F.col("source").eqNullSafe(F.col("goal_source")))
                 .withColumn("block", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("blocks"))))
@@ -180,9 +183,11 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat:
         if(passes > 0, transform(sequence(0L, passes - 1), p -> p * blocks + block), cast(array() as array<bigint>)),
         if(block < last or (block = last and array_contains(chosen, id)), array(passes * blocks + block),
            cast(array() as array<bigint>)))""")
-    return (with_goals(goals).withColumn("drawn", own)
+    planned = docs.select(*columns, F.struct(*[docs[c] for c in docs.columns]).alias("mix_doc")) if carry else rows
+    return (with_goals(goals, planned).withColumn("drawn", own)
             .select(F.col("id").alias(id_col), "size", "source_size", "target",
-                    F.expr("transform(drawn, u -> size(filter(range_ends, e -> e <= u)))").alias("shards"))
+                    F.expr("transform(drawn, u -> size(filter(range_ends, e -> e <= u)))").alias("shards"),
+                    *["mix_doc"] * carry)
             .withColumn("taken", F.col("size") * F.size("shards")))
 
 
@@ -191,10 +196,13 @@ def mix(docs: DataFrame, plan: DataFrame, seed: int = 7, id_col: str = "doc_id")
 
     Returns the columns of ``docs``; rows of one shard lie together, in an order
     that depends on the seed only. ``plan`` comes from :func:`plan_mix` on the
-    same rows, whose ids must be unique.
+    same rows. If it carries the documents, they move once, to their shard;
+    otherwise they are joined to it by id, and the ids must be unique.
     """
-    copies = plan.select(F.col(id_col).alias("mix_id"), F.posexplode("shards").alias("mix_copy", "mix_shard"))
-    return (docs.join(copies, F.col(id_col) == F.col("mix_id"))
-            .repartition("mix_shard")
+    carried = "mix_doc" in plan.columns
+    copies = plan.select(F.col(id_col).alias("mix_id"), F.posexplode("shards").alias("mix_copy", "mix_shard"),
+                         *["mix_doc"] * carried)
+    rows = copies if carried else docs.join(copies, F.col(id_col) == F.col("mix_id"))
+    return (rows.repartition("mix_shard")
             .sortWithinPartitions("mix_shard", F.xxhash64("mix_id", "mix_copy", F.lit(seed)))
-            .select(*[docs[c] for c in docs.columns]))
+            .select(*["mix_doc.*"] if carried else [docs[c] for c in docs.columns]))

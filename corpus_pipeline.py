@@ -67,7 +67,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source to its target weight; a document comes once per copy taken."""
     rows, key = _numbered(docs)
-    return source_mix.mix(rows, source_mix.plan_mix(rows, id_col=key), id_col=key).drop(key)
+    return source_mix.mix(rows, source_mix.plan_mix(rows, id_col=key, carry=True), id_col=key).drop(key)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -169,6 +169,13 @@ def test_mix_reaches_targets_and_repeats(docs, no_docs):
     assert source_mix.plan_mix(no_docs).count() == 0
 
 
+def test_mix_moves_carried_documents_without_a_join(docs):
+    plan = source_mix.plan_mix(docs, carry=True)
+    mixed, joined = source_mix.mix(docs, plan), source_mix.mix(docs, source_mix.plan_mix(docs))
+    assert mixed.columns == docs.columns and sorted(map(str, mixed.collect())) == sorted(map(str, joined.collect()))
+    assert "SortMergeJoin" not in mixed._jdf.queryExecution().toString()
+
+
 def test_tokens_match_the_reference_library(docs):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
