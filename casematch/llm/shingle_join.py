@@ -36,6 +36,7 @@ from casematch.sources.sinks import store
 #: rarer than an error of the hardware. Sets of up to SKETCH shingles are kept whole.
 SKETCH, SHARED, KEYS = 64, 19, 24
 TILE_ROWS = 4096
+FILTER_WORDS = 1 << 19   # 64-bit words of the filter in :func:`likely_among`: at most some 20 MB on every executor
 
 
 def shingle_sets(text: pa.Array, n: int) -> list[np.ndarray]:
@@ -160,6 +161,24 @@ def _tile_keys(across: bool) -> Column:
                   ).otherwise(pairs if across else F.array(F.array(own)))
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose id is in ``ids``, and a few others: a filter of bounded size, so that ``rows`` need no shuffle.
+
+    Both tables have the column id.
+    """
+    word = F.pmod(F.xxhash64("id"), F.lit(FILTER_WORDS)).alias("filter_word")
+    bit = F.shiftrightunsigned(F.xxhash64("id"), 58).cast("int")
+    marks = ids.select(word, bit.alias("bit")).groupBy("filter_word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("marks"))
+    return (rows.select("*", word).join(F.broadcast(marks), "filter_word").where(F.getbit("marks", bit) == 1)
+            .select(*[rows[c] for c in rows.columns]))
+
+
+def rows_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose id is in ``ids``; few others are moved."""
+    # An inner join: Spark would run a semi join before the filter and move all rows.
+    return likely_among(rows, ids).join(ids.select("id").distinct(), "id").select(*rows.columns)
+
+
 def linked_groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Groups of documents connected by Jaccard similarity of ``percent`` or more on n-word shingles.
@@ -188,7 +207,7 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
     common = hashes.groupBy("id").agg(F.count(F.lit(1)).alias("c"))
     able = store(own.select("id", "n", "bitmap").join(common, "id").where(F.col("c") >= need).drop("c"), "able")
     keys = store(hashes.where("key").select("h", "id").join(able.select("id"), "id"), "keys")
-    texts = store(source.join(able.select("id"), "id", "left_semi"), "texts")
+    texts = store(rows_among(source, able), "texts")
 
     # Only tiles cut into parts need the later pass over pairs of parts.
     cut = not keys.groupBy("h").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > TILE_ROWS).isEmpty()
