@@ -14,7 +14,8 @@ a search in rounds:
 * *Exact check.* Proposed links are checked on the sorted shingle arrays of the
   whole texts. Links that hold merge groups; refuted ones are remembered.
 
-Rounds go on until no tile proposes a link between two groups.
+Rounds go on until no tile proposes a link between two groups. A tile without a
+proposal can't have one later, since groups only merge, so it is left out from then on.
 """
 
 from __future__ import annotations
@@ -138,14 +139,15 @@ def _tile_links(ids: np.ndarray, size: np.ndarray, group: np.ndarray, bitmaps: l
 
 
 def _propose(percent: int, tries: int):
-    """Proposed links of all tiles in a partition sorted by tile and id."""
+    """Proposed links of all tiles in a partition sorted by tile and id, each with the key of its tile."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, edges in whole_groups(batches, "tile"):
             ids, size, group = (rows.column(c).to_numpy() for c in ("id", "n", "grp"))
             bitmaps, refuted = rows.column("bitmap").to_pylist(), rows.column("refuted").to_pylist()
-            found = {link for a, b in zip(edges[:-1], edges[1:]) if b - a > 1 for link in _tile_links(
+            keys = rows.column("h").to_numpy()
+            found = {(keys[a], *link) for a, b in zip(edges[:-1], edges[1:]) if b - a > 1 for link in _tile_links(
                 ids[a:b], size[a:b], group[a:b], bitmaps[a:b], refuted[a:b], percent, tries)}
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in range(3)], ["h", "a", "b"])
     return run
 
 
@@ -161,16 +163,21 @@ def _tile_keys(across: bool) -> Column:
                   ).otherwise(pairs if across else F.array(F.array(own)))
 
 
+def _with_marks(rows: DataFrame, ids: DataFrame, how: str) -> tuple[DataFrame, Column]:
+    """``rows`` joined with a filter of bounded size, and whether it lists their id: true for all ``ids`` and a few others."""
+    word = F.pmod(F.xxhash64("id"), F.lit(FILTER_WORDS)).alias("filter_word")
+    bit = F.shiftrightunsigned(F.xxhash64("id"), 58).cast("int")
+    marks = ids.select(word, bit.alias("bit")).groupBy("filter_word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("marks"))
+    return rows.select("*", word).join(F.broadcast(marks), "filter_word", how), F.coalesce(F.getbit("marks", bit) == 1, F.lit(False))
+
+
 def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """``rows`` whose id is in ``ids``, and a few others: a filter of bounded size, so that ``rows`` need no shuffle.
 
     Both tables have the column id.
     """
-    word = F.pmod(F.xxhash64("id"), F.lit(FILTER_WORDS)).alias("filter_word")
-    bit = F.shiftrightunsigned(F.xxhash64("id"), 58).cast("int")
-    marks = ids.select(word, bit.alias("bit")).groupBy("filter_word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("marks"))
-    return (rows.select("*", word).join(F.broadcast(marks), "filter_word").where(F.getbit("marks", bit) == 1)
-            .select(*[rows[c] for c in rows.columns]))
+    marked, listed = _with_marks(rows, ids, "inner")
+    return marked.where(listed).select(*[rows[c] for c in rows.columns])
 
 
 def rows_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -179,6 +186,15 @@ def rows_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return likely_among(rows, ids).join(ids.select("id").distinct(), "id").select(*rows.columns)
 
 
+def rows_without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose id is not in ``ids``; only those in ``ids`` and a few others are moved."""
+    marked, listed = _with_marks(rows, ids, "left")
+    # An outer join: Spark would run an anti join before the filter and move all rows.
+    known = ids.select("id", F.lit(True).alias("known")).distinct()
+    others = likely_among(rows, ids).join(known, "id", "left").where("known is null")
+    return marked.where(~listed).select(*rows.columns).unionByName(others.select(*rows.columns))
+
+
 def linked_groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Groups of documents connected by Jaccard similarity of ``percent`` or more on n-word shingles.
@@ -197,44 +213,50 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
                  "signatures")
     full = rows.where((F.col("n") > 0) & F.col("id").isNotNull())
     reps = store(full.groupBy("key", "n").agg(F.min("id").alias("rep")), "representatives")
-    own = full.select("id", "n", "sketch", "bitmap").join(reps.select(F.col("rep").alias("id")).distinct(), "id")
+    copies = store(full.select("id").join(reps.select(F.col("rep").alias("id")), "id", "left_anti"), "copies")
 
     # Keep representatives enough of whose sketch occurs elsewhere; others can have no link.
-    hashes = own.select("id", F.posexplode("sketch").alias("nth", "h")).select("id", (F.col("nth") < KEYS).alias("key"), "h")
+    hashes = rows_without(full.select("id", "sketch"), copies).select("id", F.posexplode("sketch").alias("nth", "h")).select(
+        "id", (F.col("nth") < KEYS).alias("key"), "h")
     shared = store(hashes.groupBy("h").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("h"), "shared")
     hashes = store(hashes.join(shared, "h"), "hashes")
     need = F.when(F.col("n") <= SKETCH, F.least(F.ceil(F.col("n") * percent / 100), F.lit(SHARED))).otherwise(SHARED)
     common = hashes.groupBy("id").agg(F.count(F.lit(1)).alias("c"))
-    able = store(own.select("id", "n", "bitmap").join(common, "id").where(F.col("c") >= need).drop("c"), "able")
+    enough = store(full.select("id", "n").join(common, "id").where(F.col("c") >= need).select("id"), "enough")
+    able = store(rows_among(full.select("id", "n", "bitmap"), enough), "able")
     keys = store(hashes.where("key").select("h", "id").join(able.select("id"), "id"), "keys")
-    texts = store(rows_among(source, able), "texts")
+    texts = store(likely_among(source, able), "texts")
 
     # Only tiles cut into parts need the later pass over pairs of parts.
     cut = not keys.groupBy("h").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > TILE_ROWS).isEmpty()
     groups, links, refuted, across = able.select("id", F.col("id").alias("grp")), None, None, False
-    tries = 1
+    tries, live, members = 1, keys, able   # keys whose tiles may still propose links, and the documents in them
     while True:
-        state = able.join(groups, "id")
+        state = members.join(groups, "id")
         state = (state.join(refuted.groupBy(F.col("a").alias("id")).agg(F.collect_set("b").alias("refuted")), "id", "left")
                  if refuted is not None else state.withColumn("refuted", F.lit(None).cast("array<long>")))
         # Only keys shared by several groups matter, and of keys with the same documents one is enough.
-        mixed = (keys.join(groups, "id").groupBy("h")
+        mixed = (live.join(groups, "id").groupBy("h")
                  .agg(F.count(F.lit(1)).alias("c"), F.min("grp").alias("g1"), F.max("grp").alias("g2"),
                       F.bit_xor(F.xxhash64("id")).alias("x"), F.sum(F.xxhash64("id", F.lit(1)) % (1 << 31)).alias("y"))
                  .where("g1 < g2").groupBy("c", "x", "y").agg(F.min("h").alias("h"))
                  .select("h", F.ceil(F.col("c") / TILE_ROWS).alias("parts")))
-        tiles = (keys.join(mixed, "h").join(state, "id").withColumn("tile", F.explode(_tile_keys(across)))
-                 .select(F.xxhash64("h", "tile").alias("tile"), "id", "n", "grp", "bitmap", "refuted"))
+        tiles = (live.join(mixed, "h").join(state, "id").withColumn("tile", F.explode(_tile_keys(across)))
+                 .select(F.xxhash64("h", "tile").alias("tile"), "h", "id", "n", "grp", "bitmap", "refuted"))
         proposed = store(tiles.repartition("tile").sortWithinPartitions("tile", "id")
-                         .mapInArrow(_propose(percent, tries), "a long, b long").distinct(), "proposed")
+                         .mapInArrow(_propose(percent, tries), "h long, a long, b long"), "proposed")
         if proposed.isEmpty():
             if across or not cut:
                 break
-            across = True
+            across, live, members = True, keys, able
             continue
-        checked = store(proposed.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-                        .mapInArrow(_check(n, percent), "a long, b long, linked boolean"), "checked")
+        live = store(keys.join(proposed.select("h").distinct(), "h"), "live")
+        members = likely_among(able, live)
+        pairs = proposed.select("a", "b").distinct()
+        text_a, text_b = (likely_among(texts, pairs.select(F.col(end).alias("id"))).select(
+            F.col("id").alias(end), F.col("text").alias(f"text_{end}")) for end in ("a", "b"))
+        checked = store(pairs.join(text_a, "a").join(text_b, "b").mapInArrow(
+            _check(n, percent), "a long, b long, linked boolean"), "checked")
         tries *= 8   # after refuted links, propose more at once: few rounds even among many near misses
         both = checked.unionByName(checked.select(F.col("b").alias("a"), F.col("a").alias("b"), "linked"))
         wrong, right = both.where("not linked").select("a", "b"), both.where("linked").select("a", "b")
