@@ -38,8 +38,9 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def _without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
-    """``rows`` without those whose key is in ``dropped``, and without the key."""
-    return rows.join(dropped.select(key), key, "left_anti").drop(key)
+    """``rows`` without those whose key is in ``dropped``, and without the key; rows that stay are not moved."""
+    kept = rows.select(F.col(key).alias("id"), F.struct(*[c for c in rows.columns if c != key]).alias("row"))
+    return shingle_join.rows_without(kept, store(dropped.select(F.col(key).alias("id")), "dropped")).select("row.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,3 +41,11 @@ def test_empty_table(spark, tmp_dir):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
     for _, stage in p.STAGES:
         assert stage(spark, docs, tmp_dir).count() == 0
+
+
+def test_dropping_rows_moves_no_row_that_stays(spark):
+    rows = spark.range(100).selectExpr("id as own_key", "id % 7 as id", "'text' as marks", "cast(null as string) as row")
+    rest = p._without(rows, rows.where("own_key % 10 = 0"), "own_key")
+    assert rest.columns == ["id", "marks", "row"] and rest.count() == 90
+    assert sorted(r.id for r in rest.collect()) == sorted(i % 7 for i in range(100) if i % 10)
+    assert "filter_word" in rest._jdf.queryExecution().optimizedPlan().toString()
