@@ -97,6 +97,26 @@ def test_later_violations_are_all_pairs(spark, block_rows):
     assert len(found) == len(set(found)) and set(found) == want
 
 
+def test_pairs_of_a_busy_parcel_load_violations_once_and_bound_the_blocks(spark):
+    loaded = spark.sparkContext.accumulator(0)
+
+    def load(row):
+        loaded.add(1)
+        return row
+
+    rows = [(i, "hot", t(2) + dt.timedelta(seconds=i)) for i in range(300)]
+    violations = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(load), schemas.VIOLATIONS)
+    asked = {"early": t(1), "late": t(2) + dt.timedelta(seconds=298), "last": t(9), "untimed": None}
+    requests = spark.createDataFrame([(key, "x", at, "hot") for key, at in asked.items()], REQUESTS)
+    got = temporal.later_violations(requests, violations, block_rows=1, max_blocks=8).collect()
+    assert loaded.value == len(rows)
+    assert sorted((r.service_request_id, r.cartodb_id) for r in got if r.cartodb_id is not None) == (
+        [("early", i) for i in range(300)] + [("late", 299)])
+    assert sorted(r.service_request_id for r in got if r.cartodb_id is None) == ["last", "untimed"]
+    busy = temporal._busy_parcels(spark.createDataFrame(rows, schemas.VIOLATIONS), block_rows=1, max_blocks=8)
+    assert [tuple(r) for r in busy.collect()] == [("hot", rows[-1][2], 8)]
+
+
 def test_stopped_lookups_go_on_with_the_ranges_not_stored(spark, tmp_dir):
     requests = spark.createDataFrame([(f"r{i}", "Open", f"street {i % 40}", t(1)) for i in range(60)], schemas.REQUESTS)
     cache = spark.createDataFrame([("street 1", "", t(1), t(1))], schemas.ADDRESS_CACHE)
